@@ -1,11 +1,11 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
 
+from pyspark.sql import SparkSession
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+# By default Spark cuts no file into smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -22,19 +22,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def is_smaller_than(spark: SparkSession, path: str, *, files: int, size: int) -> bool:
-    """Tell whether a file or flat folder has fewer than `files` files and `size` bytes."""
+def parquet_scan_width(spark: SparkSession, path: str, enough: int) -> int:
+    """Return how many tasks a scan of a Parquet file or folder keeps busy, counting up to `enough`."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return False
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
+    entries = system.listFiles(location, True)
+    width = 0
+    while width < enough and entries.hasNext():
         entry = entries.next()
-        files -= 1
-        size -= entry.getLen()
-        if entry.isDirectory() or files <= 0 or size <= 0:
-            return False
-    return True
+        if entry.getPath().getName().endswith(".parquet"):
+            splits = -(-entry.getLen() // _MIN_SPLIT_BYTES)
+            width += splits if splits <= 1 else min(splits, _row_groups(spark, entry))
+    return min(width, enough)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -44,3 +42,15 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _row_groups(spark: SparkSession, status) -> int:
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromStatus(status, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 _SEAL = "_seal"
 _DAMAGE = "_damage"
-_WHITE_SPACE = " \t\r\n"
+_SPACE = r"[ \t\r\n]*+"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -91,9 +91,9 @@ def _digest(text: Column) -> Column:
 
 
 def _seal(text: Column, brackets: str, before: str, after: str) -> Column:
+    """Add the seal as the last member. Text that isn't enclosed in `brackets` won't parse after."""
     opener, closer = brackets
-    value = F.btrim(text, F.lit(_WHITE_SPACE))
-    body = F.left(value, F.length(value) - 1)
-    comma = F.when(F.rtrim(body, F.lit(_WHITE_SPACE)) == opener, "").otherwise(",")
-    sealed = F.concat(body, comma, F.lit(before), _digest(text), F.lit(after + closer))
-    return F.when(value.startswith(opener) & value.endswith(closer), sealed)
+    start, end = rf"\A{_SPACE}\{opener}", rf"\{closer}{_SPACE}\z"
+    members = F.concat(F.regexp_extract(text, rf"(?s)\A(.*){end}", 1), F.lit(","))
+    unclosed = F.when(text.rlike(start + _SPACE + end), opener).when(text.rlike(start), members)
+    return F.concat(unclosed, F.lit(before), _digest(text), F.lit(after + closer))

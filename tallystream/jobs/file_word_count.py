@@ -7,7 +7,7 @@ from tallystream.operators.keyed_store import FILE_PREFIX, with_row_key, with_va
 from tallystream.sinks.merges import newest_row
 from tallystream.sinks.table import TableSpec
 from tallystream.sources.folders import read_text_lines
-from tallystream.sources.tables import read_table_at
+from tallystream.sources.tables import is_table_path, read_table_at
 
 WORD_STORE = TableSpec(
     "word_store", "row_key STRING, word STRING, count BIGINT, proto BINARY, json STRING", newest_row("row_key")
@@ -20,7 +20,7 @@ def run_file_word_count(spark: SparkSession, source: str, output: str, prefix: s
     A `source` ending in `.parquet` is a `text_files` table; any other is a text file or a folder of
     them. A write error or a count above 32 bits fails the job and leaves the store as it was.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if is_table_path(source):
         counts = count_words(read_table_at(spark, source, "text_files", spread=True), "file_text")
     else:
         counts = count_words(read_text_lines(spark, source), "line")

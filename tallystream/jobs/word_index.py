@@ -1,25 +1,38 @@
 """An index from each word to the files and lines that hold it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.file_words import word_postings
 from tallystream.sinks.table import TableSpec
 
-WORD_INDEX = TableSpec("word_index", "word STRING, file_path STRING, count BIGINT, line_nos ARRAY<BIGINT>")
+WORD_INDEX = TableSpec(
+    "word_index",
+    "word STRING, file_path STRING, count BIGINT, line_nos ARRAY<BIGINT>, bucket INT",
+    partition_by=("bucket",),
+)
+
+_BUCKETS = 32
 
 
 def build_index(files: DataFrame, output: str) -> DataFrame:
     """Write the index of `text_files` rows and return it.
 
-    It is sorted by word, so that a lookup skips nearly all of it by Parquet statistics. The path is
-    part of the sort key, which lets a word that is in every file span many output files.
+    A word's hash picks its folder, and the files in a folder are sorted by word, so a lookup opens
+    one folder and skips most of that by Parquet statistics. Rebalancing splits a large bucket among
+    tasks.
     """
+    postings = word_postings(files).withColumn("bucket", _bucket(F.col("word")))
     index = WORD_INDEX.at(files.sparkSession, output)
-    index.replace(word_postings(files).orderBy("word", "file_path"))
-    return index.read()
+    index.replace(postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word"))
+    return index.read().drop("bucket")
 
 
 def look_up(spark: SparkSession, output: str, word: str) -> DataFrame:
     """Return the index rows of one word."""
-    return WORD_INDEX.at(spark, output).read(F.col("word") == word)
+    is_wanted = (F.col("bucket") == _bucket(F.lit(word))) & (F.col("word") == word)
+    return WORD_INDEX.at(spark, output).read(is_wanted).drop("bucket")
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_BUCKETS)).cast("int")

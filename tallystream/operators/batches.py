@@ -65,19 +65,25 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
     """Return per topic and batch its words, distinct words, new words and the vocabulary so far."""
     # A record without words leaves a null word, which keeps its batch in the result.
     word = F.explode_outer(words(F.col("msg_value"))).alias("word")
-    first_batch_ms = F.min("batch_time_ms").over(Window.partitionBy("topic", "word"))
+    counts = with_batch_time(records).select(*BATCH_KEY, word).groupBy(*BATCH_KEY, "word")
+    # One pass sums up each batch and files each word under the first batch that has it.
+    summaries = (
+        counts.agg(F.count("word").alias("count"))
+        .groupingSets([BATCH_KEY, ["topic", "word"]], *BATCH_KEY, "word")
+        .agg(
+            F.expr("grouping(word) = 1 AS is_batch"),
+            F.min("batch_time_ms").alias("first_ms"),
+            F.sum("count").alias("words"),
+            F.count_if(F.col("count") > 0).alias("distinct_words"),
+        )
+    )
     so_far = up_to_here(Window.partitionBy("topic").orderBy("batch_time_ms"))
     return (
-        with_batch_time(records)
-        .select(*BATCH_KEY, word)
-        .groupBy(*BATCH_KEY, "word")
-        .agg(F.count("word").alias("count"))
-        .withColumn("is_new", F.col("word").isNotNull() & (F.col("batch_time_ms") == first_batch_ms))
-        .groupBy(*BATCH_KEY)
+        summaries.groupBy("topic", F.col("first_ms").alias("batch_time_ms"))
         .agg(
-            F.sum("count").alias("words"),
-            F.count("word").alias("distinct_words"),
-            F.count_if("is_new").alias("new_words"),
+            F.expr("sum(words) FILTER (WHERE is_batch) AS words"),
+            F.expr("sum(distinct_words) FILTER (WHERE is_batch) AS distinct_words"),
+            F.count("word").alias("new_words"),
         )
         .withColumn("vocabulary", F.sum("new_words").over(so_far))
     )

@@ -11,3 +11,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It doesn't look through a generator, so the value is produced by exploding an array of one.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def explode_runs(rows: DataFrame, items: str) -> DataFrame:
+    """Give a row for each run of equal values in the sorted array `items`, with its `run_start` and `run_length`.
+
+    This groups what is already together in one row without the shuffle that `groupBy` would need.
+    """
+    is_bound = f"n -> NOT get({items}, n - 1) <=> get({items}, n)"
+    bounded = with_column_once(rows, "_bounds", F.expr(f"filter(sequence(0, size({items})), {is_bound})"))
+    runs = bounded.selectExpr("*", "posexplode(slice(_bounds, 2, size(_bounds))) AS (_run_no, _run_end)")
+    return runs.selectExpr(*rows.columns, "_bounds[_run_no] AS run_start", "_run_end - _bounds[_run_no] AS run_length")

@@ -1,13 +1,12 @@
 """Words per file: an inverted index, distinctive words and totals over files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.text import ANY_WORD, words
-from tallystream.operators.columns import with_column_once
+from tallystream.functions.text import ANY_WORD, lines, words
+from tallystream.operators.columns import explode_runs, with_column_once
 from tallystream.operators.counts import count_words_and_holders
 from tallystream.operators.joins import Lookup
-from tallystream.operators.lines import numbered_lines
 from tallystream.operators.ordered import top_per_group
 
 
@@ -18,12 +17,19 @@ def files_with_words(files: DataFrame) -> DataFrame:
 
 
 def word_postings(files: DataFrame) -> DataFrame:
-    """Return (word, file_path, count, line_nos). A list never outgrows the file it is about."""
-    return (
-        numbered_lines(files)
-        .select("file_path", "line_no", F.explode(words(F.col("line"))).alias("word"))
-        .groupBy("word", "file_path")
-        .agg(F.count("*").alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    """Return (word, file_path, count, line_nos), working within each file's own row."""
+
+    def located_words(line: Column, index: Column) -> Column:
+        line_no = index.cast("bigint") + 1
+        return F.transform(words(line), lambda word: F.struct(word.alias("word"), line_no.alias("line_no")))
+
+    located = F.sort_array(F.flatten(F.transform(lines(F.col("file_text")), located_words)))
+    in_order = with_column_once(files, "located", located)
+    return explode_runs(in_order.select("file_path", "located.word", "located.line_no"), "word").selectExpr(
+        "word[run_start] AS word",
+        "file_path",
+        "bigint(run_length) AS count",
+        "array_distinct(slice(line_no, run_start + 1, run_length)) AS line_nos",
     )
 
 
@@ -45,7 +51,9 @@ def keywords(files: DataFrame, k: int = 5) -> DataFrame:
     )
     all_files = holders.rows.where(F.col("word") == ANY_WORD).select("files").scalar()
 
-    counts = tokenised.selectExpr("file_path", "explode(words) AS word").groupBy("file_path", "word").count()
+    counts = explode_runs(tokenised.withColumn("words", F.sort_array("words")), "words").selectExpr(
+        "file_path", "words[run_start] AS word", "bigint(run_length) AS count"
+    )
     scored = holders.join(counts, ["word"]).withColumn("score", F.col("count") * F.ln(all_files / F.col("files")))
-    best = top_per_group(scored, ["file_path"], [F.round("score", 9).desc(), "word"], k, "word_rank")
+    best = top_per_group(scored, ["file_path"], [F.rint(F.col("score") * 1e9).desc(), "word"], k, "word_rank")
     return best.select("file_path", "word_rank", "word", "count", "score")

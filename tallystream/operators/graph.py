@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.joins import Lookup, Salting
-from tallystream.scratch import pin
+from tallystream.scratch import cached, pin
 from tallystream.session import session_conf
 
 _STEPS_PER_CYCLE = 8
+_STEPS_REMEMBERED = 3
 _MAX_CYCLES = 100
-_LINKS_PER_TASK = 2_000_000
-_MIN_LINKS_PER_TASK = 20_000
+_LINKS_PER_TASK = 4_000_000
+_MIN_LINKS_PER_TASK = 100_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """Return (node, score) for distinct (source, target, weight) edges; the scores add up to 1.
+    """Return (node, score) for (source, target, weight) edges; the scores add up to 1.
 
     Every node must occur as a source, with a null target if need be. Up to a common factor, the
     scores solve `x = 1 + damping * (what x sends along the edges)`, which also covers the jumps
@@ -30,28 +31,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     as one Spark job with one pre-aggregated shuffle per step, while the edges stay in place. The
     iteration ends when a step changes no score by more than `tolerance` of its value.
     """
-    links = pin(_links(edges, damping))
-    spark = links.sparkSession
-    link_count = links.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, link_count // _MIN_LINKS_PER_TASK)
-    tasks = max(2, busy_cores, math.ceil(link_count / _LINKS_PER_TASK))
-    salting = Salting.plan(links, ["source"])
-
-    # Adaptive execution would resize the shuffles and so move the links in every step.
-    fixed_layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with session_conf(spark, fixed_layout):
-        placed = salting.split(links).repartition(tasks, *salting.join_keys).persist()
-        try:
-            scores = links.where("is_stay").selectExpr("source", "1D AS x0")
-            for _ in range(_MAX_CYCLES):
-                for step in range(_STEPS_PER_CYCLE):
-                    scores = _step(placed, salting, scores, step)
-                scores, change, total = _extrapolate(pin(scores))
-                if change <= tolerance:
-                    return scores.select(F.col("source").alias("node"), (F.col("x0") / total).alias("score"))
-        finally:
-            placed.unpersist()
-    raise RuntimeError(f"PageRank still changed by {change:.1e} after {_MAX_CYCLES} cycles.")
+    edges = pin(edges)
+    nodes = Lookup.of(
+        edges.groupBy(F.col("source").alias("node"))
+        .agg(F.expr("sum(weight) FILTER (WHERE target IS NOT NULL) AS total"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    sources = nodes.select(F.expr("node AS source"), F.expr("id AS source_id"), "total")
+    targets = nodes.select(F.expr("node AS target"), F.expr("id AS target_id"))
+    moves = targets.join(sources.join(edges, ["source"]), ["target"]).selectExpr(
+        "source_id AS id", "target_id", f"{damping}D * weight / total AS share"
+    )
+    # A link of no weight from each node to itself keeps nodes that nothing points to in play.
+    scores = _solve(pin(moves.union(nodes.rows.selectExpr("id", "id", "0D"))), tolerance)
+    return nodes.rows.join(scores, "id").select("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,52 +66,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = remaining.rows
 
 
-def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """Turn weights into shares, and give each node a link to itself that only keeps it in play."""
-    totals = Lookup.of(
-        edges.groupBy("source").agg(F.expr("sum(weight) FILTER (WHERE target IS NOT NULL) AS total"))
-    )
-    moves = totals.join(edges.where("target IS NOT NULL"), ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / total AS share", "false AS is_stay"
-    )
-    return moves.union(totals.rows.selectExpr("source", "source", "0D", "true"))
+def _solve(links: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate over (id, target_id, share) links and return (id, score)."""
+    spark = links.sparkSession
+    link_count = links.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, link_count // _MIN_LINKS_PER_TASK)
+    tasks = max(2, busy_cores, math.ceil(link_count / _LINKS_PER_TASK))
+    salting = Salting.plan(links, ["id"])
+    same_plan_every_step = {
+        # Adaptive execution would resize the shuffles, and so move the links again and again.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Lets equal steps share their generated code, which is then compiled once.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    placed = salting.split(links).repartition(tasks, *salting.join_keys)
+    with session_conf(spark, same_plan_every_step), cached(placed):
+        scores = links.where("share = 0").selectExpr("id", "1D AS x0").distinct()
+        for _ in range(_MAX_CYCLES):
+            for steps_left in reversed(range(_STEPS_PER_CYCLE)):
+                scores = _step(placed, salting, scores, remembered=max(_STEPS_REMEMBERED - steps_left, 0))
+            scores, change, total = _extrapolate(pin(scores))
+            if change <= tolerance:
+                return scores.select("id", (F.col("x0") / total).alias("score"))
+    raise RuntimeError(f"PageRank still changed by {change:.1e} after {_MAX_CYCLES} cycles.")
 
 
-def _step(links: DataFrame, salting: Salting, scores: DataFrame, step: int) -> DataFrame:
-    """Add the next iterate to each node's columns `x0` to `x<step>`."""
-    earlier = [F.expr(f"max(if(is_stay, x{n}, NULL)) AS x{n}") for n in range(step + 1)]
+def _step(links: DataFrame, salting: Salting, scores: DataFrame, remembered: int) -> DataFrame:
+    """Compute the next scores as `x0`, keeping some earlier ones as `x1`, `x2` and so on."""
+    earlier = [F.expr(f"max(if(id = target_id, x{age}, NULL)) AS x{age + 1}") for age in range(remembered)]
     return (
         links.join(salting.replicate(scores).hint("shuffle_hash"), salting.join_keys)
-        .groupBy(F.expr("target AS source"))
-        .agg(*earlier, F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
+        .groupBy(F.expr("target_id AS id"))
+        .agg(F.expr("1 + sum(share * x0) AS x0"), *earlier)
     )
 
 
-def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float, float]:
-    """Mix a cycle's iterates so that their changes cancel best (reduced rank extrapolation).
+def _extrapolate(scores: DataFrame) -> tuple[DataFrame, float, float]:
+    """Mix the last few scores so that their changes cancel best (reduced rank extrapolation).
 
     This removes the slowly fading errors that otherwise take most of the steps. Returns the mix as
-    `x0`, the greatest relative change in the cycle's last step, and the sum of the mix.
+    `x0`, the greatest relative change in the last step, and the sum of the mix.
     """
-    steps = range(_STEPS_PER_CYCLE)
-    changes = [f"(x{n + 1} - x{n})" for n in steps]
-    size = f"greatest(x{_STEPS_PER_CYCLE}, 1)"
-    products = [f"sum({a} * {b} / {size})" for a in changes for b in changes]
-    sums = [f"sum(x{n + 1})" for n in steps]
-    change, gram, totals = iterates.selectExpr(
-        f"max(abs({changes[-1]}) / {size})", f"array({', '.join(products)})", f"array({', '.join(sums)})"
-    ).first()
+    ages = range(_STEPS_REMEMBERED)
+    changes = [f"(x{age} - x{age + 1})" for age in ages]
+    products = ", ".join(f"sum({a} * {b} / greatest(x0, 1))" for a in changes for b in changes)
+    sums = ", ".join(f"sum(x{age})" for age in ages)
+    last_change = f"max(abs{changes[0]} / greatest(x0, 1))"
+    change, gram, totals = scores.selectExpr(last_change, f"array({products})", f"array({sums})").first()
     if change is None:
-        return iterates, 0.0, 1.0
-
-    # Least squares under the condition that the weights add up to 1, the last taking the rest.
-    gram = np.reshape(gram, (_STEPS_PER_CYCLE, _STEPS_PER_CYCLE))
-    against_last = gram[-1, -1] - gram[:-1, -1]
-    normal = gram[:-1, :-1] - gram[-1, :-1] + against_last[:, None]
-    weights = np.linalg.lstsq(normal, against_last, rcond=1e-14)[0]
-    weights = np.append(weights, 1 - weights.sum())
-    mix = " + ".join(f"{weight:.17e}D * x{n + 1}" for n, weight in enumerate(weights))
-    return iterates.selectExpr("source", f"{mix} AS x0"), change, float(weights @ totals)
+        return scores, 0.0, 1.0
+
+    # Least squares for weights that add up to 1: the newest scores get what the others leave.
+    gram = np.reshape(gram, (len(ages), len(ages)))
+    against_newest = gram[0, 0] - gram[1:, 0]
+    others = np.linalg.lstsq(gram[1:, 1:] - gram[0, 1:] + against_newest[:, None], against_newest, rcond=1e-12)[0]
+    weights = np.append(1 - others.sum(), others)
+    mix = " + ".join(f"{weight:.17e}D * x{age}" for age, weight in zip(ages, weights))
+    return scores.selectExpr("id", f"{mix} AS x0"), change, float(weights @ totals)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

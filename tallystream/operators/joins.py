@@ -39,6 +39,11 @@ class Lookup:
             size = rows.selectExpr(f"sum({_row_bytes(table)})").first()[0]
         return cls(rows, size is None, size or 0)
 
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether the table is within the session's `BROADCAST_BYTES`."""
+        return self.size_bytes <= limit(self.rows.sparkSession, BROADCAST_BYTES)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """Pick or rename columns without computing the table again."""
         return replace(self, rows=self.rows.select(*columns))
@@ -49,7 +54,7 @@ class Lookup:
         The table is broadcast if it is small enough. Otherwise both sides are shuffled, with the
         rows of hot keys split among several tasks.
         """
-        if self.size_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
+        if self.can_broadcast:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         salting = Salting.plan(rows, keys)
         joined = salting.split(rows).join(salting.replicate(self.rows), salting.join_keys, how)

@@ -12,7 +12,7 @@ from tallystream.operators.batches import BATCH_KEY
 from tallystream.operators.columns import with_column_once
 from tallystream.operators.joins import Lookup
 from tallystream.operators.ledger import LEDGER_COLUMNS, PARTITION_KEY
-from tallystream.operators.ordered import up_to_here
+from tallystream.operators.ordered import before_here, up_to_here
 from tallystream.operators.topic_log import with_idle_partitions
 from tallystream.scratch import pin
 
@@ -99,11 +99,10 @@ def chain_ranges(ranges: DataFrame) -> DataFrame:
     """
     # A partition has one row per batch here, whatever its traffic.
     in_order = Window.partitionBy(*PARTITION_KEY).orderBy("batch_time_ms")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     chained = with_idle_partitions(ranges, "batch_time_ms").select(
         "batch_time_ms",
         *PARTITION_KEY,
-        F.coalesce(F.max("until_offset").over(before), "from_offset").alias("from_offset"),
+        F.coalesce(F.max("until_offset").over(before_here(in_order)), "from_offset").alias("from_offset"),
         F.max("until_offset").over(up_to_here(in_order)).alias("until_offset"),
     )
     return chained.where(F.col("until_offset").isNotNull())

@@ -1,8 +1,8 @@
 """Running sums, neighbours and top rows within groups of any size.
 
 A window sorts each of its groups in one task, which a dominant group turns into the whole job's
-running time. `scan` cuts the groups into blocks that follow the order, runs the window inside each
-block, and carries a one-row summary from block to block.
+running time. `scan` cuts the groups into blocks that follow the order and runs the window inside each
+block, where a stand-in row on either side takes the place of all the other blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,72 +13,76 @@ from pyspark.sql import functions as F
 
 from tallystream.scratch import pin
 
+_BEFORE, _INSIDE, _AFTER = -1, 0, 1
+
 
 class Scanned(NamedTuple):
-    """How `scan` computes one column."""
+    """How `scan` computes one column from a `value` of each row."""
+
+    value: Column
 
-    summarise: Callable[[Column], Column]
-    """From the order within a block, the aggregate that other blocks need to know."""
+    summarise: Callable[[str, Column], Column]
+    """The aggregate of a block's values, given their order, that other blocks need to know."""
 
     carry: Callable[[str, WindowSpec], Column]
-    """From the summaries and a window over a group's blocks, what is carried into a block."""
+    """From the summaries of a group's blocks, one value that stands for all rows on one side."""
 
-    finish: Callable[[Column, WindowSpec], Column]
-    """From what was carried in and a window over the block, the row's value."""
+    side: int
+    """The side of a block that the carried value stands for."""
+
+    finish: Callable[[str, WindowSpec], Column]
+    """The result, as an ordinary window function."""
 
 
 def running_sum(value: Column) -> Scanned:
-    """The sum of a non-null `value` over this row and all earlier rows of the group."""
+    """The sum of `value` over this row and all earlier rows of the group."""
     return Scanned(
-        lambda order: F.sum(value),
-        lambda summary, blocks: F.sum(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
-        lambda carried, block: F.coalesce(carried, F.lit(0)) + F.sum(value).over(up_to_here(block)),
+        value,
+        lambda name, order: F.sum(name),
+        lambda name, blocks: F.sum(name).over(before_here(blocks)),
+        _BEFORE,
+        lambda name, rows: F.sum(name).over(up_to_here(rows)),
     )
 
 
-def previous(name: str) -> Scanned:
+def previous(column: str) -> Scanned:
     """A column's value in the group's preceding row; null for the first row."""
-    return Scanned(
-        lambda order: F.max_by(name, order),
-        lambda summary, blocks: F.lag(summary).over(blocks),
-        lambda carried, block: _neighbour(F.lag, name, carried, block),
-    )
+    return Scanned(F.col(column), F.max_by, _lag, _BEFORE, _lag)
 
 
-def following(name: str) -> Scanned:
+def following(column: str) -> Scanned:
     """A column's value in the group's next row; null for the last row."""
-    return Scanned(
-        lambda order: F.min_by(name, order),
-        lambda summary, blocks: F.lead(summary).over(blocks),
-        lambda carried, block: _neighbour(F.lead, name, carried, block),
-    )
+    return Scanned(F.col(column), F.min_by, _lead, _AFTER, _lead)
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Scanned
-) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Scanned) -> DataFrame:
     """Add `columns`, computed along the ascending `order` within each group of `keys`.
 
-    `block` must never fall as `order` rises, and neither it nor a key may be null.
+    `block` must never fall as `order` rises.
     """
     cell = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    inputs = {f"_value_{name}": column for name, column in columns.items()}
+    blocked = rows.withColumns({"_block": block, **{name: column.value for name, column in inputs.items()}})
+
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     across = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_block")
-    within = Window.partitionBy(*cell).orderBy(*order)
-    carried = {f"_carried_{name}": column for name, column in columns.items()}
-
-    summaries = blocked.groupBy(*cell).agg(
-        *(column.summarise(position).alias(name) for name, column in carried.items())
+    sides = F.explode(F.lit(sorted({column.side for column in columns.values()}))).alias("_side")
+    stand_ins = (
+        blocked.groupBy(*cell)
+        .agg(*(column.summarise(name, position).alias(name) for name, column in inputs.items()))
+        .select(*cell, *(column.carry(name, across).alias(name) for name, column in inputs.items()))
+        .dropna(how="all", subset=list(inputs))
+        .select("*", sides)
     )
-    carries = summaries.select(
-        *cell, *(column.carry(name, across).alias(name) for name, column in carried.items())
+
+    within = Window.partitionBy(*cell).orderBy("_side", *order)
+    return (
+        blocked.withColumn("_side", F.lit(_INSIDE))
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .withColumns({name: column.finish(f"_value_{name}", within) for name, column in columns.items()})
+        .where(F.col("_side") == _INSIDE)
+        .select(*rows.columns, *columns)
     )
-    finished = [
-        column.finish(F.col(f"_carried_{name}"), within).alias(name)
-        for name, column in columns.items()
-    ]
-    return blocked.join(carries, cell).select(*rows.columns, *finished)
 
 
 def scan_by_ranges(
@@ -113,7 +117,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[
     stretches = spans.groupBy(*keys, F.expr(f"start - pmod(start, {gap}L)")).agg(*totals)
 
     in_order = Window.partitionBy(*keys).orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("end").over(before_here(in_order))
     return (
         stretches.withColumn("_is_apart", F.col("start") - reached > gap)
         .withColumn("_span_no", F.count_if("_is_apart").over(up_to_here(in_order)))
@@ -128,7 +132,14 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _neighbour(shift: Callable[..., Column], name: str, carried: Column, block: WindowSpec) -> Column:
-    # The neighbour's value may itself be null, so its absence is detected separately.
-    at_edge = shift("_block").over(block).isNull()
-    return F.when(at_edge, carried).otherwise(shift(name).over(block))
+def before_here(window: WindowSpec) -> WindowSpec:
+    """Frame an ordered window from its first row to the one before the current."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _lag(name: str, window: WindowSpec) -> Column:
+    return F.lag(name).over(window)
+
+
+def _lead(name: str, window: WindowSpec) -> Column:
+    return F.lead(name).over(window)

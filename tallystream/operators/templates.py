@@ -67,21 +67,21 @@ def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
         .agg(F.sum("messages").alias("support"))
         .where(F.col("support") >= min_messages)
     )
-    # The lists hold tokens of one message.
+    # Each list holds the tokens of one message.
     by_shape = (
         supports.join(tokens, place, "left")
-        .groupBy("shape_id", "batch_time_ms", "messages", "length")
+        .selectExpr("* EXCEPT (token)", f"if(support IS NULL, '{SLOT}', token) AS token", f"token <> '{SLOT}' AS is_word")
+        .groupBy("shape_id", "batch_time_ms", "messages")
         .agg(
-            F.count_if(F.col("token") != SLOT).alias("unmasked"),
-            F.expr("sort_array(collect_list(if(support > 0, struct(support, position, token), NULL))) AS frequent"),
+            F.count_if("is_word").alias("words"),
+            F.sort_array(F.collect_list("support")).alias("supports"),
+            F.collect_list(F.struct("position", "token", "support")).alias("tokens"),
         )
     )
-    median = "get(frequent, int((size(frequent) - 1) / 2)).support"
-    steady = f"filter(frequent, t -> t.support * {_SLOT_RARITY} > {median})"
-    by_position = f"map_from_entries(transform({steady}, t -> struct(t.position, t.token)))"
-    spelled = f"transform(sequence(0, length - 1), n -> coalesce(steady[n], '{SLOT}'))"
-    template = f"if(2 * size(steady) > unmasked, array_join({spelled}, ' '), '{FREE_TEXT}')"
-    return by_shape.withColumn("steady", F.expr(by_position)).withColumn("template", F.expr(template))
+    is_steady = f"* {_SLOT_RARITY} > supports[int((size(supports) - 1) / 2)]"
+    spelled = f"array_join(transform(sort_array(tokens), t -> if(t.support {is_steady}, t.token, '{SLOT}')), ' ')"
+    template = f"if(2 * size(filter(supports, support -> support {is_steady})) > words, {spelled}, '{FREE_TEXT}')"
+    return by_shape.withColumn("template", F.expr(template))
 
 
 def _per_batch(rows: DataFrame) -> DataFrame:

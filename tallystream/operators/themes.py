@@ -1,49 +1,109 @@
-"""Grouping files into themes with k-means on their word counts."""
+"""Grouping files into themes with k-means on their word counts.
+
+Short files share few words, so k-means on raw word vectors tends to end with one huge theme and many
+of a single file. The vectors are therefore first projected onto their strongest directions, found
+by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). That removes most of the noise,
+and leaves k-means a few numbers per file to iterate over instead of the text.
+"""
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.file_words import files_with_words
-from tallystream.scratch import pin
+from tallystream.scratch import cached, pin
 
+# Words are hashed into this many features, which fixes the basis that every task holds at 4 MB.
+_FEATURES = 2**14
+_DIRECTIONS = 32
+_REFINEMENTS = 2
 _FILES_PER_TASK = 50_000
 _MIN_TASKS = 8
 
 
-def cluster_files(files: DataFrame, k: int = 12, features: int = 2**14, seed: int = 1) -> DataFrame:
-    """Return (file_path, theme) for the files that have a word, with themes from 0 to `k` - 1.
-
-    A file's vector is its word counts at unit length. Words are hashed into `features` dimensions,
-    which keeps the centres that every task needs the same size for any vocabulary.
-    """
+def cluster_files(files: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
+    """Return (file_path, theme) for the files that have a word, with themes from 0 to `k` - 1."""
     # k-means draws its start from each partition in row order. Laying the files out by their path
     # alone makes the grouping independent of how they are stored and of the cluster's size.
-    tasks = max(_MIN_TASKS, math.ceil(files.count() / _FILES_PER_TASK))
-    laid_out = files.repartition(tasks, "file_path").sortWithinPartitions("file_path")
+    file_count = files.count()
+    hashed = (
+        files_with_words(files.repartition(max(_MIN_TASKS, math.ceil(file_count / _FILES_PER_TASK)), "file_path"))
+        .selectExpr("file_path", f"transform(words, word -> pmod(hash(word), {_FEATURES})) AS features")
+        .sortWithinPartitions("file_path")
+    )
+    if k == 1 or files_with_words(files).isEmpty():
+        return hashed.select("file_path", F.lit(0).alias("theme"))
+
+    with cached(hashed):
+        basis = _orthonormal(np.random.default_rng(seed).normal(size=(_DIRECTIONS, _FEATURES)))
+        for _ in range(_REFINEMENTS):
+            basis = _orthonormal(_refine(hashed, basis, file_count))
+        points = pin(_project(hashed, basis))
+    # The block solver fails when there are fewer distinct points than themes.
+    model = KMeans(k=k, seed=seed, solver="row", featuresCol="point", predictionCol="theme").fit(points)
+    return model.transform(points).select("file_path", "theme")
+
+
+def _refine(hashed: DataFrame, basis: np.ndarray, file_count: int) -> np.ndarray:
+    """Multiply the basis by X'X, where X holds the files' vectors, up to a constant factor."""
+    measure = _measurer(basis)
+    # Tasks report integers, whose total doesn't depend on the order in which they are added.
+    scale = 2**60 / file_count
+
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(basis)
+        for batch in batches:
+            files, features, weights, points = measure(batch)
+            product += [np.bincount(features, weights * along[files], _FEATURES) for along in points]
+        used = np.flatnonzero(product.any(axis=0))
+        columns = [used, *np.rint(product[:, used] * scale).astype(np.int64)]
+        yield pa.record_batch(columns, names=["feature", *directions])
 
-    hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="counts")
-    scaling = Normalizer(inputCol="counts", outputCol="features")
-    vectors = scaling.transform(hashing.transform(files_with_words(laid_out)))
-    vectors = pin(vectors.select("file_path", "features"))
-    if k == 1 or vectors.isEmpty():
-        return vectors.select("file_path", F.lit(0).alias("theme"))
+    directions = [f"d{number}" for number in range(_DIRECTIONS)]
+    partial = hashed.mapInArrow(partial_products, ", ".join(f"{name} BIGINT" for name in ("feature", *directions)))
+    totals = partial.groupBy("feature").sum(*directions).toArrow()
+    product = np.zeros_like(basis)
+    product[:, totals["feature"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
+    return product
 
-    model = KMeans(k=k, seed=seed).fit(vectors)
-    themes = F.lit(_first_equal(model.clusterCenters()))
-    return model.transform(vectors).select("file_path", themes[F.col("prediction")].alias("theme"))
 
+def _project(hashed: DataFrame, basis: np.ndarray) -> DataFrame:
+    """Return (file_path, point) with each file's coordinates in the basis."""
+    measure = _measurer(basis)
 
-def _first_equal(centres: list[np.ndarray]) -> list[int]:
-    """Map each centre to the first that equals it but for floating-point noise.
+    def coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *_, points = measure(batch)
+            yield pa.record_batch({"file_path": batch["file_path"], "point": list(points.T)})
 
-    Files with proportional counts could otherwise be torn between two copies of one centre.
+    points = hashed.mapInArrow(coordinates, "file_path STRING, point ARRAY<DOUBLE>")
+    return points.withColumn("point", array_to_vector(F.col("point")))
+
+
+def _measurer(basis: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    """Return a function from files to their sparse unit vectors and their coordinates in the basis.
+
+    Being a closure, it travels with the task, so executors don't need this package installed.
     """
-    return [
-        next(n for n, other in enumerate(centres) if np.allclose(centre, other, rtol=0, atol=1e-12))
-        for centre in centres
-    ]
+
+    def measure(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        lists = batch["features"]
+        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        cells, counts = np.unique(owners * _FEATURES + lists.flatten().to_numpy(), return_counts=True)
+        files, features = np.divmod(cells, _FEATURES)
+        # Dividing before the root gives files with proportional counts the very same weights.
+        weights = np.sqrt(counts**2 / np.bincount(files, counts**2)[files])
+        points = np.array([np.bincount(files, weights * direction[features]) for direction in basis])
+        return files, features, weights, points
+
+    return measure
+
+
+def _orthonormal(directions: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.linalg.qr(directions.T)[0].T)

@@ -25,8 +25,8 @@ def mask_bit(offset: str) -> Column:
 
 
 def offset_block(offset: str) -> Column:
-    """Cut a partition into blocks of 2^18 offsets for `scan`."""
-    return F.shiftright(offset, 18)
+    """Cut a partition into blocks of 2^16 offsets for `scan`."""
+    return F.shiftright(offset, 16)
 
 
 def held_ranges(records: DataFrame) -> DataFrame:

@@ -43,12 +43,14 @@ def prune_ledger(
 
 def parse_offset_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn dumps in the older colon-separated form into positions, setting malformed dumps aside."""
-    return offset_upkeep.import_dumps(read_table(spark, tables, "offset_dumps"), output_folder(spark, output))
+    dumps = read_table(spark, tables, "offset_dumps", spread=True)
+    return offset_upkeep.import_dumps(dumps, output_folder(spark, output))
 
 
 def import_checkpoint_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load JSON checkpoint files into a ledger table, setting damaged files aside."""
-    return offset_upkeep.import_checkpoints(read_table(spark, tables, "offset_files"), output_folder(spark, output))
+    files = read_table(spark, tables, "offset_files", spread=True)
+    return offset_upkeep.import_checkpoints(files, output_folder(spark, output))
 
 
 def resume_from_offset_files(spark: SparkSession, tables: str) -> DataFrame:

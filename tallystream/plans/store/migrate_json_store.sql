@@ -1,7 +1,7 @@
 -- The layout, word and count of each JSON value.
 WITH objects AS (
-    SELECT file_name[:-5] AS row_key, try(if(json_type(decode(file_bytes)) = 'OBJECT', decode(file_bytes), NULL)) AS object
-    FROM store_files
+    SELECT file_name[:-5] AS row_key, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS object
+    FROM (SELECT file_name, try(decode(file_bytes)) AS payload FROM store_files)
     WHERE ends_with(file_name, '.txt')
 ),
 json_values AS (

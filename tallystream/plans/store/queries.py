@@ -51,12 +51,13 @@ def decode_protobuf_store(spark: SparkSession, tables: str) -> DataFrame:
 
 def migrate_json_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert the store's JSON values to the plain layout, setting unreadable ones aside."""
-    return store_upkeep.migrate_json_values(read_table(spark, tables, "store_files"), output_folder(spark, output))
+    files = read_table(spark, tables, "store_files", spread=True)
+    return store_upkeep.migrate_json_values(files, output_folder(spark, output))
 
 
 def store_pair_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for each key whether its two values are present, sound and in agreement."""
-    return keyed_store.audit_pairs(read_table(spark, tables, "store_files")).select("row_key", "status")
+    return keyed_store.audit_pairs(read_table(spark, tables, "store_files", spread=True)).select("row_key", "status")
 
 
 def _writes(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystream.filesystem import is_file, list_names
+from tallystream.session import session_conf
 
 # The column that tells a merge rule which write a row came with; later writes have greater numbers.
 WRITE_NO = "_write_no"
 
+# Spark's default encoding of timestamps has no statistics, so no filter on time could skip a file.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 Merge = Callable[[DataFrame], DataFrame]
 
 _TOKEN = "[A-Za-z0-9-]*"
@@ -49,6 +54,7 @@ class TableSpec:
     name: str
     schema: str
     merge: Merge | None = None
+    partition_by: tuple[str, ...] = ()
 
     def at(self, spark: SparkSession, output: str) -> "Table":
         """Open the table in a job's output folder; it need not exist yet."""
@@ -122,13 +128,18 @@ class Table:
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self._schema
         ]
-        writer = rows.selectExpr(*columns, f"{last}L AS {WRITE_NO}").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = rows.selectExpr(*columns, f"{last}L AS {WRITE_NO}").write.partitionBy(*self._spec.partition_by)
+        with session_conf(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return _Part(first, last, token, path)
 
     def _merged(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._spec.schema}, {WRITE_NO} BIGINT")
-        rows = reader.parquet(*(part.path for part in parts))
+        if self._spec.partition_by and parts:
+            # Spark discovers partition folders under one root at a time.
+            rows = reduce(DataFrame.union, (reader.parquet(part.path) for part in parts))
+        else:
+            rows = reader.parquet(*(part.path for part in parts))
         if where is not None:
             rows = rows.where(where)
         if self._spec.merge is not None and len(parts) > 1:

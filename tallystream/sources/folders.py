@@ -1,5 +1,6 @@
 """Folders of raw files, read into the shape of the table that stands for them."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,15 @@ def read_store_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return (path, content, modified_at). Spark skips names that start with a dot or an underscore."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.withColumnRenamed("modificationTime", "modified_at")
+    # An empty file gives no row, yet it must not pass for a missing one: an empty checkpoint is
+    # corrupt, where a missing one means starting over. The listing that Spark made has it.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = listing.selectExpr("url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path")
+    empty = listed.join(files.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+    filled = files.selectExpr("path", "content", "modificationTime AS modified_at")
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def _path_tail(path: Column, names: int) -> Column:

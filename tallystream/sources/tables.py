@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.filesystem import is_smaller_than
+from tallystream.filesystem import parquet_scan_width
 
 SCHEMAS = {
     "topic_records": (
@@ -33,9 +33,9 @@ _SPREAD_BY = {
     "text_files": "file_path",
     "documents": "doc_id",
     "offset_files": "file_path",
+    "offset_dumps": "dump_id",
     "store_files": "file_name",
 }
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_path(tables: str, name: str) -> str:
@@ -43,6 +43,11 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def is_table_path(path: str) -> bool:
+    """Tell a table from a folder of raw files, by its name."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table from the folder `tables`. Set `spread` if every row takes real work."""
     return read_table_at(spark, table_path(tables, name), name, spread=spread)
@@ -55,12 +60,12 @@ def read_table_at(spark: SparkSession, path: str, name: str, *, spread: bool = F
 
 
 def spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal a table's rows out to all cores if it may have too few row groups to occupy them.
+    """Deal a table's rows out to all cores if its row groups would leave half of them idle.
 
     A larger table is left as it is: its scan is parallel already and its text is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if is_smaller_than(spark, path, files=cores, size=cores * _ROW_GROUP_BYTES):
+    if 2 * parquet_scan_width(spark, path, cores) <= cores:
         return rows.repartition(cores, _SPREAD_BY[name])
     return rows

@@ -8,7 +8,8 @@ from tallystream.operators.ledger import unread_records
 from tallystream.operators.messages import RECORD_KEY, parse_messages
 from tallystream.operators.topic_log import latest_per_key
 from tallystream.scratch import cached
-from tallystream.sinks.table import TableSpec
+from tallystream.session import session_conf
+from tallystream.sinks.table import SKIPPABLE_TIMESTAMPS, TableSpec
 from tallystream.sources.tables import SCHEMAS
 from tallystream.streaming.job import CATCH_UP, Schedule, StreamJob, first_sightings, run_query
 
@@ -29,7 +30,8 @@ LATEST_VALUES = TableSpec(
 def land_records(records: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Append a stream's records unchanged to a Parquet table, exactly once, and return the table."""
     path = f"{output.rstrip('/')}/landed_records"
-    run_query(records.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", schedule)
+    with session_conf(records.sparkSession, SKIPPABLE_TIMESTAMPS):
+        run_query(records.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", schedule)
     return records.sparkSession.read.schema(records.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from tallystream.functions.clock import MINUTE_MS
 from tallystream.functions.text import DEFAULT_KEYWORD, contains_ignoring_ascii_case, words
 from tallystream.operators.batches import BATCH_KEY, with_batch_time
 from tallystream.operators.counts import count_words
+from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import RECORD_KEY
 from tallystream.operators.ordered import merge_spans
 from tallystream.operators.sketches import HeavyWords
@@ -73,14 +74,19 @@ class NewWordsJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, known: DataFrame):
         super().__init__(spark, output, "new_words")
         self.words = NEW_WORDS.at(spark, output)
-        self._known = known
+        self._known = Lookup.of(known)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*RECORD_KEY, "arrived_at", "msg_value")
 
     def apply(self, delivery: DataFrame, token: str) -> None:
         sightings = delivery.withColumn("word", F.explode(words(F.col("msg_value"))))
-        self.words.append(_first_records(sightings).join(self._known, "word", "anti"), token)
+        # Most occurrences are of known words. Drop them first if that takes no shuffle.
+        if self._known.can_broadcast:
+            unknown = _first_records(self._known.join(sightings, ["word"], "anti"))
+        else:
+            unknown = _first_records(sightings).join(self._known.rows, "word", "anti")
+        self.words.append(unknown, token)
 
 
 class SessionsJob(StreamJob):

@@ -1,5 +1,7 @@
 """The streaming word count: every batch is counted alone and overwrites its words in the store."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +87,7 @@ def run_stream_word_count(
     topic: str = DEFAULT_TOPIC,
     source: str | None = None,
     endpoint: str | None = None,
+    kafka_options: Mapping[str, str] | None = None,
     schedule: Schedule = LIVE,
 ) -> WordCountJob:
     """Count a topic's words from Parquet files at `source` or from the Kafka brokers at `endpoint`.
@@ -94,7 +97,7 @@ def run_stream_word_count(
     """
     if (source is None) == (endpoint is None):
         raise ValueError("Give either a source or an endpoint.")
-    records = stream_kafka(spark, endpoint, topic) if source is None else stream_files(spark, source)
+    records = stream_kafka(spark, endpoint, topic, kafka_options) if source is None else stream_files(spark, source)
     return WordCountJob(spark, output).run(subscribe(records, topic), schedule)
 
 
