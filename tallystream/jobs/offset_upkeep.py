@@ -16,6 +16,7 @@ from tallystream.sources.tables import SCHEMAS
 LEDGER = TableSpec("ledger", SCHEMAS["offset_ledger"], newest_group(*BATCH_KEY))
 PRUNED_LEDGER = TableSpec("pruned_ledger", SCHEMAS["offset_ledger"])
 MARKERS = TableSpec("markers", "topic STRING, marker_ms BIGINT", newest_row("topic"))
+EXPORTED_OFFSET_FILES = TableSpec("exported_offset_files", "file_path STRING, file_text STRING")
 REJECTED_CHECKPOINTS = TableSpec("rejected_checkpoints", "file_path STRING, file_text STRING, reason STRING")
 REJECTED_DUMPS = TableSpec("rejected_dumps", f"{SCHEMAS['offset_dumps']}, reason STRING")
 BACKFILLED_COUNTS = TableSpec(
@@ -47,6 +48,14 @@ def import_checkpoints(files: DataFrame, output: str) -> DataFrame:
     return ledger.read()
 
 
+def export_offset_files(ledger: DataFrame, reports: DataFrame, output: str) -> DataFrame:
+    """Write the offset folder from which a file-based consumer resumes at the ledger's positions."""
+    ranges = pin(ledgers.handover_ranges(ledger, ledgers.markers(reports)))
+    folder = EXPORTED_OFFSET_FILES.at(ledger.sparkSession, output)
+    folder.replace(offset_folder.checkpoint_files(ranges).union(offset_folder.marker_files(ledgers.last_batches(ranges))))
+    return folder.read()
+
+
 def import_dumps(dumps: DataFrame, output: str) -> DataFrame:
     """Set malformed dumps aside, and return the positions in the others."""
     checked = offset_dumps.check_dumps(dumps)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.count_records import to_plain_json
+from tallystream.functions.count_records import to_plain_json, to_protobuf
 from tallystream.operators import count_writes, keyed_store
 from tallystream.scratch import cached
 from tallystream.sinks.table import TableSpec
@@ -21,6 +21,9 @@ PLAIN_JSON_VALUES = TableSpec(
     "plain_json_values", "row_key STRING, layout STRING, word STRING, count BIGINT, json STRING"
 )
 REJECTED_JSON_VALUES = TableSpec("rejected_json_values", "row_key STRING, layout STRING, file_bytes BINARY")
+REPAIRED_PAIRS = TableSpec(
+    "repaired_pairs", "row_key STRING, status STRING, word STRING, count BIGINT, proto BINARY, json STRING"
+)
 
 
 def quarantine_invalid_writes(writes: DataFrame, output: str) -> None:
@@ -67,3 +70,12 @@ def migrate_json_values(files: DataFrame, output: str) -> DataFrame:
         migrated.replace(values.where(~is_bad).withColumn("json", to_plain_json(F.col("word"), F.col("count"))))
     both = migrated.read().unionByName(rejected.read(), allowMissingColumns=True)
     return both.select("row_key", "layout", "word", "count")
+
+
+def repair_pairs(files: DataFrame, output: str) -> DataFrame:
+    """Write both values anew for each key with a broken pair; they are null if nothing can be saved."""
+    record = F.col("word"), F.col("count")
+    values = {"proto": to_protobuf(*record), "json": F.when(F.col("word").isNotNull(), to_plain_json(*record))}
+    repaired = REPAIRED_PAIRS.at(files.sparkSession, output)
+    repaired.replace(keyed_store.salvage_pairs(files).withColumns(values))
+    return repaired.read()

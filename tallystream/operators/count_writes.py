@@ -87,10 +87,11 @@ def history(writes: DataFrame) -> DataFrame:
     )
 
 
-def as_of(versions: DataFrame, batch_time_ms: Column | int) -> DataFrame:
-    """Keep the versions of a `history` that were current once the given batch had been written."""
-    is_replaced = F.coalesce(F.col("valid_until_ms") <= batch_time_ms, F.lit(False))
-    return versions.where((F.col("valid_from_ms") <= batch_time_ms) & ~is_replaced)
+def up_to_batch(writes: DataFrame, batch_time_ms: int | None = None) -> DataFrame:
+    """Keep the writes of the given batch and earlier ones; by default, of all but the newest."""
+    if batch_time_ms is None:
+        return writes.where(F.col("batch_time_ms") < writes.agg(F.max("batch_time_ms")).scalar())
+    return writes.where(F.col("batch_time_ms") <= batch_time_ms)
 
 
 def _winner(*columns: str) -> Column:

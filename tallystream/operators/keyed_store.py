@@ -71,7 +71,7 @@ def known_words(files: DataFrame, prefix: str = STREAM_PREFIX) -> DataFrame:
 
 
 def decode_binary_files(files: DataFrame) -> DataFrame:
-    """Return (file_name, valid, word, count) for each binary file.
+    """Add `valid`, `word` and `count` to each binary file.
 
     The bytes are read as if they were sound, and accepted if encoding the outcome gives them back.
     That one comparison catches cuts, trailing bytes, wrong tags and padded varints.
@@ -92,12 +92,12 @@ def decode_binary_files(files: DataFrame) -> DataFrame:
     is_sound = (count <= count_records.MAX_COUNT) & (count_records.to_protobuf(word, count) == data)
     checked = with_column_once(framed, "record", record).withColumn("valid", is_sound.eqNullSafe(True))
     return checked.selectExpr(
-        "file_name", "valid", "if(valid, record.word, NULL) AS word", "if(valid, record.count, NULL) AS count"
+        *files.columns, "valid", "if(valid, record.word, NULL) AS word", "if(valid, record.count, NULL) AS count"
     )
 
 
 def decode_json_files(files: DataFrame) -> DataFrame:
-    """Return (row_key, layout, word, count, file_bytes); `layout` is 'old', 'plain' or 'bad'."""
+    """Add `row_key`, `layout` ('old', 'plain' or 'bad'), `word` and `count` to each JSON file."""
     word_fields, count_fields = zip(*_JSON_LAYOUTS.values())
     value = JsonObject(strings=word_fields, integers=count_fields)
     parsed = F.col("parsed")
@@ -112,25 +112,39 @@ def decode_json_files(files: DataFrame) -> DataFrame:
     return (
         with_column_once(_json_files(files), "parsed", value.parse(try_decode_utf8(F.col("file_bytes"))))
         .withColumn("record", record)
-        .selectExpr("row_key", "coalesce(record.layout, 'bad') AS layout", "record.word", "record.count", "file_bytes")
+        .select(*files.columns, "row_key", "record.*")
+        .fillna({"layout": "bad"})
     )
 
 
 def audit_pairs(files: DataFrame) -> DataFrame:
-    """Return (row_key, status, from_binary, from_json), the last two being the decoded records."""
-    binary = decode_binary_files(files).selectExpr("file_name AS row_key", "struct(word, count) AS from_binary")
-    json = decode_json_files(files).selectExpr("row_key", "struct(word, count) AS from_json")
+    """Return (row_key, status, binary, json); the last two are each file's word, count and time."""
+    record = "struct(word, count, modified_at)"
+    binary = decode_binary_files(files).selectExpr("file_name AS row_key", f"{record} AS binary")
+    json = decode_json_files(files).selectExpr("row_key", f"{record} AS json")
     status = """
-        CASE WHEN from_binary IS NULL THEN 'no_binary'
-             WHEN from_json IS NULL THEN 'no_json'
-             WHEN from_binary.word IS NULL THEN 'bad_binary'
-             WHEN from_json.word IS NULL THEN 'bad_json'
-             WHEN from_binary <> from_json THEN 'differ'
-             WHEN NOT endswith(row_key, '_' || from_binary.word) THEN 'wrong_key'
+        CASE WHEN binary IS NULL THEN 'no_binary'
+             WHEN json IS NULL THEN 'no_json'
+             WHEN binary.word IS NULL THEN 'bad_binary'
+             WHEN json.word IS NULL THEN 'bad_json'
+             WHEN binary.word <> json.word OR binary.count <> json.count THEN 'differ'
+             WHEN NOT endswith(row_key, '_' || binary.word) THEN 'wrong_key'
              ELSE 'ok'
         END AS status
     """
-    return binary.join(json, "row_key", "full").selectExpr("row_key", status, "from_binary", "from_json")
+    return binary.join(json, "row_key", "full").selectExpr("row_key", status, "binary", "json")
+
+
+def salvage_pairs(files: DataFrame) -> DataFrame:
+    """Return (row_key, status, word, count) for each key whose pair of files isn't in order.
+
+    The record comes from the newer of the files that are sound and hold the key's own word, and is
+    null if there is none. On a tie the binary file wins, since it is the one written first.
+    """
+    binary, json = (f"if(endswith(row_key, '_' || {file}.word), {file}, NULL)" for file in ("binary", "json"))
+    best = f"if({json}.modified_at > {binary}.modified_at, json, coalesce({binary}, {json}))"
+    broken = audit_pairs(files).where("status <> 'ok'")
+    return broken.withColumn("best", F.expr(best)).select("row_key", "status", "best.word", "best.count")
 
 
 def _binary_files(files: DataFrame) -> DataFrame:

@@ -82,6 +82,18 @@ def positions(ledger: DataFrame, topic_markers: DataFrame) -> DataFrame:
     return last.selectExpr(*PARTITION_KEY, "until_offset AS next_offset", "batch_time_ms")
 
 
+def handover_ranges(ledger: DataFrame, topic_markers: DataFrame) -> DataFrame:
+    """Return the marked batch's ranges, and an empty one for each other partition with a position."""
+    lookup = Lookup.of(topic_markers)
+    last = lookup.join(_last_committed_ranges(lookup.join(ledger, ["topic"])), ["topic"])
+    return last.selectExpr(
+        "marker_ms AS batch_time_ms",
+        *PARTITION_KEY,
+        "if(batch_time_ms = marker_ms, from_offset, until_offset) AS from_offset",
+        "until_offset",
+    )
+
+
 def with_position(rows: DataFrame, start: Lookup) -> DataFrame:
     """Add each partition's `next_offset`, null if it has no position."""
     return start.select(*PARTITION_KEY, "next_offset").join(rows, PARTITION_KEY, "left")

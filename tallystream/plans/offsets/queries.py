@@ -53,6 +53,12 @@ def import_checkpoint_files(spark: SparkSession, tables: str, output: str | None
     return offset_upkeep.import_checkpoints(files, output_folder(spark, output))
 
 
+def export_offset_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the committed positions as checkpoint and marker files, to hand over to a file-based consumer."""
+    output = output_folder(spark, output)
+    return offset_upkeep.export_offset_files(_ledger(spark, tables), _reports(spark, tables), output)
+
+
 def resume_from_offset_files(spark: SparkSession, tables: str) -> DataFrame:
     """Tell from the raw marker and checkpoint files where every partition restarts, and why."""
     return offset_folder.resume_points(read_table(spark, tables, "offset_files"), _records(spark, tables))

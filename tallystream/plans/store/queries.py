@@ -44,9 +44,15 @@ def store_history(spark: SparkSession, tables: str, output: str | None = None) -
     return store_upkeep.record_history(_writes(spark, tables), output_folder(spark, output))
 
 
+def store_as_of(spark: SparkSession, tables: str, batch_time_ms: int | None = None) -> DataFrame:
+    """Show each word's count as it stood after a batch, by default before the newest, to roll back to."""
+    return count_writes.latest_counts(count_writes.up_to_batch(_writes(spark, tables), batch_time_ms))
+
+
 def decode_protobuf_store(spark: SparkSession, tables: str) -> DataFrame:
     """Read the store's binary values back into words and counts, flagging damaged ones."""
-    return keyed_store.decode_binary_files(read_table(spark, tables, "store_files"))
+    decoded = keyed_store.decode_binary_files(read_table(spark, tables, "store_files"))
+    return decoded.select("file_name", "valid", "word", "count")
 
 
 def migrate_json_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -60,5 +66,12 @@ def store_pair_audit(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_store.audit_pairs(read_table(spark, tables, "store_files", spread=True)).select("row_key", "status")
 
 
+def repair_store_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Rebuild both values of each broken pair from its newer sound file, and list those beyond repair."""
+    files = read_table(spark, tables, "store_files", spread=True)
+    repaired = store_upkeep.repair_pairs(files, output_folder(spark, output))
+    return repaired.selectExpr("row_key", "status", "word", "count", "hex(proto) AS proto_hex", "json")
+
+
 def _writes(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "count_writes")

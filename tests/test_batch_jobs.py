@@ -8,7 +8,7 @@ from tallystream.jobs import offset_upkeep, store_upkeep
 from tallystream.jobs.file_word_count import run_file_word_count
 from tallystream.jobs.word_index import look_up
 from tallystream.jobs.word_totals import WordTotals
-from tallystream.operators import ledger
+from tallystream.operators import ledger, offset_folder
 from tallystream.plans import named_queries, sql_of
 from tallystream.plans.offsets import queries as offsets
 from tallystream.plans.store import queries as store
@@ -130,6 +130,19 @@ def test_pruning_keeps_every_position_and_is_final(spark, awkward_tables):
     assert_rows(ledger.prune(pruned, markers, retention_ms=0), pruned.collect())
 
 
+def test_an_exported_offset_folder_resumes_where_the_ledger_does(spark, awkward_tables):
+    marked = offset_folder.marked_checkpoints(offsets.export_offset_files(spark, awkward_tables))
+    positions = offsets.resume_offsets(spark, awkward_tables).drop("batch_time_ms")
+    assert_rows(offset_folder.committed_positions(marked), positions.collect())
+
+
+def test_the_store_as_of_a_batch_is_what_the_history_has_for_it(spark, awkward_tables):
+    history = store.store_history(spark, awkward_tables)
+    current = history.where("valid_from_ms <= 0 AND (valid_until_ms > 0 OR valid_until_ms IS NULL)")
+    expected = current.select("out_name", "word", "count", "valid_from_ms").collect()
+    assert_rows(store.store_as_of(spark, awkward_tables, batch_time_ms=0), expected)
+
+
 def test_rejected_dumps_are_quarantined_with_a_reason(spark, tmp_path, output):
     dumps = {None: "null_text", "\n": "no_lines", "t:0": "malformed_line", "t:0::1\nt:+0::1": "repeated_partition"}
     tables = write_tables(tmp_path, offset_dumps=list(enumerate([*dumps, "t:1:x:3000000000:extra"])))

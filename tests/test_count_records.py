@@ -42,8 +42,8 @@ def test_any_record_survives_both_encodings(spark, counts):
     assert {row.word: json.loads(row.json) for row in entries.collect()} == {
         word: {"word": word, "count": count} for word, count in counts.items()
     }
-    audited = keyed_store.audit_pairs(keyed_store.to_files(entries))
-    assert_rows(audited.select("status", "from_binary.*"), [("ok", *record) for record in counts.items()])
+    audited = keyed_store.audit_pairs(keyed_store.to_files(entries).selectExpr("*", "now() AS modified_at"))
+    assert_rows(audited.select("status", "binary.word", "binary.count"), [("ok", *record) for record in counts.items()])
 
 
 @pytest.mark.parametrize("count", [-1, MAX_COUNT + 1])
