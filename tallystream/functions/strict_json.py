@@ -26,53 +26,37 @@ _OPTIONS = {
 _MAY_NOT_BE_STRING = r"\A(?:[-0-9{\[]|true\z|false\z)"
 
 
-class JsonObject:
-    """A declared set of top-level fields, read from text that must be one JSON object.
+def parse_object(text: Column, strings: Sequence[str], integers: Sequence[str] = ()) -> Column:
+    """Parse the named top-level fields into a struct for `is_object`, `string_field` and `as_integer`."""
+    fields = [f"`{name}` STRING" for name in (*strings, _SEAL, _DAMAGE)] + [f"`{name}` VARIANT" for name in integers]
+    return F.from_json(_seal(text, "{}", f'"{_SEAL}":"', '"'), ", ".join(fields), _OPTIONS)
 
-    Select `parse(text)` as a column of its own, so that the text is parsed once, and then take
-    that column apart with the other methods.
-    """
-
-    def __init__(self, strings: Sequence[str], integers: Sequence[str] = ()):
-        fields = [f"`{name}` STRING" for name in (*strings, _SEAL, _DAMAGE)]
-        self._schema = ", ".join(fields + [f"`{name}` VARIANT" for name in integers])
 
-    def parse(self, text: Column) -> Column:
-        """Parse `text` into an opaque struct."""
-        sealed = _seal(text, "{}", f'"{_SEAL}":', "")
-        return F.struct(F.from_json(sealed, self._schema, _OPTIONS).alias("fields"), text.alias("text"))
+def is_object(parsed: Column, text: Column) -> Column:
+    """Tell whether the `text` that was `parsed` is exactly one well-formed object; never null."""
+    return parsed[_SEAL].eqNullSafe(_digest(text)) & parsed[_DAMAGE].isNull()
 
-    @staticmethod
-    def is_valid(parsed: Column) -> Column:
-        """Tell whether the text was exactly one well-formed object; never null."""
-        fields = parsed["fields"]
-        return fields[_SEAL].eqNullSafe(_digest(parsed["text"])) & fields[_DAMAGE].isNull()
 
-    @staticmethod
-    def string(parsed: Column, name: str) -> Column:
-        """Return a field of a valid object if it is a JSON string.
+def string_field(parsed: Column, text: Column, name: str) -> Column:
+    """Return a field of a well-formed object if it is a JSON string.
 
-        Only the few values that read like JSON of another type are parsed again for their type.
-        """
-        value = parsed["fields"][name]
-        typed = F.from_json(parsed["text"], f"`{name}` VARIANT", _OPTIONS)[name]
-        return F.when(F.left(value, F.lit(6)).rlike(_MAY_NOT_BE_STRING), as_string(typed)).otherwise(value)
-
-    @staticmethod
-    def integer(parsed: Column, name: str) -> Column:
-        """Return a field of a valid object if it is a JSON integer that fits 64 bits."""
-        return as_integer(parsed["fields"][name])
+    Only the few values that read like JSON of another type are parsed again for their type.
+    """
+    typed = F.from_json(text, f"`{name}` VARIANT", _OPTIONS)[name]
+    is_ambiguous = F.substring(parsed[name], 1, 6).rlike(_MAY_NOT_BE_STRING)
+    return F.when(is_ambiguous, as_string(typed)).otherwise(parsed[name])
 
 
 def object_array(text: Column, fields: Sequence[str]) -> Column:
     """Parse exactly one JSON array of objects into structs of variants, or give null."""
-    members = ", ".join(f"`{name}` VARIANT" for name in (*fields, _SEAL))
-    parsed = F.from_json(_seal(text, "[]", f'{{"{_SEAL}":', "}"), f"ARRAY<STRUCT<{members}>>", _OPTIONS)
+    members = ", ".join([f"`{name}` VARIANT" for name in fields] + [f"{_SEAL} STRING"])
+    parsed = F.from_json(_seal(text, "[]", f'{{"{_SEAL}":"', '"}'), f"ARRAY<STRUCT<{members}>>", _OPTIONS)
 
     def unseal(items: Column) -> Column:
-        seal = F.try_element_at(items, F.lit(-1))[_SEAL].try_cast("string")
-        return F.when(seal == _digest(text), F.slice(items, 1, F.size(items) - 1))
+        is_sealed = F.try_element_at(items, F.lit(-1))[_SEAL] == _digest(text)
+        return F.when(is_sealed, F.slice(items, 1, F.size(items) - 1))
 
+    # Passing the array through a lambda has it parsed once for its three uses.
     return F.transform(F.array(parsed), unseal)[0]
 
 
@@ -87,13 +71,19 @@ def as_integer(value: Column) -> Column:
 
 
 def _digest(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    return F.hex(F.xxhash64(text))
 
 
 def _seal(text: Column, brackets: str, before: str, after: str) -> Column:
     """Add the seal as the last member. Text that isn't enclosed in `brackets` won't parse after."""
     opener, closer = brackets
     start, end = rf"\A{_SPACE}\{opener}", rf"\{closer}{_SPACE}\z"
-    members = F.concat(F.regexp_extract(text, rf"(?s)\A(.*){end}", 1), F.lit(","))
-    unclosed = F.when(text.rlike(start + _SPACE + end), opener).when(text.rlike(start), members)
+    all_but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    comma = F.lit(",")
+    # The first case is the usual compact form, which needs no regular expression.
+    unclosed = (
+        F.when(text.startswith(opener + before[0]) & text.endswith(closer), F.concat(all_but_last_byte, comma))
+        .when(text.rlike(start + _SPACE + end), opener)
+        .when(text.rlike(start), F.concat(F.regexp_extract(text, rf"(?s)\A(.*){end}", 1), comma))
+    )
     return F.concat(unclosed, F.lit(before), _digest(text), F.lit(after + closer))

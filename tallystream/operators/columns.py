@@ -1,8 +1,13 @@
 """Helpers for building up a row in steps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.functions import strict_json
+from tallystream.functions.text import try_decode_utf8
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is expensive to compute, and have it computed once per row.
@@ -13,6 +18,21 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def with_json_fields(rows: DataFrame, column: str, strings: Sequence[str], integers: Sequence[str] = ()) -> DataFrame:
+    """Add `fields`: null unless a binary column is exactly one UTF-8 JSON object, else its named fields.
+
+    A field that is absent or of another type is null.
+    """
+    text, parsed = F.col("_text"), F.col("_parsed")
+    values = [strict_json.string_field(parsed, text, name).alias(name) for name in strings]
+    values += [strict_json.as_integer(parsed[name]).alias(name) for name in integers]
+    fields = F.when(strict_json.is_object(parsed, text), F.struct(*values)).alias("fields")
+    decoded = rows.withColumn("_text", try_decode_utf8(F.col(column)))
+    return with_column_once(decoded, "_parsed", strict_json.parse_object(text, strings, integers)).select(
+        *rows.columns, fields
+    )
+
+
 def explode_runs(rows: DataFrame, items: str) -> DataFrame:
     """Give a row for each run of equal values in the sorted array `items`, with its `run_start` and `run_length`.
 

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import count_records
-from tallystream.functions.strict_json import JsonObject
 from tallystream.functions.text import try_decode_utf8
-from tallystream.operators.columns import with_column_once
+from tallystream.operators.columns import with_column_once, with_json_fields
 
 JSON_SUFFIX = ".txt"
 STREAM_PREFIX = "word"
@@ -98,20 +97,16 @@ def decode_binary_files(files: DataFrame) -> DataFrame:
 
 def decode_json_files(files: DataFrame) -> DataFrame:
     """Add `row_key`, `layout` ('old', 'plain' or 'bad'), `word` and `count` to each JSON file."""
-    word_fields, count_fields = zip(*_JSON_LAYOUTS.values())
-    value = JsonObject(strings=word_fields, integers=count_fields)
-    parsed = F.col("parsed")
 
     def read_as(layout: str) -> Column:
-        word_field, count_field = _JSON_LAYOUTS[layout]
-        word, count = value.string(parsed, word_field), value.integer(parsed, count_field)
+        word, count = (F.col("fields")[name] for name in _JSON_LAYOUTS[layout])
         record = F.struct(F.lit(layout).alias("layout"), word.alias("word"), count.alias("count"))
         return F.when(word.isNotNull() & count.between(0, count_records.MAX_COUNT), record)
 
-    record = F.when(value.is_valid(parsed), F.coalesce(*map(read_as, _JSON_LAYOUTS)))
+    word_fields, count_fields = zip(*_JSON_LAYOUTS.values())
     return (
-        with_column_once(_json_files(files), "parsed", value.parse(try_decode_utf8(F.col("file_bytes"))))
-        .withColumn("record", record)
+        with_json_fields(_json_files(files), "file_bytes", word_fields, count_fields)
+        .withColumn("record", F.coalesce(*map(read_as, _JSON_LAYOUTS)))
         .select(*files.columns, "row_key", "record.*")
         .fillna({"layout": "bad"})
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import text
-from tallystream.functions.strict_json import JsonObject
-from tallystream.operators.columns import with_column_once
+from tallystream.operators.columns import with_json_fields
 from tallystream.scratch import pin
 
 # Rows that agree in these columns are copies of one record.
@@ -29,17 +28,13 @@ def parse_messages(records: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -
     `status` is 'null_value', 'bad_encoding', 'bad_json' or 'ok'. A field is null unless the status
     is 'ok' and the object has a string of that name.
     """
-    message = JsonObject(strings=fields)
-    value, parsed = F.col("msg_value"), F.col("_parsed")
     status = (
-        F.when(message.is_valid(parsed), "ok")
-        .when(value.isNull(), "null_value")
-        .when(~text.is_utf8(value), "bad_encoding")
+        F.when(F.col("fields").isNotNull(), "ok")
+        .when(F.col("msg_value").isNull(), "null_value")
+        .when(~text.is_utf8(F.col("msg_value")), "bad_encoding")
         .otherwise("bad_json")
     )
-    values = [F.when(status == "ok", message.string(parsed, name)).alias(name) for name in fields]
-    rows = with_column_once(records, "_parsed", message.parse(text.try_decode_utf8(value)))
-    return rows.select(*records.columns, status.alias("status"), *values)
+    return with_json_fields(records, "msg_value", fields).select(*records.columns, status.alias("status"), "fields.*")
 
 
 def count_text_field_words(records: DataFrame) -> DataFrame:
