@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files in a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def parquet_scan_width(spark: SparkSession, path: str, enough: int) -> int:
     """Return how many tasks a scan of a Parquet file or folder keeps busy, counting up to `enough`."""
     system, location = _resolve(spark, path)

@@ -2,10 +2,10 @@
 
 The binary form is the protobuf message `{string word = 1; int32 count = 2}` with both fields always
 present. The JSON form comes in a plain layout and in an old one that existing readers expect.
-"""
 
-from functools import reduce
-from operator import add
+The functions take column names or SQL expressions. The bit arithmetic reads better as SQL, and is
+built in one call to the JVM instead of a hundred.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,82 +13,67 @@ from pyspark.sql import functions as F
 MAX_COUNT = 2**31 - 1
 
 # Protobuf tags: field 1 as length-delimited bytes, field 2 as a varint.
-WORD_TAG = b"\x0a"
-COUNT_TAG = b"\x10"
+_WORD_TAG = "X'0A'"
+_COUNT_TAG = "X'10'"
 
 _MAX_VARINT_BYTES = 5
 
 
-def row_key(prefix: Column, word: Column) -> Column:
-    """Return the key under which a word's record is stored."""
-    return F.concat(prefix, F.lit("_"), word)
-
-
-def checked_count(count: Column) -> Column:
+def checked_count(count: str) -> Column:
     """Return `count`, failing the job if the record's 32-bit field can't hold it."""
-    message = F.concat(F.lit("count does not fit a count record: "), count.cast("string"))
-    return F.when(count.between(0, MAX_COUNT), count).otherwise(F.raise_error(message))
+    failure = f"raise_error('count does not fit a count record: ' || string({count}))"
+    return F.expr(f"if({count} BETWEEN 0 AND {MAX_COUNT}, {count}, {failure})")
 
 
-def to_protobuf(word: Column, count: Column) -> Column:
+def to_protobuf(word: str = "word", count: str = "count") -> Column:
     """Encode a record whose count lies between 0 and `MAX_COUNT`."""
-    length = varint(F.octet_length(word).cast("bigint"))
-    return F.concat(F.lit(WORD_TAG), length, word.cast("binary"), F.lit(COUNT_TAG), varint(count))
+    length = _varint(f"octet_length({word})")
+    return F.expr(f"concat({_WORD_TAG}, {length}, binary({word}), {_COUNT_TAG}, {_varint(count)})")
 
 
-def to_plain_json(word: Column, count: Column) -> Column:
+def to_plain_json(word: str = "word", count: str = "count") -> Column:
     """Encode a record as `{"word":...,"count":...}`."""
-    return F.to_json(F.struct(word.alias("word"), count.alias("count")))
+    return F.expr(f"to_json(struct({word} AS word, {count} AS count))")
 
 
-def to_old_json(word: Column, count: Column) -> Column:
+def to_old_json(word: str = "word", count: str = "count") -> Column:
     """Encode a record in the old layout, a dump of a generated protobuf class's fields."""
-    length = F.octet_length(word)
-    empty = F.create_map().cast("map<string, string>")
     # Names, order and constant values of the old layout.
     layout = {
         "bitField0_": F.lit(3),
-        "word_": word,
-        "count_": count,
+        "word_": F.expr(word),
+        "count_": F.expr(count),
         "memoizedIsInitialized": F.lit(1),
-        "unknownFields": F.struct(empty.alias("fields"), empty.alias("fieldsDescending")),
-        "memoizedSize": 2 + varint_size(length) + length + varint_size(count),
+        "unknownFields": F.expr("struct(struct() AS fields, struct() AS fieldsDescending)"),
+        "memoizedSize": F.length(to_protobuf(word, count)),
         "memoizedHashCode": F.lit(0),
     }
     return F.to_json(F.struct(*(value.alias(name) for name, value in layout.items())))
 
 
-def varint_size(number: Column) -> Column:
-    """Return how many bytes the varint of a number from 0 to `MAX_COUNT` takes."""
-    size = F.when(number < 1 << 7, 1)
-    for groups in range(2, _MAX_VARINT_BYTES):
-        size = size.when(number < 1 << 7 * groups, groups)
-    return size.otherwise(_MAX_VARINT_BYTES)
+def varint_at(data: str, position: str) -> Column:
+    """Return the bytes of the varint at a position, from 1, of `data`; none if it is cut or too long."""
+    head = f"hex(substr({data}, {position}, {_MAX_VARINT_BYTES}))"
+    return F.expr(f"unhex(regexp_extract({head}, '^(?:[89A-F].)*[0-7].', 0))")
 
 
-def varint(number: Column) -> Column:
-    """Encode a number from 0 to `MAX_COUNT` in base 128, low group first."""
-    number = number.cast("bigint")
-    placed = []
-    for group in range(_MAX_VARINT_BYTES):
-        rest = F.shiftright(number, 7 * group)
-        byte = F.when(rest < 128, rest).otherwise(rest % 128 + 128)
-        placed.append(F.shiftleft(byte, 8 * (_MAX_VARINT_BYTES - 1 - group)))
-    padded = F.unhex(F.lpad(F.hex(reduce(add, placed)), 2 * _MAX_VARINT_BYTES, "0"))
-    return F.substring(padded, 1, varint_size(number))
+def varint_value(encoded: str) -> Column:
+    """Decode the bytes that `varint_at` found."""
+    groups = [
+        f"shiftleft(bigint(conv('0' || hex(substr({encoded}, {group + 1}, 1)), 16, 10)) % 128, {7 * group})"
+        for group in range(_MAX_VARINT_BYTES)
+    ]
+    return F.expr(" + ".join(groups))
 
 
-def leading_varint(data: Column) -> Column:
-    """Return the bytes of the varint that `data` starts with; none if it is cut or too long."""
-    head = F.hex(F.substring(data, 1, _MAX_VARINT_BYTES))
-    return F.unhex(F.regexp_extract(head, "^(?:[89A-F].)*[0-7].", 0))
+def _varint(number: str) -> str:
+    """Spell a number in base 128, low group first, with the top bit set on all bytes but the last."""
 
+    def digits_from(group: int) -> str:
+        rest = f"shiftright({number}, {7 * group})"
+        last = f"lpad(hex({rest}), 2, '0')"
+        if group == _MAX_VARINT_BYTES - 1:
+            return last
+        return f"if({rest} < 128, {last}, hex({rest} % 128 + 128) || {digits_from(group + 1)})"
 
-def varint_value(encoded: Column) -> Column:
-    """Decode the bytes that `leading_varint` found."""
-    packed = F.conv(F.rpad(F.hex(encoded), 2 * _MAX_VARINT_BYTES, "0"), 16, 10).cast("bigint")
-    groups = [
-        F.shiftleft(F.shiftright(packed, 8 * (_MAX_VARINT_BYTES - 1 - group)) % 128, 7 * group)
-        for group in range(_MAX_VARINT_BYTES)
-    ]
-    return reduce(add, groups)
+    return f"unhex({digits_from(0)})"

@@ -21,9 +21,11 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _DAMAGE,
+    # Sound JSON isn't to be turned away for its size.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
-# How the text of an object, array, number or boolean begins.
-_MAY_NOT_BE_STRING = r"\A(?:[-0-9{\[]|true\z|false\z)"
+# How Spark's text for an object, array, number or boolean begins; it quotes an overflowing number.
+_MAY_NOT_BE_STRING = r"\A(?:[-0-9{\[\"]|true\z|false\z)"
 
 
 def parse_object(text: Column, strings: Sequence[str], integers: Sequence[str] = ()) -> Column:

@@ -13,7 +13,6 @@ ANY_WORD = ""
 # The JVM's Alnum class is exactly [a-zA-Z0-9], and is matched by one table lookup.
 _WORD = r"\p{Alnum}+"
 _NOT_ALNUM = r"\P{Alnum}"
-_LINE_END = r"\r\n?|\n"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -30,11 +29,13 @@ def lines(text: Column) -> Column:
 
     A final terminator adds no line, so empty text has no lines.
     """
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    # With exactly one terminator at the end, the last piece is never a line.
-    closed = F.when((body == "") | text.endswith("\n"), body).otherwise(F.concat(body, F.lit("\n")))
-    pieces = F.split(closed, _LINE_END)
-    return F.slice(pieces, 1, F.size(pieces) - 1)
+    head = F.when(text.startswith(_BYTE_ORDER_MARK), len(_BYTE_ORDER_MARK.encode())).otherwise(0)
+    tail = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n") | text.endswith("\r"), 1).otherwise(0)
+    # Cutting bytes, replacing literals and splitting at one character all avoid the regex engine.
+    body = F.substring(text.cast("binary"), head + 1, F.octet_length(text) - head - tail).cast("string")
+    for line_end in ("\r\n", "\r"):
+        body = F.replace(body, F.lit(line_end), F.lit("\n"))
+    return F.when(text.isin("", _BYTE_ORDER_MARK), F.array()).otherwise(F.split(body, "\n"))
 
 
 def tokens(line: Column) -> Column:

@@ -52,7 +52,8 @@ def export_offset_files(ledger: DataFrame, reports: DataFrame, output: str) -> D
     """Write the offset folder from which a file-based consumer resumes at the ledger's positions."""
     ranges = pin(ledgers.handover_ranges(ledger, ledgers.markers(reports)))
     folder = EXPORTED_OFFSET_FILES.at(ledger.sparkSession, output)
-    folder.replace(offset_folder.checkpoint_files(ranges).union(offset_folder.marker_files(ledgers.last_batches(ranges))))
+    markers = offset_folder.marker_files(ledgers.last_batches(ranges))
+    folder.replace(offset_folder.checkpoint_files(ranges).union(markers))
     return folder.read()
 
 

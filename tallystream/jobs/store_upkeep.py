@@ -67,15 +67,14 @@ def migrate_json_values(files: DataFrame, output: str) -> DataFrame:
     is_bad = F.col("layout") == "bad"
     with cached(keyed_store.decode_json_files(files)) as values:
         rejected.replace(values.where(is_bad))
-        migrated.replace(values.where(~is_bad).withColumn("json", to_plain_json(F.col("word"), F.col("count"))))
+        migrated.replace(values.where(~is_bad).withColumn("json", to_plain_json()))
     both = migrated.read().unionByName(rejected.read(), allowMissingColumns=True)
     return both.select("row_key", "layout", "word", "count")
 
 
 def repair_pairs(files: DataFrame, output: str) -> DataFrame:
     """Write both values anew for each key with a broken pair; they are null if nothing can be saved."""
-    record = F.col("word"), F.col("count")
-    values = {"proto": to_protobuf(*record), "json": F.when(F.col("word").isNotNull(), to_plain_json(*record))}
+    values = {"proto": to_protobuf(), "json": F.when(F.col("word").isNotNull(), to_plain_json())}
     repaired = REPAIRED_PAIRS.at(files.sparkSession, output)
     repaired.replace(keyed_store.salvage_pairs(files).withColumns(values))
     return repaired.read()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import count_records
+from tallystream.operators.keyed_store import row_key
 from tallystream.operators.ordered import following, previous, running_sum, scan_by_ranges
 
 _KEY = ["out_name", "word"]
@@ -32,17 +33,16 @@ def invalid_writes(writes: DataFrame) -> DataFrame:
 
 def encode_protobuf(writes: DataFrame) -> DataFrame:
     """Return (write_id, word, count, proto) for each valid write."""
-    proto = count_records.to_protobuf(F.col("word"), F.col("tally"))
+    proto = count_records.to_protobuf(count="tally")
     return valid_writes(writes).select("write_id", "word", F.col("tally").alias("count"), proto.alias("proto"))
 
 
 def encode_json(writes: DataFrame) -> DataFrame:
     """Return (write_id, json, old_json) for each valid write."""
-    record = F.col("word"), F.col("tally")
     return valid_writes(writes).select(
         "write_id",
-        count_records.to_plain_json(*record).alias("json"),
-        count_records.to_old_json(*record).alias("old_json"),
+        count_records.to_plain_json(count="tally").alias("json"),
+        count_records.to_old_json(count="tally").alias("old_json"),
     )
 
 
@@ -60,7 +60,7 @@ def winning_records(writes: DataFrame) -> DataFrame:
     """Return (row_key, word, count) of the winning valid write to each key of the store."""
     return (
         valid_writes(writes)
-        .groupBy(count_records.row_key(F.col("out_name"), F.col("word")).alias("row_key"))
+        .groupBy(row_key(F.col("out_name")).alias("row_key"))
         .agg(_winner("word", "tally").alias("winner"))
         .selectExpr("row_key", "winner.word", "winner.tally AS count")
     )

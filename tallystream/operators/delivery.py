@@ -5,6 +5,8 @@ compare everything with everything in a partition. The audits instead walk along
 in blocks, and keep running sums.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +44,17 @@ def reconcile(ledger: DataFrame, records: DataFrame) -> DataFrame:
 
     What a range holds is what lies below its end, less what lies below its start.
     """
-    bounds = (
-        ledger.select(*LEDGER_COLUMNS)
+    ranges = ledger.select(*LEDGER_COLUMNS).distinct()
+    ranges = ranges.withColumn("until_offset", F.greatest("from_offset", "until_offset"))
+    bounds = ranges.selectExpr("*", "stack(2, from_offset, -1, until_offset, 1) AS (msg_offset, sign)")
+    # A bound weighs nothing, and sorts before the record at its own offset.
+    points = (
+        bounds.selectExpr(*RECORD_KEY, "0 AS records", "0 AS bytes")
+        .union(records.selectExpr(*RECORD_KEY, "1", "coalesce(octet_length(msg_value), 0)"))
         .distinct()
-        .selectExpr(
-            *PARTITION_KEY,
-            "batch_time_ms",
-            "stack(2, from_offset, -1, greatest(from_offset, until_offset), 1) AS (msg_offset, sign)",
-            "0 AS records",
-            "0 AS bytes",
-        )
     )
-    held = records.selectExpr(*RECORD_KEY, "1 AS records", "coalesce(octet_length(msg_value), 0) AS bytes").distinct()
     walked = scan(
-        bounds.unionByName(held, allowMissingColumns=True),
+        points,
         PARTITION_KEY,
         ["msg_offset", "records"],
         offset_block("msg_offset"),
@@ -63,10 +62,11 @@ def reconcile(ledger: DataFrame, records: DataFrame) -> DataFrame:
         bytes_below=running_sum(F.col("bytes")),
     )
     return (
-        walked.where("sign IS NOT NULL")
+        Lookup.of(walked.where("records = 0").drop("records", "bytes"))
+        .join(bounds, RECORD_KEY)
         .groupBy(*BATCH_KEY)
         .agg(
-            F.expr("bigint(sum(sign * CAST(msg_offset AS DECIMAL(20)))) AS expected"),
+            F.expr("sum(until_offset - from_offset) FILTER (WHERE sign = 1) AS expected"),
             F.expr("sum(sign * records_below) AS present"),
             F.expr("sum(sign * bytes_below) AS value_bytes"),
         )
@@ -81,14 +81,17 @@ def audit(records: DataFrame, processed: DataFrame, positions: DataFrame) -> Dat
     neighbouring bounds of held ranges, processed ranges and positions, so each such stretch is
     classified as a whole.
     """
-    edges = "stack(2, from_offset, 1, until_offset, -1)"
-    held = held_ranges(records).selectExpr(*PARTITION_KEY, f"{edges} AS (bound, held)")
-    covering = processed.where("from_offset < until_offset")
+    steps = "stack(2, from_offset, 1, until_offset, -1)"
+    bounds = [
+        held_ranges(records).selectExpr(*PARTITION_KEY, f"{steps} AS (bound, held)"),
+        processed.where("from_offset < until_offset").selectExpr(*PARTITION_KEY, f"{steps} AS (bound, covers)"),
+        positions.selectExpr(*PARTITION_KEY, "next_offset AS bound", "1 AS position"),
+    ]
     changes = (
-        held.unionByName(covering.selectExpr(*PARTITION_KEY, f"{edges} AS (bound, covers)"), allowMissingColumns=True)
-        .unionByName(positions.selectExpr(*PARTITION_KEY, "next_offset AS bound", "1 AS position"), allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), bounds)
+        .fillna(0)
         .groupBy(*PARTITION_KEY, "bound")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("held", "covers", "position")))
+        .agg(*(F.sum(name).alias(name) for name in ("held", "covers", "position")))
     )
     stretches = scan(
         changes,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -30,13 +30,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute `table` into the shared folder, measuring it on the way."""
-        measured = Observation()
-        rows = pin(table.observe(measured, F.expr(f"sum({_row_bytes(table)}) AS size")))
-        size = measured.get.get("size")
-        if size is None:
-            # Nothing is observed when the optimizer finds that there can be no rows.
-            size = rows.selectExpr(f"sum({_row_bytes(table)})").first()[0]
+        """Compute `table` into the shared folder and measure it there."""
+        row_bytes = _row_bytes(table)
+        rows = pin(table)
+        size = rows.selectExpr(f"sum({row_bytes})").first()[0]
         return cls(rows, size is None, size or 0)
 
     @property

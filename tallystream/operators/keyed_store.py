@@ -19,18 +19,20 @@ FILE_PREFIX = "readme"
 _JSON_LAYOUTS = {"old": ("word_", "count_"), "plain": ("word", "count")}
 
 
+def row_key(prefix: Column) -> Column:
+    """Return the key under which the record of `word` is stored."""
+    return F.concat(prefix, F.lit("_"), F.col("word"))
+
+
 def with_row_key(counts: DataFrame, prefix: str) -> DataFrame:
     """Add the `row_key` of each `word`."""
-    return counts.withColumn("row_key", count_records.row_key(F.lit(prefix), F.col("word")))
+    return counts.withColumn("row_key", row_key(F.lit(prefix)))
 
 
 def with_values(counts: DataFrame) -> DataFrame:
     """Add `proto` and `json` to (word, count) rows. A count that doesn't fit fails the job."""
-    checked = counts.withColumn("count", count_records.checked_count(F.col("count")))
-    record = F.col("word"), F.col("count")
-    return checked.withColumns(
-        {"proto": count_records.to_protobuf(*record), "json": count_records.to_plain_json(*record)}
-    )
+    checked = counts.withColumn("count", count_records.checked_count("count"))
+    return checked.withColumns({"proto": count_records.to_protobuf(), "json": count_records.to_plain_json()})
 
 
 def to_files(entries: DataFrame) -> DataFrame:
@@ -75,20 +77,20 @@ def decode_binary_files(files: DataFrame) -> DataFrame:
     The bytes are read as if they were sound, and accepted if encoding the outcome gives them back.
     That one comparison catches cuts, trailing bytes, wrong tags and padded varints.
     """
-    data = F.col("file_bytes")
-    word, count = F.col("record.word"), F.col("record.count")
+    # No word is longer than its file, which keeps the positions within 32 bits.
+    length = F.least(count_records.varint_value("length_bytes"), F.length("file_bytes")).cast("int")
     framed = (
         _binary_files(files)
-        .withColumn("length_bytes", count_records.leading_varint(F.substr(data, F.lit(2))))
-        .withColumn("length", F.least(count_records.varint_value(F.col("length_bytes")), F.length(data)).cast("int"))
-        .withColumn("start", 2 + F.length("length_bytes"))
-        .withColumn("count_bytes", count_records.leading_varint(F.expr("substr(file_bytes, start + length + 1)")))
+        .withColumn("length_bytes", count_records.varint_at("file_bytes", "2"))
+        .withColumns({"length": length, "start": 2 + F.length("length_bytes")})
+        .withColumn("count_bytes", count_records.varint_at("file_bytes", "start + length + 1"))
     )
     record = F.struct(
         try_decode_utf8(F.expr("substr(file_bytes, start, length)")).alias("word"),
-        count_records.varint_value(F.col("count_bytes")).alias("count"),
+        count_records.varint_value("count_bytes").alias("count"),
     )
-    is_sound = (count <= count_records.MAX_COUNT) & (count_records.to_protobuf(word, count) == data)
+    encoded_again = count_records.to_protobuf("record.word", "record.count")
+    is_sound = (F.col("record.count") <= count_records.MAX_COUNT) & (encoded_again == F.col("file_bytes"))
     checked = with_column_once(framed, "record", record).withColumn("valid", is_sound.eqNullSafe(True))
     return checked.selectExpr(
         *files.columns, "valid", "if(valid, record.word, NULL) AS word", "if(valid, record.count, NULL) AS count"

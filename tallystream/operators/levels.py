@@ -13,6 +13,7 @@ from tallystream.functions.clock import MINUTE_MS
 from tallystream.functions.text import ANY_WORD, words
 from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import RECORD_KEY, parse_messages
+from tallystream.scratch import pin
 
 # Logarithms are kept as whole billionths. Their sums then don't depend on the order of addition,
 # and equal texts always get equal predictions.
@@ -43,8 +44,7 @@ def train(examples: DataFrame) -> DataFrame:
     the label's `cost` for each known word. So a word needs rows only for labels it was seen with;
     `known` is 1 on exactly one of them.
     """
-    listed = F.explode(F.array_append(words(F.col("text")), ANY_WORD)).alias("word")
-    counts = Lookup.of(examples.select(F.col("label").alias("candidate"), listed).groupBy("candidate", "word").count()).rows
+    counts = pin(examples.select(F.col("label").alias("candidate"), _each_word()).groupBy("candidate", "word").count())
     is_word = F.col("word") != ANY_WORD
     vocabulary = counts.where(is_word).agg(F.count_distinct("word")).scalar()
 
@@ -72,14 +72,13 @@ def train(examples: DataFrame) -> DataFrame:
 
 def classify(model: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the `keys` of each `text` and the `predicted` label, null if the model is empty."""
-    listed = F.explode(F.array_append(words(F.col("text")), ANY_WORD)).alias("word")
     weights = Lookup.of(model)
     if weights.is_empty:
         return texts.select(*keys, F.lit(None).cast("string").alias("predicted"))
 
     known_words = F.sum("known").over(Window.partitionBy(*keys))
     return (
-        weights.join(texts.select(*keys, listed), ["word"])
+        weights.join(texts.select(*keys, _each_word()), ["word"])
         .groupBy(*keys, "candidate")
         .agg(*(F.sum(name).alias(name) for name in ("gain", "cost", "known")))
         .withColumn("loss", F.col("cost") * known_words - F.col("gain"))
@@ -88,5 +87,9 @@ def classify(model: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+def _each_word() -> Column:
+    return F.explode(F.array_append(words(F.col("text")), ANY_WORD)).alias("word")
+
+
 def _scaled_log(value: Column) -> Column:
     return (F.ln(value) * _LOG_SCALE).cast("bigint")

@@ -70,7 +70,8 @@ def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
     # Each list holds the tokens of one message.
     by_shape = (
         supports.join(tokens, place, "left")
-        .selectExpr("* EXCEPT (token)", f"if(support IS NULL, '{SLOT}', token) AS token", f"token <> '{SLOT}' AS is_word")
+        .withColumn("is_word", F.col("token") != SLOT)
+        .withColumn("token", F.when(F.col("support").isNotNull(), F.col("token")))
         .groupBy("shape_id", "batch_time_ms", "messages")
         .agg(
             F.count_if("is_word").alias("words"),

@@ -6,7 +6,8 @@ WITH durations AS (
     GROUP BY ALL
 ),
 sizes AS (
-    SELECT topic, batch_time_ms, sum(until_offset - from_offset) AS size FROM (SELECT DISTINCT * FROM offset_ledger) GROUP BY ALL
+    SELECT topic, batch_time_ms, sum(until_offset - from_offset) AS size
+    FROM (SELECT DISTINCT * FROM offset_ledger) GROUP BY ALL
 )
 SELECT
     topic,

@@ -9,7 +9,13 @@ positions AS (
     GROUP BY ALL
 ),
 records AS (
-    SELECT DISTINCT topic, partition_id, msg_offset, arrived_at, next_offset, coalesce(msg_offset >= next_offset, true) AS is_pending
+    SELECT
+        DISTINCT topic,
+        partition_id,
+        msg_offset,
+        arrived_at,
+        next_offset,
+        coalesce(msg_offset >= next_offset, true) AS is_pending
     FROM topic_records LEFT JOIN positions USING (topic, partition_id)
 )
 SELECT

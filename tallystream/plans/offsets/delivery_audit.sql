@@ -16,7 +16,8 @@ covered AS (
     SELECT r.*, count(batch_time_ms) AS batches
     FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM topic_records) AS r
     LEFT JOIN processed AS l
-        ON r.topic = l.topic AND r.partition_id = l.partition_id AND msg_offset >= from_offset AND msg_offset < until_offset
+        ON r.topic = l.topic AND r.partition_id = l.partition_id
+            AND msg_offset >= from_offset AND msg_offset < until_offset
     GROUP BY ALL
 )
 SELECT

@@ -9,7 +9,12 @@ positions AS (
     GROUP BY ALL
 ),
 ranges AS (
-    SELECT DISTINCT topic, marker_ms, partition_id, if(position_ms = marker_ms, from_offset, until_offset) AS start, until_offset
+    SELECT
+        DISTINCT topic,
+        marker_ms,
+        partition_id,
+        if(position_ms = marker_ms, from_offset, until_offset) AS start,
+        until_offset
     FROM offset_ledger JOIN positions USING (topic, partition_id) JOIN markers USING (topic)
     WHERE batch_time_ms = position_ms
 )

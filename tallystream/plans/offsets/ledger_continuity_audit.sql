@@ -4,6 +4,12 @@ WITH chained AS (
     FROM (SELECT DISTINCT * FROM offset_ledger)
     WINDOW batches AS (PARTITION BY topic, partition_id ORDER BY batch_time_ms)
 )
-SELECT topic, partition_id, batch_time_ms, previous_batch_ms, if(jump > 0, 'gap', 'overlap') AS kind, abs(jump) AS offsets
+SELECT
+    topic,
+    partition_id,
+    batch_time_ms,
+    previous_batch_ms,
+    if(jump > 0, 'gap', 'overlap') AS kind,
+    abs(jump) AS offsets
 FROM chained
 WHERE jump <> 0

@@ -1,6 +1,7 @@
 -- The positions in dumps whose lines are all well formed and name different partitions.
 WITH lines AS (
-    SELECT dump_id, string_split(unnest(string_split(rtrim(dump_text, chr(10)), chr(10))), ':') AS fields FROM offset_dumps
+    SELECT dump_id, string_split(unnest(string_split(rtrim(dump_text, chr(10)), chr(10))), ':') AS fields
+    FROM offset_dumps
 ),
 entries AS (
     SELECT

@@ -10,7 +10,8 @@ positions AS (
 ),
 backlog AS (
     SELECT *, (row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 99) // 100 AS chunk_no
-    FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM topic_records) LEFT JOIN positions USING (topic, partition_id)
+    FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM topic_records)
+    LEFT JOIN positions USING (topic, partition_id)
     WHERE coalesce(msg_offset >= next_offset, true)
 )
 SELECT

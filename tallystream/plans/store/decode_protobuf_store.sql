@@ -5,7 +5,9 @@ WITH headed AS (
         file_name,
         hex(file_bytes) AS digits,
         regexp_extract(digits, '^0A([0-7].|(?:[89A-F].){1,4}(?:0[^0]|[1-7].))', 1) AS head,
-        list_sum([(('0x' || substr(head, 2 * n + 1, 2))::BIGINT % 128) << (7 * n) FOR n IN range(length(head) // 2)])::BIGINT AS size
+        list_sum(
+            [(('0x' || substr(head, 2 * n + 1, 2))::BIGINT % 128) << (7 * n) FOR n IN range(length(head) // 2)]
+        )::BIGINT AS size
     FROM store_files
     WHERE NOT ends_with(file_name, '.txt')
 ),
@@ -13,8 +15,12 @@ framed AS (
     SELECT
         file_name,
         try(decode(unhex(substr(digits, 3 + length(head), 2 * size)))) AS word,
-        regexp_extract(try(substr(digits, 3 + length(head) + 2 * size)), '^10([0-7].|(?:[89A-F].){1,4}(?:0[^0]|[1-7].))$', 1) AS tail,
-        list_sum([(('0x' || substr(tail, 2 * n + 1, 2))::BIGINT % 128) << (7 * n) FOR n IN range(length(tail) // 2)])::BIGINT AS tally,
+        regexp_extract(
+            try(substr(digits, 3 + length(head) + 2 * size)), '^10([0-7].|(?:[89A-F].){1,4}(?:0[^0]|[1-7].))$', 1
+        ) AS tail,
+        list_sum(
+            [(('0x' || substr(tail, 2 * n + 1, 2))::BIGINT % 128) << (7 * n) FOR n IN range(length(tail) // 2)]
+        )::BIGINT AS tally,
         coalesce(word IS NOT NULL AND tally <= 2147483647, false) AS valid
     FROM headed
 ),

@@ -10,13 +10,22 @@ WITH ranges AS (
     GROUP BY ALL
 ),
 reached AS (
-    SELECT topic, batches.batch_time_ms, partition_id, min(from_offset) AS least_offset, max(until_offset) AS until_offset
+    SELECT
+        topic,
+        batches.batch_time_ms,
+        partition_id,
+        min(from_offset) AS least_offset,
+        max(until_offset) AS until_offset
     FROM (SELECT DISTINCT topic, batch_time_ms FROM ranges) AS batches JOIN ranges USING (topic)
     WHERE ranges.batch_time_ms <= batches.batch_time_ms
     GROUP BY ALL
 ),
 chained AS (
-    SELECT *, coalesce(lag(until_offset) OVER (PARTITION BY topic, partition_id ORDER BY batch_time_ms), least_offset) AS from_offset
+    SELECT
+        *,
+        coalesce(
+            lag(until_offset) OVER (PARTITION BY topic, partition_id ORDER BY batch_time_ms), least_offset
+        ) AS from_offset
     FROM reached
 )
 SELECT

@@ -9,7 +9,9 @@ WITH records AS (
     FROM topic_records
 ),
 paused AS (
-    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY topic, msg_key ORDER BY created_at) AS pause
+    SELECT
+        *,
+        epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY topic, msg_key ORDER BY created_at) AS pause
     FROM records
     WHERE msg_key IS NOT NULL AND created_at IS NOT NULL
 ),

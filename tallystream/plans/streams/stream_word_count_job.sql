@@ -29,5 +29,11 @@ encoded AS (
         ], '') AS proto_hex
     FROM last_counts
 )
-SELECT 'word_' || word AS row_key, word, "count", batch_time_ms, proto_hex, '{"word":"' || word || '","count":' || "count" || '}' AS json
+SELECT
+    'word_' || word AS row_key,
+    word,
+    "count",
+    batch_time_ms,
+    proto_hex,
+    '{"word":"' || word || '","count":' || "count" || '}' AS json
 FROM encoded

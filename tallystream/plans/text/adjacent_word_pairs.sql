@@ -1,7 +1,10 @@
 -- Consecutive words of a line, with their count relative to chance.
 WITH pairs AS (
     SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word
-    FROM (SELECT regexp_extract_all(unnest(regexp_split_to_array(file_text, '[\r\n]')), '[a-zA-Z0-9]+') AS words FROM text_files)
+    FROM (
+        SELECT regexp_extract_all(unnest(regexp_split_to_array(file_text, '[\r\n]')), '[a-zA-Z0-9]+') AS words
+        FROM text_files
+    )
 )
 SELECT
     first_word,

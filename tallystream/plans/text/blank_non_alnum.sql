@@ -5,7 +5,9 @@ WITH bodies AS (
 ),
 lines AS (
     SELECT file_path, generate_subscripts(pieces, 1) AS line_no, unnest(pieces) AS line
-    FROM (SELECT file_path, string_split(regexp_replace(body, '\n$', ''), chr(10)) AS pieces FROM bodies WHERE body <> '')
+    FROM (
+        SELECT file_path, string_split(regexp_replace(body, '\n$', ''), chr(10)) AS pieces FROM bodies WHERE body <> ''
+    )
 ),
 blanked AS (
     SELECT file_path, line_no, regexp_replace(line, '[^a-zA-Z0-9]', ' ', 'g') AS line FROM lines

@@ -5,6 +5,8 @@ WITH bodies AS (
 ),
 lines AS (
     SELECT file_path, generate_subscripts(pieces, 1) AS line_no, unnest(pieces) AS line
-    FROM (SELECT file_path, string_split(regexp_replace(body, '\n$', ''), chr(10)) AS pieces FROM bodies WHERE body <> '')
+    FROM (
+        SELECT file_path, string_split(regexp_replace(body, '\n$', ''), chr(10)) AS pieces FROM bodies WHERE body <> ''
+    )
 )
 SELECT line, count(*) AS "count" FROM lines GROUP BY line

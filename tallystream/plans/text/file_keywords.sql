@@ -11,6 +11,11 @@ scored AS (
     FROM occurrences
     GROUP BY file_path, word
 )
-SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY round(score, 9) DESC, word) AS word_rank, word, "count", score
+SELECT
+    file_path,
+    row_number() OVER (PARTITION BY file_path ORDER BY round(score, 9) DESC, word) AS word_rank,
+    word,
+    "count",
+    score
 FROM scored
 QUALIFY word_rank <= 5

@@ -17,5 +17,10 @@ encoded AS (
         ], '') AS proto_hex
     FROM counts
 )
-SELECT 'readme_' || word AS row_key, word, "count", proto_hex, '{"word":"' || word || '","count":' || "count" || '}' AS json
+SELECT
+    'readme_' || word AS row_key,
+    word,
+    "count",
+    proto_hex,
+    '{"word":"' || word || '","count":' || "count" || '}' AS json
 FROM encoded

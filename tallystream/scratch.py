@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.filesystem import make_temporary_folder
+from tallystream.session import session_conf
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +45,10 @@ def pin(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them more than once; lost ones are recomputed."""
+    # Otherwise a cached shuffle keeps all its partitions, and a small result is written as many files.
+    with session_conf(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -7,18 +7,19 @@ changes, a failed write is never seen, and nothing is renamed or deleted. One jo
 at a time.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystream.filesystem import is_file, list_names
+from tallystream.filesystem import is_file, list_names, total_bytes
 from tallystream.session import session_conf
 
 # The column that tells a merge rule which write a row came with; later writes have greater numbers.
@@ -32,6 +33,7 @@ Merge = Callable[[DataFrame], DataFrame]
 _TOKEN = "[A-Za-z0-9-]*"
 _PART_NAME = re.compile(rf"(\d+)-(\d+)_({_TOKEN})_[0-9a-f]{{32}}")
 _PARTS_PER_COMPACTION = 16
+_LARGE_PART_BYTES = 1024**3
 
 
 class _Part(NamedTuple):
@@ -72,7 +74,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether any write has succeeded."""
-        return bool(self._live_parts())
+        return self._next_number() > 0
 
     def read(self, where: Column | None = None) -> DataFrame:
         """Return the table's rows.
@@ -80,49 +82,52 @@ class Table:
         `where` is applied before merging, so that Parquet statistics can skip old parts. It must
         not remove a row that would replace or add to one that it keeps.
         """
-        return self._merged(self._live_parts(), where)
+        return self._merged(list(self._live_parts()), where)
 
     def append(self, rows: DataFrame, token: str = "") -> None:
         """Add a write. With a `token`, a write that has succeeded before is not made again."""
         if self._was_written(token):
             return
-        live = self._compact(self._live_parts())
-        number = live[0].last + 1 if live else 0
+        self._compact()
+        number = self._next_number()
         self._write(rows, number, number, token)
 
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Make `rows`, which may come from the table itself, all of it. `token` is as in `append`."""
-        if self._was_written(token):
-            return
-        live = self._live_parts()
-        self._write(rows, 0, live[0].last + 1 if live else 0, token)
+        if not self._was_written(token):
+            self._write(rows, 0, self._next_number(), token)
 
     def superseded_paths(self) -> list[str]:
         """List the parts that no new reader needs, for a retention policy to remove."""
-        live = self._live_parts()
-        newest = live[0].last if live else -1
-        return [part.path for part in self._parts() if part not in live and part.last <= newest]
+        live = set(self._live_parts())
+        newest = max((part.last for part in live), default=-1)
+        return [part.path for part in self._parts() if part not in live and part.last < newest]
 
     def _was_written(self, token: str) -> bool:
         if not re.fullmatch(_TOKEN, token):
             raise ValueError(f"A token holds only letters, digits and hyphens: {token!r}")
         return bool(token) and any(part.token == token and self._is_complete(part) for part in self._parts())
 
-    def _compact(self, live: list[_Part]) -> list[_Part]:
+    def _next_number(self) -> int:
+        newest = next(self._live_parts(), None)
+        return 0 if newest is None else newest.last + 1
+
+    def _compact(self) -> None:
         """Merge the newest parts while enough of them cover equally many writes.
 
-        After n writes a reader opens O(log n) parts, and a row has been rewritten O(log n) times.
+        After n writes a reader merges O(log n) parts, and a row has been rewritten O(log n) times.
+        Without a merge rule all there is to gain is fewer files, so large parts are left alone.
         """
-        while len(live) >= _PARTS_PER_COMPACTION:
-            group, older = live[:_PARTS_PER_COMPACTION], live[_PARTS_PER_COMPACTION:]
-            if len({part.last - part.first for part in group}) > 1:
-                break
-            newest = group[0]
-            live = [self._write(self._merged(group), group[-1].first, newest.last, newest.token)]
-            live += older
-        return live
-
-    def _write(self, rows: DataFrame, first: int, last: int, token: str) -> _Part:
+        while True:
+            group = list(islice(self._live_parts(), _PARTS_PER_COMPACTION))
+            if len(group) < _PARTS_PER_COMPACTION or len({part.last - part.first for part in group}) > 1:
+                return
+            sizes = (total_bytes(self._spark, part.path) for part in group)
+            if self._spec.merge is None and any(size > _LARGE_PART_BYTES for size in sizes):
+                return
+            self._write(self._merged(group), group[-1].first, group[0].last, group[0].token)
+
+    def _write(self, rows: DataFrame, first: int, last: int, token: str) -> None:
         path = f"{self.path}/{first:010d}-{last:010d}_{token}_{uuid.uuid4().hex}"
         columns = [
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
@@ -131,7 +136,6 @@ class Table:
         writer = rows.selectExpr(*columns, f"{last}L AS {WRITE_NO}").write.partitionBy(*self._spec.partition_by)
         with session_conf(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return _Part(first, last, token, path)
 
     def _merged(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._spec.schema}, {WRITE_NO} BIGINT")
@@ -146,13 +150,13 @@ class Table:
             rows = self._spec.merge(rows)
         return rows.select(*self._schema.names)
 
-    def _live_parts(self) -> list[_Part]:
-        """Return the complete parts that make up the table, newest first."""
-        live: list[_Part] = []
+    def _live_parts(self) -> Iterator[_Part]:
+        """Yield the complete parts that make up the table, newest first."""
+        covered_from = math.inf
         for part in sorted(self._parts(), key=lambda part: (-part.last, part.first, part.path)):
-            if (not live or part.last < live[-1].first) and self._is_complete(part):
-                live.append(part)
-        return live
+            if part.last < covered_from and self._is_complete(part):
+                covered_from = part.first
+                yield part
 
     def _parts(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, list_names(self._spark, self.path))

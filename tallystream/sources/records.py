@@ -20,7 +20,8 @@ def stream_files(spark: SparkSession, path: str, *, in_steps: bool = True) -> Da
     With `in_steps`, a backlog is cut into deliveries sized to the cluster, so that a failure
     repeats one step and not the whole catch-up. Otherwise all waiting files come at once.
     """
-    reader = spark.readStream.schema(SCHEMAS["topic_records"])
+    # By default Spark silently ignores a file that lands with a modification time a week old.
+    reader = spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFileAge", "36500d")
     if in_steps:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _DELIVERY_BYTES_PER_CORE)

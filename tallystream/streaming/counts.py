@@ -24,7 +24,9 @@ RUNNING_TOTALS = TableSpec(
     "topic STRING, word STRING, count BIGINT, first_batch_ms BIGINT, last_batch_ms BIGINT",
     newest_row("topic", "word"),
 )
-PANE_COUNTS = TableSpec("pane_counts", "pane_start_ms BIGINT, word STRING, count BIGINT", summed("pane_start_ms", "word"))
+PANE_COUNTS = TableSpec(
+    "pane_counts", "pane_start_ms BIGINT, word STRING, count BIGINT", summed("pane_start_ms", "word")
+)
 UNTIMELY_RECORDS = TableSpec("untimely_records", f"{SCHEMAS['topic_records']}, reason STRING")
 DEDUPLICATED_COUNTS = TableSpec(
     "deduplicated_counts", "topic STRING, word STRING, count BIGINT, messages BIGINT", summed("topic", "word")

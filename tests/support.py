@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.classic import dataframe as classic
 
 from tallystream.sinks.table import Table
 from tallystream.sources.records import DEFAULT_TOPIC
@@ -109,17 +111,38 @@ def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out
 
 
+def all_plans_of(build: Callable[[], DataFrame], capsys: pytest.CaptureFixture) -> tuple[DataFrame, str]:
+    """Build a result, and return it with its plan and those of all it checkpointed or wrote on the way."""
+    checkpoint, write = classic.DataFrame.checkpoint, Table._write
+
+    def explained_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    def explained_write(table, rows, *args):
+        rows.explain("formatted")
+        write(table, rows, *args)
+
+    capsys.readouterr()
+    with (
+        mock.patch.object(classic.DataFrame, "checkpoint", explained_checkpoint),
+        mock.patch.object(Table, "_write", explained_write),
+    ):
+        result = build()
+    result.explain("formatted")
+    return result, capsys.readouterr().out
+
+
 @contextmanager
 def crash_after_write(number: int) -> Iterator[None]:
     """Expect the block to fail right after its `number`-th table write has succeeded."""
     write = Table._write
-    writes = []
+    numbers = itertools.count(1)
 
     def write_then_crash(*args):
-        writes.append(write(*args))
-        if len(writes) == number:
+        write(*args)
+        if next(numbers) == number:
             raise OSError("simulated crash")
-        return writes[-1]
 
     with mock.patch.object(Table, "_write", write_then_crash), pytest.raises(Exception, match="simulated crash"):
         yield

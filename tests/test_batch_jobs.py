@@ -31,7 +31,8 @@ def test_a_second_run_changes_nothing(spark, awkward_tables, output, name):
 
 
 def test_a_folder_of_files_is_counted_into_the_existing_store(spark, tmp_path, output):
-    for name, content in {"old/a.txt": b"kept twice", "new/a b.txt": b"twice\r007", "new/deep/c": b"7\xfftwice"}.items():
+    files = {"old/a.txt": b"kept twice", "new/a b.txt": b"twice\r007", "new/deep/c": b"7\xfftwice"}
+    for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     run_file_word_count(spark, str(tmp_path / "old" / "a.txt"), output, "p")

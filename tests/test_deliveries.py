@@ -53,7 +53,8 @@ def test_result_equals_one_pass_over_the_table(spark, tmp_path, output, name):
 def test_running_totals_equal_one_count_over_the_table(spark, tmp_path, output):
     tables = deliver_with_crashes(spark, update_running_totals, 1, tmp_path, output)
     over_all_batches = f"""
-        SELECT topic, word, sum(count) AS count, min(batch_time_ms) AS first_batch_ms, max(batch_time_ms) AS last_batch_ms
+        SELECT
+            topic, word, sum(count) AS count, min(batch_time_ms) AS first_batch_ms, max(batch_time_ms) AS last_batch_ms
         FROM ({sql_of(batch_word_count)})
         GROUP BY topic, word
     """

@@ -104,7 +104,7 @@ def k_means(products, k, rng):
 @pytest.mark.parametrize("fixture", ["sample_tables", "larger_tables"])
 def test_themes_gain_about_as_much_as_exact_k_means(spark, request, fixture):
     tables = request.getfixturevalue(fixture)
-    files = {path: text for path, text in fetch(tables, "SELECT file_path, file_text FROM text_files") if words_in(text)}
+    files = dict(row for row in fetch(tables, "SELECT file_path, file_text FROM text_files") if words_in(row[1]))
     themes = dict(file_theme_clusters(spark, tables).collect())
     assert themes.keys() == files.keys()
     assert set(themes.values()) <= set(range(12))
@@ -118,7 +118,8 @@ def test_themes_do_not_depend_on_how_the_files_are_stored(spark, sample_tables,
     files = fetch(sample_tables, "SELECT file_path, file_text, 0 FROM text_files ORDER BY hash(file_path)")
     for part in (files[:7], files[7:]):
         write_tables(tmp_path, text_files=part)
-    assert_rows(file_theme_clusters(spark, str(tmp_path), k=4), file_theme_clusters(spark, sample_tables, k=4).collect())
+    as_given = file_theme_clusters(spark, sample_tables, k=4).collect()
+    assert_rows(file_theme_clusters(spark, str(tmp_path), k=4), as_given)
 
 
 def test_proportional_files_share_a_theme_even_with_themes_to_spare(spark, tmp_path):
@@ -154,5 +155,6 @@ def test_templates_mask_numbers_and_learn_word_slots(spark, tmp_path):
 
 def test_templates_account_for_every_message(spark, awkward_tables):
     counts = message_templates(spark, awkward_tables).collect()
-    assert [(sum(row.messages for row in counts),)] == fetch(awkward_tables, "SELECT count(msg_value) FROM topic_records")
+    [(messages,)] = fetch(awkward_tables, "SELECT count(msg_value) FROM topic_records")
+    assert sum(row.messages for row in counts) == messages
     assert all(row.total_messages >= 5 for row in counts)

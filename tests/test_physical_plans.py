@@ -14,7 +14,7 @@ from tallystream.plans.streams.queries import json_topic_ingest_job
 from tallystream.session import session_conf
 from tallystream.sources.tables import read_table
 from tallystream.streaming.landing import MESSAGES
-from tests.support import plan_of
+from tests.support import all_plans_of, plan_of
 
 
 @pytest.fixture
@@ -67,13 +67,14 @@ def test_offset_queries_do_not_read_message_values(spark, sample_tables, capsys,
 
 def test_audits_scan_the_records_once(spark, sample_tables, table, capsys):
     records, positions = table("topic_records"), resume_offsets(spark, sample_tables)
-    for result in (
-        log_offset_gaps(spark, sample_tables),
-        delivery.reconcile(table("offset_ledger"), records),
-        delivery.audit(records, table("offset_ledger"), positions),
-        delivery.plan_catch_up(records, positions),
+    for build in (
+        lambda: log_offset_gaps(spark, sample_tables),
+        lambda: delivery.reconcile(table("offset_ledger"), records),
+        lambda: delivery.audit(records, table("offset_ledger"), positions),
+        lambda: delivery.plan_catch_up(records, positions),
     ):
-        assert len(re.findall("ReadSchema: .*msg_offset", plan_of(result, capsys))) == 1
+        _, plans = all_plans_of(build, capsys)
+        assert len(re.findall("ReadSchema: .*msg_offset", plans)) == 1
 
 
 def test_stored_timestamps_have_statistics_so_that_old_files_can_be_skipped(spark, sample_tables, output):

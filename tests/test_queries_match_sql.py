@@ -1,10 +1,12 @@
 """Every query with an exact result gives what its SQL gives in DuckDB."""
 
+import re
+
 import pytest
 
 from tallystream.plans import named_queries, sql_of
 from tallystream.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import all_plans_of, assert_matches_sql, write_tables
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query) is not None]
@@ -16,8 +18,10 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, sql_of(QUERIES[name]))
+def test_on_sample_tables_without_python_or_all_pairs_joins(spark, sample_tables, capsys, name):
+    result, plans = all_plans_of(lambda: QUERIES[name](spark, sample_tables), capsys)
+    assert_matches_sql(result, sample_tables, sql_of(QUERIES[name]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plans)
 
 
 @pytest.mark.parametrize("name", STATED)

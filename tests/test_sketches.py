@@ -21,7 +21,8 @@ def tables(request):
 
 
 def true_counts(tables):
-    return Counter(word for (value,) in fetch(tables, "SELECT msg_value FROM topic_records") for word in words_in(value))
+    values = fetch(tables, "SELECT msg_value FROM topic_records")
+    return Counter(word for (value,) in values for word in words_in(value))
 
 
 def assert_heavy_words(reported, counts, one_in):
@@ -95,7 +96,8 @@ def test_delay_quantiles_are_delays_of_about_the_right_rank(spark, tables):
         delays[topic].append(arrived // 1000 - created // 1000)
 
     quantiles = approx_delay_quantiles(spark, tables).collect()
-    assert sorted(row[:3] for row in quantiles) == [(t, p, len(delays[t])) for t in sorted(delays) for p in (50, 95, 99)]
+    expected = [(topic, level, len(delays[topic])) for topic in sorted(delays) for level in (50, 95, 99)]
+    assert sorted(row[:3] for row in quantiles) == expected
     for topic, level, records, delay in quantiles:
         assert delay in delays[topic]
         assert 100 * sum(other < delay for other in delays[topic]) <= (level + 0.5) * records

@@ -1,4 +1,6 @@
+import os
 import time
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -62,6 +64,16 @@ def test_a_live_job_waits_for_its_run_limit_and_then_stops(spark, land, output):
     assert_rows(job.counts_with_markers(), [(DEFAULT_TOPIC, "a", 1, 60_000, 60_000)])
 
 
+def test_a_file_that_lands_late_is_read_however_old_it_looks(spark, land, output):
+    source = land(b"a", 0, 0)
+    run_stream_word_count(spark, output, source=source, schedule=CATCH_UP)
+    earlier_files = set(Path(source).iterdir())
+    (late_file,) = set(Path(land(b"a", 1, 0)).iterdir()) - earlier_files
+    os.utime(late_file, (1, 1))
+    job = run_stream_word_count(spark, output, source=source, schedule=CATCH_UP)
+    assert_rows(job.store.read().select("word", "count"), [("a", 2)])
+
+
 def test_exactly_one_origin_is_needed(spark, output):
     for origin in ({}, {"source": "records", "endpoint": "broker:9092"}):
         with pytest.raises(ValueError, match="either"):

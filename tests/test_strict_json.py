@@ -17,6 +17,8 @@ PAYLOADS = [
     *('{"text":1}', '{"text":"1"}', '{"text":true}', '{"text":"true"}', '{"text":[]}', '{"text":"[]"}'),
     *('{"text":"a","text":"a"}', '{"text":{"a":1,"a":2},"level":"3"}', '{"b":1,"b":2,"text":"{"}', '{"TEXT":"a"}'),
     *('{"_seal":"1","text":"a"}', '{"_seal":"1"} {}', '{"_damage":"none","text":"a"}', '{"_corrupt_record":"a"}'),
+    *('{"text":1e999}', '{"text":-1e999}', '{"text":"Infinity"}', '{"text":"\\"Infinity\\""}'),
+    *('{"a":' + "1" * 2000 + ',"text":"a"}', '{"a":' + "[" * 1200 + "]" * 1200 + ',"text":"a"}'),
 ]
 
 

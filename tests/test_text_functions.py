@@ -52,7 +52,8 @@ def test_keyword_is_literal_and_matches_any_case(spark):
 
 
 def test_decoding_repairs_every_short_byte_sequence_as_python_does(spark, tmp_path):
-    values = [bytes(item) for size in range(5) for item in itertools.product(b"a\x80\xa0\xc2\xe0\xed\xf0\xff", repeat=size)]
+    alphabet = b"a\x80\xa0\xc2\xe0\xed\xf0\xff"
+    values = [bytes(item) for size in range(5) for item in itertools.product(alphabet, repeat=size)]
     records = records_of(None, *values)
     tables = write_tables(tmp_path, topic_records=[*records, records[-1]])
     expected = [
