@@ -39,7 +39,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     )
     sources = nodes.select(F.expr("node AS source"), F.expr("id AS source_id"), "total")
     targets = nodes.select(F.expr("node AS target"), F.expr("id AS target_id"))
-    moves = targets.join(sources.join(edges, ["source"]), ["target"]).selectExpr(
+    moves = targets.join(sources.join(edges, ["source"]), ["target"], same_keys=edges).selectExpr(
         "source_id AS id", "target_id", f"{damping}D * weight / total AS share"
     )
     # A link of no weight from each node to itself keeps nodes that nothing points to in play.

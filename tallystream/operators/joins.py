@@ -12,7 +12,8 @@ from tallystream.session import BROADCAST_BYTES, ROWS_PER_KEY, limit
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
-# Bounds the broadcast list of hot keys. A key that isn't on it has at most this share of the rows.
+# Bounds the broadcast list of hot keys. A key left off it is still joined, only without being split,
+# and has at most one in this many of the rows.
 _MAX_HOT_KEYS = 100_000
 
 
@@ -45,15 +46,18 @@ class Lookup:
         """Pick or rename columns without computing the table again."""
         return replace(self, rows=self.rows.select(*columns))
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", same_keys: DataFrame | None = None
+    ) -> DataFrame:
         """Join `rows`, as the left side, to this table: inner, left, semi or anti.
 
         The table is broadcast if it is small enough. Otherwise both sides are shuffled, with the
-        rows of hot keys split among several tasks.
+        rows of hot keys split among several tasks. Finding those takes a pass over `rows` or, if
+        there is a cheaper table with the `same_keys`, over that.
         """
         if self.can_broadcast:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        salting = Salting.plan(rows, keys)
+        salting = Salting.plan(rows if same_keys is None else same_keys, keys)
         joined = salting.split(rows).join(salting.replicate(self.rows), salting.join_keys, how)
         return joined.drop("_salt")
 

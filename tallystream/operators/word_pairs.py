@@ -28,10 +28,11 @@ def pair_lift(lines: DataFrame) -> DataFrame:
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     )
     all_pairs = margins.rows.agg(F.sum("starts").cast("double")).scalar()
+    scored = pairs
     for side, margin in (("first_word", "starts"), ("second_word", "ends")):
-        pairs = margins.select(F.col("word").alias(side), margin).join(pairs, [side])
+        scored = margins.select(F.col("word").alias(side), margin).join(scored, [side], same_keys=pairs)
     lift = F.col("count") * all_pairs / (F.col("starts").cast("double") * F.col("ends"))
-    return pairs.select("first_word", "second_word", "count", lift.alias("lift"))
+    return scored.select("first_word", "second_word", "count", lift.alias("lift"))
 
 
 def word_centrality(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ _LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_KEY: 500_000}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -58,13 +58,17 @@ class BatchCountsJob(StreamJob):
 
 
 class RunningTotalsJob(StreamJob):
-    """Keeps each topic's word totals since the start in Spark's state, and mirrors them in `totals`."""
+    """Keeps each topic's word totals since the start in Spark's state, and mirrors them in `totals`.
+
+    The first run fixes the number of `state_partitions`, by default at the session's shuffle partitions.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
         super().__init__(spark, output, "running_totals")
         self.totals = RUNNING_TOTALS.at(spark, output)
+        self._state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return (
@@ -84,7 +88,7 @@ class RunningTotalsJob(StreamJob):
         self.totals.append(delivery)
 
     def run(self, records: DataFrame, schedule: Schedule = CATCH_UP) -> Self:
-        with session_conf(self.spark, _STATE_ON_DISK):
+        with session_conf(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self._state_partitions)}):
             return super().run(records, schedule)
 
 
