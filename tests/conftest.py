@@ -16,8 +16,8 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         # The tests run many tiny jobs, whose cost is mostly compiling.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # An offset of 5:45 exposes any result that depends on the time zone.
