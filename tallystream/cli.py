@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from tallystream.operators.keyed_store import FILE_PREFIX
 from tallystream.plans import Query, named_queries
 from tallystream.session import get_spark
 from tallystream.sources.folders import read_offset_folder, read_store_folder
-from tallystream.sources.records import DEFAULT_TOPIC, stream_files
+from tallystream.sources.records import DEFAULT_TOPIC, stream_topic
 from tallystream.sources.tables import is_table_path, read_table_at
 from tallystream.streaming.job import LIVE, Schedule
 from tallystream.streaming.offset_folder import restart_word_count
@@ -23,6 +24,8 @@ _OUTPUT_HELP = "folder for the job's tables; give the same one again to carry on
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallystream").setLevel(logging.INFO)
     return args.run(get_spark(args.app_name), args)
 
 
@@ -54,7 +57,9 @@ def _restart(spark: SparkSession, args: argparse.Namespace) -> int:
             (args.store, "store_files", read_store_folder),
         )
     )
-    records = stream_files(spark, args.source, in_steps=False)
+    records = stream_topic(
+        spark, args.topic, source=args.source, endpoint=args.endpoint, options=dict(args.kafka_option), in_steps=False
+    )
     restart = restart_word_count(records, offsets, store, args.output, args.topic)
     outcome = "nothing was read" if restart.batch_time_ms is None else f"committed batch {restart.batch_time_ms}"
     print(f"Checkpoint status {restart.status}; {outcome}.")
@@ -81,12 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("stream-word-count", help="count a topic's words per minute into a keyed store")
-    origin = command.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help="Parquet file or folder of topic_records")
-    origin.add_argument("--endpoint", help="Kafka bootstrap servers")
-    command.add_argument("--output", required=True, help=_OUTPUT_HELP)
-    command.add_argument("--topic", default=DEFAULT_TOPIC)
-    command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    _add_stream_arguments(command)
     command.add_argument("--interval", type=float, default=LIVE.interval_s, help="seconds between deliveries")
     command.add_argument("--run-limit", type=float, default=LIVE.run_limit_s, help="seconds after which to stop")
     command.add_argument("--catch-up", action="store_true", help="stop as soon as no records are waiting")
@@ -99,11 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_file_word_count)
 
     command = commands.add_parser("restart", help="count a topic's backlog from where an offset folder points")
-    command.add_argument("--source", required=True, help="Parquet file or folder of topic_records")
+    _add_stream_arguments(command)
     command.add_argument("--offsets", required=True, help="offset folder, or offset_files table")
     command.add_argument("--store", required=True, help="folder of store files, or store_files table")
-    command.add_argument("--output", required=True, help=_OUTPUT_HELP)
-    command.add_argument("--topic", default=DEFAULT_TOPIC)
     command.set_defaults(run=_restart)
 
     queries = commands.add_parser("query", help="run a named query").add_subparsers(required=True, metavar="name")
@@ -120,3 +118,12 @@ def _parser() -> argparse.ArgumentParser:
             )
         command.set_defaults(run=_query, query=query)
     return parser
+
+
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="Parquet file or folder of topic_records")
+    origin.add_argument("--endpoint", help="Kafka bootstrap servers")
+    command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command.add_argument("--topic", default=DEFAULT_TOPIC)
+    command.add_argument("--output", required=True, help=_OUTPUT_HELP)

@@ -29,10 +29,12 @@ def count_words_and_holders(
     A row's distinct words are listed after its words, so that one aggregation counts both and no
     pairs of row and word are shuffled.
     """
-    listed = with_column_once(rows, "_words", words(F.col(column))).selectExpr(
-        "*", "posexplode(concat(_words, array_distinct(_words))) AS (_position, word)"
+    listed = (
+        with_column_once(rows, "_words", words(F.col(column)))
+        .withColumn("_occurrences", F.size("_words"))
+        .selectExpr("*", "posexplode(concat(_words, array_distinct(_words))) AS (_position, word)")
     )
-    is_occurrence = F.col("_position") < F.size("_words")
+    is_occurrence = F.col("_position") < F.col("_occurrences")
     return listed.groupBy(*keys, "word").agg(
         F.count_if(is_occurrence).alias("count"), F.count_if(~is_occurrence).alias(holders), *also
     )

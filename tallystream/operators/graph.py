@@ -60,10 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = Lookup.of(_leaders(edges, seed))
         members = leaders.rows if members is None else _relabel(members, "component", leaders)
         merged = _relabel(_relabel(edges, "source", leaders), "target", leaders)
-        remaining = Lookup.of(merged.where("source <> target").distinct())
-        if remaining.is_empty:
+        edges = pin(merged.where("source <> target").distinct())
+        if edges.isEmpty():
             return pin(members)
-        edges = remaining.rows
 
 
 def _solve(links: DataFrame, tolerance: float) -> DataFrame:

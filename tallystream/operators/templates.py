@@ -79,10 +79,14 @@ def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
             F.collect_list(F.struct("position", "token", "support")).alias("tokens"),
         )
     )
-    is_steady = f"* {_SLOT_RARITY} > supports[int((size(supports) - 1) / 2)]"
-    spelled = f"array_join(transform(sort_array(tokens), t -> if(t.support {is_steady}, t.token, '{SLOT}')), ' ')"
-    template = f"if(2 * size(filter(supports, support -> support {is_steady})) > words, {spelled}, '{FREE_TEXT}')"
-    return by_shape.withColumn("template", F.expr(template))
+    median = F.expr("get(supports, int((size(supports) - 1) / 2))")
+
+    def is_steady(support: Column) -> Column:
+        return support * _SLOT_RARITY > median
+
+    spelled = F.transform(F.sort_array("tokens"), lambda t: F.when(is_steady(t["support"]), t["token"]).otherwise(SLOT))
+    has_form = 2 * F.size(F.filter("supports", is_steady)) > F.col("words")
+    return by_shape.withColumn("template", F.when(has_form, F.array_join(spelled, " ")).otherwise(FREE_TEXT))
 
 
 def _per_batch(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def frequent_word_sets(lines: DataFrame, min_lines: int = 5, one_in: int = 500)
     line_counts = pin(
         sets.select(F.explode(F.array_append("words", ANY_WORD)).alias("word")).groupBy("word").count()
     )
-    all_lines = line_counts.agg(F.max("count")).first()[0] or 0
+    all_lines = line_counts.where(F.col("word") == ANY_WORD).agg(F.sum("count")).first()[0] or 0
     is_frequent = F.col("count") >= max(min_lines, -(-all_lines // one_in))
 
     frequent_words = Lookup.of(line_counts.where(is_frequent & (F.col("word") != ANY_WORD)))

@@ -14,6 +14,23 @@ _DELIVERY_BYTES_PER_CORE = 256 * 1024 * 1024
 _KAFKA_LOG_APPEND_TIME = 1
 
 
+def stream_topic(
+    spark: SparkSession,
+    topic: str,
+    *,
+    source: str | None = None,
+    endpoint: str | None = None,
+    options: Mapping[str, str] | None = None,
+    in_steps: bool = True,
+) -> DataFrame:
+    """Stream one topic from Parquet files at `source` or, with its `options`, from Kafka at `endpoint`."""
+    if (source is None) == (endpoint is None):
+        raise ValueError("Give either a source or an endpoint.")
+    if source is None:
+        return stream_kafka(spark, endpoint, topic, options)
+    return subscribe(stream_files(spark, source, in_steps=in_steps), topic)
+
+
 def stream_files(spark: SparkSession, path: str, *, in_steps: bool = True) -> DataFrame:
     """Stream a Parquet file, or a folder in which Parquet files keep landing.
 

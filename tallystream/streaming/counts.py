@@ -48,7 +48,7 @@ class BatchCountsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "batch_counts")
-        self.counts = BATCH_COUNTS.at(spark, output)
+        self.counts = self.keep(BATCH_COUNTS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_batch_time(records).select(*BATCH_KEY, "msg_value")
@@ -67,7 +67,7 @@ class RunningTotalsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
         super().__init__(spark, output, "running_totals")
-        self.totals = RUNNING_TOTALS.at(spark, output)
+        self.totals = self.keep(RUNNING_TOTALS)
         self._state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ class EventTimeCountsJob(StreamJob):
         max_delay_ms: int = 10 * MINUTE_MS,
     ):
         super().__init__(spark, output, "event_time_counts")
-        self.untimely = UNTIMELY_RECORDS.at(spark, output)
-        self._panes = PANE_COUNTS.at(spark, output)
+        self.untimely = self.keep(UNTIMELY_RECORDS)
+        self._panes = self.keep(PANE_COUNTS)
         self._slide_ms, self._panes_per_window, self._max_delay_ms = slide_ms, panes_per_window, max_delay_ms
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ class DeduplicatedCountsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "deduplicated_counts")
-        self.counts = DEDUPLICATED_COUNTS.at(spark, output)
-        self._seen = SEEN_MESSAGES.at(spark, output)
+        self.counts = self.keep(DEDUPLICATED_COUNTS)
+        self._seen = self.keep(SEEN_MESSAGES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         identity = "to_json(struct(binary(topic), binary(msg_key), unix_micros(created_at), sha2(msg_value, 256)))"

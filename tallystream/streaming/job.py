@@ -1,5 +1,7 @@
 """What all streaming jobs share: running a query, and recognising rows seen before."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallystream.sinks.table import Table
+from tallystream.filesystem import list_names
+from tallystream.sinks.table import Table, TableSpec
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str, name: str):
         self.spark = spark
         self.checkpoint = f"{output.rstrip('/')}/{name}_checkpoint"
+        self._output = output
+        self._tables: list[Table] = []
+
+    def keep(self, spec: TableSpec) -> Table:
+        """Open a table in the output folder as one that this job writes."""
+        self._tables.append(spec.at(self.spark, self._output))
+        return self._tables[-1]
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Transform the stream. Only filters and projections made here reach the source."""
@@ -65,16 +77,23 @@ class StreamJob(ABC):
 
     def run(self, records: DataFrame, schedule: Schedule = CATCH_UP) -> Self:
         """Consume a stream of `topic_records`, and return the job so that its tables can be read."""
-        writer = self.prepare(records).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(lambda delivery, number: self.apply(delivery, f"delivery-{number}"))
+        if not list_names(self.spark, self.checkpoint) and any(table.exists() for table in self._tables):
+            # Deliveries would be numbered from 0 again, and be taken for ones already written.
+            raise RuntimeError(f"{self.checkpoint} is missing but the job's tables are not; use a new output folder.")
+        writer = self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
         run_query(writer, self.checkpoint, schedule)
         return self
 
+    def _deliver(self, delivery: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        self.apply(delivery, f"delivery-{number}")
+        logger.info("%s applied delivery %d in %.1f s.", type(self).__name__, number, time.monotonic() - started)
+
 
-def first_sightings(delivery: DataFrame, seen: Sequence[Table], keys: list[str], time: str) -> DataFrame:
+def first_sightings(delivery: DataFrame, seen: Sequence[Table], keys: list[str], stamp: str) -> DataFrame:
     """Keep one row for each value of `keys` that none of the `seen` tables has.
 
-    Copies must agree in the timestamp `time`. Only stored rows from the delivery's own span of time
+    Copies must agree in the timestamp `stamp`. Only stored rows from the delivery's own span of time
     can then match, and Parquet statistics skip the rest, so nothing ever has to be forgotten. Unlike
     a streaming `dropDuplicates`, this also combines copies before the shuffle.
     """
@@ -82,9 +101,9 @@ def first_sightings(delivery: DataFrame, seen: Sequence[Table], keys: list[str],
     seen = [table for table in seen if table.exists()]
     if not seen:
         return fresh
-    span = delivery.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    span = delivery.agg(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
     earliest, latest = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
     for table in seen:
-        nearby = table.read(F.col(time).between(earliest, latest) | F.col(time).isNull())
+        nearby = table.read(F.col(stamp).between(earliest, latest) | F.col(stamp).isNull())
         fresh = fresh.join(nearby.select(*keys), keys, "anti")
     return fresh

@@ -40,7 +40,7 @@ class TakeOverJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, positions: DataFrame):
         super().__init__(spark, output, "take_over")
-        self.records = UNREAD_RECORDS.at(spark, output)
+        self.records = self.keep(UNREAD_RECORDS)
         # Fixed before the stream starts, so that later commits don't move the line under it.
         self._start = Lookup.of(positions)
 
@@ -53,8 +53,8 @@ class JsonIngestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "json_ingest")
-        self.messages = MESSAGES.at(spark, output)
-        self.rejected = REJECTED_MESSAGES.at(spark, output)
+        self.messages = self.keep(MESSAGES)
+        self.rejected = self.keep(REJECTED_MESSAGES)
 
     def apply(self, delivery: DataFrame, token: str) -> None:
         fresh = first_sightings(delivery, [self.messages, self.rejected], RECORD_KEY, "arrived_at")
@@ -73,7 +73,7 @@ class CompactionJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "compaction")
-        self._latest = LATEST_VALUES.at(spark, output)
+        self._latest = self.keep(LATEST_VALUES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*RECORD_KEY, "msg_key", "msg_value")

@@ -47,7 +47,7 @@ class KeywordAlertsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, keyword: str = DEFAULT_KEYWORD):
         super().__init__(spark, output, "keyword_alerts")
-        self._hits = KEYWORD_HITS.at(spark, output)
+        self._hits = self.keep(KEYWORD_HITS)
         self._keyword = keyword
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class KeywordAlertsJob(StreamJob):
     def alerts(self, min_hits: int = 3, one_in: int = 3) -> DataFrame:
         """Return each batch with `min_hits` hits or more that are at least one in `one_in` messages.
 
-        Alerts are judged on a batch's stored totals, so each is there once and none rests on a part
+        Alerts are based on a batch's stored totals, so each is there once and none rests on a part
         of its batch after the rest has come.
         """
         spikes = self._hits.read().where((F.col("hits") >= min_hits) & (F.col("hits") * one_in >= F.col("messages")))
@@ -73,7 +73,7 @@ class NewWordsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, known: DataFrame):
         super().__init__(spark, output, "new_words")
-        self.words = NEW_WORDS.at(spark, output)
+        self.words = self.keep(NEW_WORDS)
         self._known = Lookup.of(known)
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class SessionsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "sessions")
-        self._sessions = SESSIONS.at(spark, output)
+        self._sessions = self.keep(SESSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.dropna(subset=["msg_key", "created_at"]).select(
@@ -124,7 +124,7 @@ class HeavyWordsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, one_in: int = 1000):
         super().__init__(spark, output, "heavy_words")
-        self.summary = HEAVY_WORDS.at(spark, output)
+        self.summary = self.keep(HEAVY_WORDS)
         self._sketch = HeavyWords(one_in)
 
     def prepare(self, records: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ class OffsetFolderJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "offset_folder")
-        self.folder = OFFSET_FOLDER.at(spark, output)
-        self._seen = _SEEN_RANGES.at(spark, output)
+        self.folder = self.keep(OFFSET_FOLDER)
+        self._seen = self.keep(_SEEN_RANGES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_batch_time(records).select(*RECORD_KEY, "batch_time_ms")

@@ -14,7 +14,7 @@ from tallystream.operators.messages import RECORD_KEY
 from tallystream.scratch import cached
 from tallystream.sinks.merges import newest_row
 from tallystream.sinks.table import TableSpec
-from tallystream.sources.records import DEFAULT_TOPIC, stream_files, stream_kafka, subscribe
+from tallystream.sources.records import DEFAULT_TOPIC, stream_topic
 from tallystream.sources.tables import SCHEMAS
 from tallystream.streaming.job import LIVE, Schedule, StreamJob
 
@@ -41,9 +41,9 @@ class WordCountJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "word_count")
-        self.ledger = STREAM_LEDGER.at(spark, output)
-        self.store = STREAM_STORE.at(spark, output)
-        self.markers = STREAM_MARKERS.at(spark, output)
+        self.ledger = self.keep(STREAM_LEDGER)
+        self.store = self.keep(STREAM_STORE)
+        self.markers = self.keep(STREAM_MARKERS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_batch_time(records).select(*RECORD_KEY, "batch_time_ms", "msg_value")
@@ -95,10 +95,8 @@ def run_stream_word_count(
     By default the job takes a delivery every minute and ends after an hour. A write error or a
     count above 32 bits fails the delivery before it is committed.
     """
-    if (source is None) == (endpoint is None):
-        raise ValueError("Give either a source or an endpoint.")
-    records = stream_kafka(spark, endpoint, topic, kafka_options) if source is None else stream_files(spark, source)
-    return WordCountJob(spark, output).run(subscribe(records, topic), schedule)
+    records = stream_topic(spark, topic, source=source, endpoint=endpoint, options=kafka_options)
+    return WordCountJob(spark, output).run(records, schedule)
 
 
 def rehearse_crash(records: DataFrame, output: str) -> bool:

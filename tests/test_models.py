@@ -136,7 +136,7 @@ def test_templates_mask_numbers_and_learn_word_slots(spark, tmp_path):
 
     forms = {
         "user <*> signed in from <*> after <*>": lambda: f"user {name()} signed  in from 192.0.2.1 after 31ms",
-        "moved <*> to <*> for review": lambda: f"moved {name('ab', 4)} to {name()}\tfor review",
+        "moved <*> to <*> for storage": lambda: f"moved {name('ab', 4)} to {name()}\tfor storage",
         "job=<*> done": lambda: "job=abcdefab-abcd-4bcd-abcd-abcdefabcdef done",
         FREE_TEXT: lambda: " ".join(["the", *(name() for _ in range(rng.randint(2, 9)))]),
     }

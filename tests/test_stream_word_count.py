@@ -74,6 +74,13 @@ def test_a_file_that_lands_late_is_read_however_old_it_looks(spark, land, output
     assert_rows(job.store.read().select("word", "count"), [("a", 2)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, land, output):
+    job = run_stream_word_count(spark, output, source=land(b"a", 0, 0), schedule=CATCH_UP)
+    job.checkpoint += "_lost"
+    with pytest.raises(RuntimeError, match="new output folder"):
+        job.run(stream_files(spark, land(b"b", 1, 1)))
+
+
 def test_exactly_one_origin_is_needed(spark, output):
     for origin in ({}, {"source": "records", "endpoint": "broker:9092"}):
         with pytest.raises(ValueError, match="either"):

@@ -37,7 +37,7 @@ def one_edit_away(text):
     return cuts + [text[:at] + char + text[at:] for at in range(len(text) + 1) for char in '{}[]",:\\ 0']
 
 
-def test_messages_are_judged_like_a_strict_parser_would(spark, tmp_path):
+def test_messages_parse_as_with_a_strict_parser(spark, tmp_path):
     payloads = [SOUND, *PAYLOADS, *one_edit_away(SOUND)]
     tables = write_tables(tmp_path, topic_records=records_of(*(payload.encode() for payload in payloads)))
     parsed = parse_messages(read_table(spark, tables, "topic_records"), ["level", "text"])
@@ -52,7 +52,7 @@ def test_messages_are_judged_like_a_strict_parser_would(spark, tmp_path):
     assert outcomes == {payload: expected(payload) for payload in payloads}
 
 
-def test_arrays_of_objects_are_judged_like_a_strict_parser_would(spark):
+def test_arrays_of_objects_parse_as_with_a_strict_parser(spark):
     texts = ["[]", " [ ] ", "[,]", "[] []", '{"n":1}', '[{"n":1e2}]', *one_edit_away('[{"n":1,"o":"a"},{"n":-20}]')]
 
     def numbers(text):
