@@ -23,49 +23,48 @@ from tallystream.scratch import cached, pin
 _FEATURES = 2**14
 _DIRECTIONS = 32
 _REFINEMENTS = 2
-_FILES_PER_TASK = 50_000
+# Terms are scaled to whole numbers, whose sum doesn't depend on the order of addition.
+_FIXED_POINT = 2**20
+_FILES_PER_TASK = 200_000
 _MIN_TASKS = 8
 
 
 def cluster_files(files: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Return (file_path, theme) for the files that have a word, with themes from 0 to `k` - 1."""
-    # k-means draws its start from each partition in row order. Laying the files out by their path
-    # alone makes the grouping independent of how they are stored and of the cluster's size.
-    file_count = files.count()
-    hashed = (
-        files_with_words(files.repartition(max(_MIN_TASKS, math.ceil(file_count / _FILES_PER_TASK)), "file_path"))
-        .selectExpr("file_path", f"transform(words, word -> pmod(hash(word), {_FEATURES})) AS features")
-        .sortWithinPartitions("file_path")
+    hashed = files_with_words(files).selectExpr(
+        "file_path", f"transform(words, word -> pmod(hash(word), {_FEATURES})) AS features"
     )
-    if k == 1 or files_with_words(files).isEmpty():
+    if k == 1 or hashed.isEmpty():
         return hashed.select("file_path", F.lit(0).alias("theme"))
 
     with cached(hashed):
         basis = _orthonormal(np.random.default_rng(seed).normal(size=(_DIRECTIONS, _FEATURES)))
         for _ in range(_REFINEMENTS):
-            basis = _orthonormal(_refine(hashed, basis, file_count))
-        points = pin(_project(hashed, basis))
+            basis = _orthonormal(_refine(hashed, basis))
+        # k-means draws its start from each partition in row order. Laying the points out by their
+        # path alone makes the grouping independent of how files are stored and of the cluster's size.
+        tasks = max(_MIN_TASKS, math.ceil(hashed.count() / _FILES_PER_TASK))
+        points = pin(_project(hashed, basis).repartition(tasks, "file_path").sortWithinPartitions("file_path"))
     # The block solver fails when there are fewer distinct points than themes.
     model = KMeans(k=k, seed=seed, solver="row", featuresCol="point", predictionCol="theme").fit(points)
     return model.transform(points).select("file_path", "theme")
 
 
-def _refine(hashed: DataFrame, basis: np.ndarray, file_count: int) -> np.ndarray:
+def _refine(hashed: DataFrame, basis: np.ndarray) -> np.ndarray:
     """Multiply the basis by X'X, where X holds the files' vectors, up to a constant factor."""
     measure = _measurer(basis)
-    # Tasks report integers, whose total doesn't depend on the order in which they are added.
-    scale = 2**60 / file_count
+    directions = [f"d{number}" for number in range(_DIRECTIONS)]
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(basis)
         for batch in batches:
             files, features, weights, points = measure(batch)
-            product += [np.bincount(features, weights * along[files], _FEATURES) for along in points]
+            terms = (np.rint(weights * along[files] * _FIXED_POINT) for along in points)
+            product += [np.bincount(features, term, _FEATURES) for term in terms]
         used = np.flatnonzero(product.any(axis=0))
-        columns = [used, *np.rint(product[:, used] * scale).astype(np.int64)]
+        columns = [used, *product[:, used].astype(np.int64)]
         yield pa.record_batch(columns, names=["feature", *directions])
 
-    directions = [f"d{number}" for number in range(_DIRECTIONS)]
     partial = hashed.mapInArrow(partial_products, ", ".join(f"{name} BIGINT" for name in ("feature", *directions)))
     totals = partial.groupBy("feature").sum(*directions).toArrow()
     product = np.zeros_like(basis)

@@ -115,7 +115,7 @@ def frequent_word_sets(spark: SparkSession, tables: str) -> DataFrame:
 
 def file_theme_clusters(spark: SparkSession, tables: str, k: int = 12) -> DataFrame:
     """Group the files into themes by their word counts."""
-    return themes.cluster_files(read_table(spark, tables, "text_files"), k)
+    return themes.cluster_files(_files(spark, tables), k)
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,14 +27,14 @@ SCHEMAS = {
     ),
 }
 
-# For each table with text to parse, a column whose values spread its rows evenly.
-_SPREAD_BY = {
-    "topic_records": "msg_offset",
-    "text_files": "file_path",
-    "documents": "doc_id",
-    "offset_files": "file_path",
-    "offset_dumps": "dump_id",
-    "store_files": "file_name",
+# Rows are spread by a unique column where there is one, so that grouping by it needs no second
+# shuffle. The rows of other tables are dealt out in turn, which splits up copies too.
+_UNIQUE_COLUMNS = {
+    "text_files": ["file_path"],
+    "documents": ["doc_id"],
+    "offset_files": ["file_path"],
+    "offset_dumps": ["dump_id"],
+    "store_files": ["file_name"],
 }
 
 
@@ -67,5 +67,5 @@ def spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if 2 * parquet_scan_width(spark, path, cores) <= cores:
-        return rows.repartition(cores, _SPREAD_BY[name])
+        return rows.repartition(cores, *_UNIQUE_COLUMNS.get(name, []))
     return rows
