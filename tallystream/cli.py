@@ -38,13 +38,14 @@ def _stream_word_count(spark: SparkSession, args: argparse.Namespace) -> int:
         endpoint=args.endpoint,
         kafka_options=dict(args.kafka_option),
         schedule=Schedule(None if args.catch_up else args.interval, args.run_limit),
+        old_json=args.old_json,
     )
     job.markers.read().show(truncate=False)
     return 0
 
 
 def _file_word_count(spark: SparkSession, args: argparse.Namespace) -> int:
-    store = run_file_word_count(spark, args.input, args.output, args.prefix)
+    store = run_file_word_count(spark, args.input, args.output, args.prefix, old_json=args.old_json)
     print(f"The store holds {store.count()} keys.")
     return 0
 
@@ -60,7 +61,7 @@ def _restart(spark: SparkSession, args: argparse.Namespace) -> int:
     records = stream_topic(
         spark, args.topic, source=args.source, endpoint=args.endpoint, options=dict(args.kafka_option), in_steps=False
     )
-    restart = restart_word_count(records, offsets, store, args.output, args.topic)
+    restart = restart_word_count(records, offsets, store, args.output, args.topic, old_json=args.old_json)
     outcome = "nothing was read" if restart.batch_time_ms is None else f"committed batch {restart.batch_time_ms}"
     print(f"Checkpoint status {restart.status}; {outcome}.")
     return 1 if restart.status == "corrupt" else 0
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("file-word-count", help="count the words of text files into a keyed store")
     command.add_argument("--input", required=True, help="text file, folder of text files, or text_files table")
-    command.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    _add_store_arguments(command)
     command.add_argument("--prefix", default=FILE_PREFIX, help="what the keys start with")
     command.set_defaults(run=_file_word_count)
 
@@ -126,4 +127,9 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     origin.add_argument("--endpoint", help="Kafka bootstrap servers")
     command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command.add_argument("--topic", default=DEFAULT_TOPIC)
+    _add_store_arguments(command)
+
+
+def _add_store_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    command.add_argument("--old-json", action="store_true", help="write JSON values in the old layout")

@@ -14,7 +14,9 @@ WORD_STORE = TableSpec(
 )
 
 
-def run_file_word_count(spark: SparkSession, source: str, output: str, prefix: str = FILE_PREFIX) -> DataFrame:
+def run_file_word_count(
+    spark: SparkSession, source: str, output: str, prefix: str = FILE_PREFIX, *, old_json: bool = False
+) -> DataFrame:
     """Count the words in `source`, upsert them under `<prefix>_<word>` and return the store.
 
     A `source` ending in `.parquet` is a `text_files` table; any other is a text file or a folder of
@@ -25,5 +27,5 @@ def run_file_word_count(spark: SparkSession, source: str, output: str, prefix: s
     else:
         counts = count_words(read_text_lines(spark, source), "line")
     store = WORD_STORE.at(spark, output)
-    store.append(with_values(with_row_key(counts, prefix)))
+    store.append(with_values(with_row_key(counts, prefix), old_json=old_json))
     return store.read()

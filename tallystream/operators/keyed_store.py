@@ -29,10 +29,14 @@ def with_row_key(counts: DataFrame, prefix: str) -> DataFrame:
     return counts.withColumn("row_key", row_key(F.lit(prefix)))
 
 
-def with_values(counts: DataFrame) -> DataFrame:
-    """Add `proto` and `json` to (word, count) rows. A count that doesn't fit fails the job."""
+def with_values(counts: DataFrame, *, old_json: bool = False) -> DataFrame:
+    """Add `proto` and `json` to (word, count) rows. A count that doesn't fit fails the job.
+
+    The JSON has the plain layout, or with `old_json` the one that readers of older stores expect.
+    """
+    json = count_records.to_old_json() if old_json else count_records.to_plain_json()
     checked = counts.withColumn("count", count_records.checked_count("count"))
-    return checked.withColumns({"proto": count_records.to_protobuf(), "json": count_records.to_plain_json()})
+    return checked.withColumns({"proto": count_records.to_protobuf(), "json": json})
 
 
 def to_files(entries: DataFrame) -> DataFrame:

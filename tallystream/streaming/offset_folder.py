@@ -84,7 +84,13 @@ class Restart:
 
 
 def restart_word_count(
-    records: DataFrame, offset_files: DataFrame, store_files: DataFrame, output: str, topic: str = DEFAULT_TOPIC
+    records: DataFrame,
+    offset_files: DataFrame,
+    store_files: DataFrame,
+    output: str,
+    topic: str = DEFAULT_TOPIC,
+    *,
+    old_json: bool = False,
 ) -> Restart:
     """Count a topic's backlog as one batch, and merge the counts into a copy of the store.
 
@@ -106,16 +112,16 @@ def restart_word_count(
         logger.error("Topic %s is not restarted: its checkpoint %r is corrupt (%s).", topic, marker, reason)
         return Restart(status, None, store, folder)
 
-    job = _BacklogJob(store, folder, Lookup.of(offset_folder.committed_positions(marked)), marker)
+    job = _BacklogJob(store, folder, Lookup.of(offset_folder.committed_positions(marked)), marker, old_json)
     return Restart(status, job.run(subscribe(records, topic)).batch_time_ms, store, folder)
 
 
 class _BacklogJob(StreamJob):
-    def __init__(self, store: Table, folder: Table, start: Lookup, marker: str):
+    def __init__(self, store: Table, folder: Table, start: Lookup, marker: str, old_json: bool):
         spark = start.rows.sparkSession
         # Spark's own checkpoint is thrown away, so that it can't disagree with the offset folder.
         super().__init__(spark, output_folder(spark), "backlog")
-        self._store, self._folder, self._start = store, folder, start
+        self._store, self._folder, self._start, self._old_json = store, folder, start, old_json
         self._marker_ms = int(marker) if re.fullmatch("[0-9]{1,18}", marker) else None
         self.batch_time_ms: int | None = None
 
@@ -138,7 +144,8 @@ class _BacklogJob(StreamJob):
             standing = self._start.rows.selectExpr("*", "next_offset AS from_offset", "next_offset AS until_offset")
             ranges = ledgers.widen_ranges(read.unionByName(standing, allowMissingColumns=True).withColumns(batch))
             counts = keyed_store.with_row_key(count_words(backlog, "msg_value"), keyed_store.STREAM_PREFIX)
+            files = keyed_store.to_files(keyed_store.with_values(counts, old_json=self._old_json))
 
             self._folder.append(offset_folder.checkpoint_files(ranges))
-            self._store.append(keyed_store.to_files(keyed_store.with_values(counts)).withColumns(batch))
+            self._store.append(files.withColumns(batch))
             self._folder.append(offset_folder.marker_files(ledgers.last_batches(ranges)))

@@ -39,8 +39,9 @@ class WordCountJob(StreamJob):
     batch whose output is missing, and the ledger tells what any unfinished batch was to cover.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, *, old_json: bool = False):
         super().__init__(spark, output, "word_count")
+        self._old_json = old_json
         self.ledger = self.keep(STREAM_LEDGER)
         self.store = self.keep(STREAM_STORE)
         self.markers = self.keep(STREAM_MARKERS)
@@ -51,7 +52,8 @@ class WordCountJob(StreamJob):
     def apply(self, delivery: DataFrame, token: str) -> None:
         with cached(delivery):
             self.ledger.append(ledgers.offset_ranges(delivery), token)
-            self.store.append(with_values(with_row_key(self._changed_counts(delivery), STREAM_PREFIX)), token)
+            counts = with_row_key(self._changed_counts(delivery), STREAM_PREFIX)
+            self.store.append(with_values(counts, old_json=self._old_json), token)
             self.commit(delivery, token)
 
     def commit(self, delivery: DataFrame, token: str) -> None:
@@ -89,6 +91,7 @@ def run_stream_word_count(
     endpoint: str | None = None,
     kafka_options: Mapping[str, str] | None = None,
     schedule: Schedule = LIVE,
+    old_json: bool = False,
 ) -> WordCountJob:
     """Count a topic's words from Parquet files at `source` or from the Kafka brokers at `endpoint`.
 
@@ -96,7 +99,7 @@ def run_stream_word_count(
     count above 32 bits fails the delivery before it is committed.
     """
     records = stream_topic(spark, topic, source=source, endpoint=endpoint, options=kafka_options)
-    return WordCountJob(spark, output).run(records, schedule)
+    return WordCountJob(spark, output, old_json=old_json).run(records, schedule)
 
 
 def rehearse_crash(records: DataFrame, output: str) -> bool:

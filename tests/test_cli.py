@@ -7,6 +7,8 @@ from tallystream.streaming.offset_folder import STORE_COPY
 from tallystream.streaming.word_count import STREAM_STORE
 from tests.support import Record, assert_rows, files_of, write_tables
 
+JSON_LAYOUTS = [([], "count"), (["--old-json"], "count_")]
+
 
 @pytest.fixture
 def source(tmp_path):
@@ -14,15 +16,20 @@ def source(tmp_path):
     return table_path(write_tables(tmp_path, topic_records=[*records, Record(msg_value=b"other")]), "topic_records")
 
 
-def test_stream_word_count(spark, source, output):
-    assert main(["stream-word-count", "--source", source, "--topic", "t", "--output", output, "--catch-up"]) == 0
-    assert_rows(STREAM_STORE.at(spark, output).read().select("row_key"), [("word_read",), ("word_unread",)])
+@pytest.mark.parametrize(("flags", "field"), JSON_LAYOUTS)
+def test_stream_word_count(spark, source, output, flags, field):
+    command = ["stream-word-count", "--source", source, "--topic", "t", "--output", output, "--catch-up"]
+    assert main([*command, *flags]) == 0
+    stored = STREAM_STORE.at(spark, output).read().selectExpr("row_key", f"get_json_object(json, '$.{field}')")
+    assert_rows(stored, [("word_read", "1"), ("word_unread", "1")])
 
 
-def test_file_word_count(spark, tmp_path, output):
+@pytest.mark.parametrize(("flags", "field"), JSON_LAYOUTS)
+def test_file_word_count(spark, tmp_path, output, flags, field):
     (tmp_path / "notes.txt").write_text("a b a")
-    assert main(["file-word-count", "--input", str(tmp_path / "notes.txt"), "--output", output]) == 0
-    assert_rows(WORD_STORE.at(spark, output).read().select("row_key", "count"), [("readme_a", 2), ("readme_b", 1)])
+    assert main(["file-word-count", "--input", str(tmp_path / "notes.txt"), "--output", output, *flags]) == 0
+    stored = WORD_STORE.at(spark, output).read().selectExpr("row_key", f"get_json_object(json, '$.{field}')")
+    assert_rows(stored, [("readme_a", "2"), ("readme_b", "1")])
 
 
 @pytest.mark.parametrize(
