@@ -107,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = commands.add_parser("query", help="run a named query").add_subparsers(required=True, metavar="name")
     for name, query in named_queries().items():
-        command = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        command = queries.add_parser(name, help=summary, description=query.__doc__)
         command.add_argument("--tables", required=True, help="folder of the input tables")
         command.add_argument("--save", help="new folder for the result as Parquet; else its first rows are shown")
         for option in _options_of(query):

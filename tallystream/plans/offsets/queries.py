@@ -9,115 +9,192 @@ from tallystream.sources.tables import read_table
 
 
 def offset_ranges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the ledger of the half-open offset range that each batch covers in each partition."""
+    """Derive a ledger from the records' arrival times.
+
+    One row per batch and partition with a record. Batches that `output` already has are replaced.
+    """
     return offset_upkeep.record_ranges(_records(spark, tables), output_folder(spark, output))
 
 
 def commit_markers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store each topic's last successful batch as its marker, and show its last reported one."""
+    """Set each topic's marker from the batch reports.
+
+    One row per topic. Where `last_reported_ms` is ahead of the marker in `batch_time_ms`, the newest
+    batches have failed.
+    """
     return offset_upkeep.commit_markers(_reports(spark, tables), output_folder(spark, output))
 
 
 def committed_ranges(spark: SparkSession, tables: str) -> DataFrame:
-    """Return the offset ranges of the batch that each topic's marker names."""
+    """Look up what each topic's last successful batch covered.
+
+    One row per partition that the ledger lists for that very batch.
+    """
     return ledger.committed_ranges(_ledger(spark, tables), ledger.markers(_reports(spark, tables)))
 
 
 def resume_offsets(spark: SparkSession, tables: str) -> DataFrame:
-    """Compute from the ledger and the markers the next offset to read in every partition."""
+    """Tell where the ledger's consumer would pick up again.
+
+    One row per partition with a position, and the batch that set it. Batches after the marker don't
+    count.
+    """
     return ledger.positions(_ledger(spark, tables), ledger.markers(_reports(spark, tables)))
 
 
 def starting_offsets_json(spark: SparkSession, tables: str) -> DataFrame:
-    """Produce for each topic the starting-offsets document with which a new consumer takes over."""
+    """Express the positions as Kafka's `startingOffsets` option.
+
+    One row per topic. Every known partition is listed, those without a position as -2, the earliest
+    offset.
+    """
     return ledger.starting_offsets(_records(spark, tables), resume_offsets(spark, tables))
 
 
 def prune_ledger(
     spark: SparkSession, tables: str, output: str | None = None, retention_ms: int = ledger.DEFAULT_RETENTION_MS
 ) -> DataFrame:
-    """Write a smaller ledger from which every partition resumes at the same place."""
+    """Apply a retention time to the ledger, into a new table.
+
+    Recent and uncommitted rows stay, and so does each partition's last committed row however old, so no
+    position moves.
+    """
     output = output_folder(spark, output)
     return offset_upkeep.prune_ledger(_ledger(spark, tables), _reports(spark, tables), output, retention_ms)
 
 
 def parse_offset_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Turn dumps in the older colon-separated form into positions, setting malformed dumps aside."""
+    """Recover positions from dumps of `topic:partition:from:until` lines.
+
+    One row per line of each sound dump. A dump with any fault is quarantined whole.
+    """
     dumps = read_table(spark, tables, "offset_dumps", spread=True)
     return offset_upkeep.import_dumps(dumps, output_folder(spark, output))
 
 
 def import_checkpoint_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load JSON checkpoint files into a ledger table, setting damaged files aside."""
+    """Convert an offset folder's checkpoints into ledger rows.
+
+    A file with a stray name or any fault in its JSON is quarantined whole. Importing again adds
+    nothing.
+    """
     files = read_table(spark, tables, "offset_files", spread=True)
     return offset_upkeep.import_checkpoints(files, output_folder(spark, output))
 
 
 def export_offset_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the committed positions as checkpoint and marker files, to hand over to a file-based consumer."""
+    """Hand the ledger's positions over to a consumer that reads an offset folder.
+
+    One row per file: each topic's marker, and a checkpoint that lists all its positions.
+    """
     output = output_folder(spark, output)
     return offset_upkeep.export_offset_files(_ledger(spark, tables), _reports(spark, tables), output)
 
 
 def resume_from_offset_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell from the raw marker and checkpoint files where every partition restarts, and why."""
+    """Preview a restart from the offset folder.
+
+    One row per partition, with its `next_offset` and a `status`: 'resumed', 'unlisted', 'corrupt',
+    'no_checkpoint' or 'no_marker'.
+    """
     return offset_folder.resume_points(read_table(spark, tables, "offset_files"), _records(spark, tables))
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how far the consumer's committed position is behind in every partition."""
+    """Measure the consumer's backlog.
+
+    One row per partition, with its position, its end, the number of unread records and when the oldest
+    of them arrived.
+    """
     return delivery.consumer_lag(_records(spark, tables), resume_offsets(spark, tables))
 
 
 def ledger_continuity_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Find where the consumer skipped offsets or read them again from one batch to the next."""
+    """Check that each partition's ranges adjoin.
+
+    One row per break: a 'gap' of offsets that were jumped over, or an 'overlap' of offsets that were
+    read twice.
+    """
     return ledger.discontinuities(_ledger(spark, tables))
 
 
 def ledger_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Check how much of each recorded batch the topic still holds, and so whether it can be replayed."""
+    """Tell which recorded batches could still be replayed.
+
+    One row per topic and batch, `complete` if the topic still has a record at every offset that the
+    batch covers.
+    """
     return delivery.reconcile(_ledger(spark, tables), _records(spark, tables))
 
 
 def delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the records processed once, processed again, lost behind a commit, or still waiting."""
+    """Account for every record's fate.
+
+    One row per partition, splitting its records into processed once, processed again, lost and pending.
+    Lost ones lie before the position but in no successful batch.
+    """
     processed = ledger.ranges_by_outcome(_ledger(spark, tables), _reports(spark, tables), succeeded=True)
     return delivery.audit(_records(spark, tables), processed, resume_offsets(spark, tables))
 
 
 def backfill_failed_batches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Replay every batch that failed or crashed, and store the word counts it should have written."""
+    """Make up the counts of batches that never succeeded.
+
+    Each is replayed from its ledger ranges. One row per topic, batch and word.
+    """
     output = output_folder(spark, output)
     return offset_upkeep.backfill(_records(spark, tables), _ledger(spark, tables), _reports(spark, tables), output)
 
 
 def plan_catch_up_batches(spark: SparkSession, tables: str, chunk_records: int = 100) -> DataFrame:
-    """Cut the backlog into bounded offset ranges, so that a restart needn't take it in one batch."""
+    """Plan a restart in steps of `chunk_records` per partition.
+
+    One row per partition and step. The ranges adjoin from the position to the end, and holes don't
+    count towards their size.
+    """
     return delivery.plan_catch_up(_records(spark, tables), resume_offsets(spark, tables), chunk_records)
 
 
 def log_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """List the holes that compaction or data loss left in each partition's offsets."""
+    """Show which offsets the topics no longer have.
+
+    One row per hole between two records of a partition, as a half-open range.
+    """
     return topic_log.offset_gaps(_records(spark, tables))
 
 
 def offsets_for_times(spark: SparkSession, tables: str) -> DataFrame:
-    """Index offsets by five-minute marks, so that a consumer can be rewound to a point in time."""
+    """Translate times into offsets, for rewinding a consumer.
+
+    One row per partition and five-minute mark at which its topic had traffic, with the first offset to
+    read from then on.
+    """
     return topic_log.offsets_for_times(_records(spark, tables))
 
 
 def partition_skew(spark: SparkSession, tables: str) -> DataFrame:
-    """Show each partition's load against its topic's mean, and the key that weighs most on it."""
+    """Show how evenly each topic is partitioned.
+
+    One row per partition. A `load_ratio` of 1 is a fair share, and `top_key` is the likely cause of a
+    greater one.
+    """
     return topic_log.partition_load(_records(spark, tables))
 
 
 def consumer_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Reconstruct each topic's runs between stops, with downtime, failures and overrun batches."""
+    """Give each topic's uptime history.
+
+    One row per unbroken run of batches, with how many failed, how many took over a minute, and the
+    downtime before it.
+    """
     return batch_reports.consumer_runs(_reports(spark, tables))
 
 
 def batch_duration_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit per topic how a batch's duration grows with its size, to see what load fits a minute."""
+    """Estimate what a batch costs, to see how many records fit into its minute.
+
+    One row per topic, with the fixed `base_ms` and the `ms_per_record` of a least-squares line.
+    """
     return batch_reports.duration_model(_reports(spark, tables), _ledger(spark, tables))
 
 

@@ -9,65 +9,106 @@ from tallystream.sources.tables import read_table
 
 
 def initial_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the number of count records and the sum of their counts per first character."""
+    """Break the count writes down by their word's first character.
+
+    One row per initial, with its number of writes and the sum of their tallies. Writes without a word
+    or a tally are skipped.
+    """
     return counts.initial_stats(_writes(spark, tables).withColumnRenamed("tally", "count"))
 
 
 def encode_protobuf(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Encode count records in protobuf wire format, setting aside those that don't fit."""
+    """Show the binary value that each write would store.
+
+    Writes without a word, or with a tally that isn't from 0 to 2^31 - 1, are quarantined and give no
+    row.
+    """
     writes = _writes(spark, tables)
     store_upkeep.quarantine_invalid_writes(writes, output_folder(spark, output))
     return count_writes.encode_protobuf(writes).selectExpr("write_id", "word", "count", "hex(proto) AS proto_hex")
 
 
 def encode_json(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Encode count records in the plain and the old JSON layout, setting aside those that don't fit."""
+    """Show the JSON value that each write would store, in both layouts.
+
+    Writes without a word, or with a tally that isn't from 0 to 2^31 - 1, are quarantined and give no
+    row.
+    """
     writes = _writes(spark, tables)
     store_upkeep.quarantine_invalid_writes(writes, output_folder(spark, output))
     return count_writes.encode_json(writes)
 
 
 def write_keyed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Upsert count records into the existing store: the last writer wins and nothing is deleted."""
+    """Apply the pending writes to the store.
+
+    One row per key afterwards, with an `action` of 'added', 'replaced' or 'kept'. A key's last valid
+    write wins; invalid ones are quarantined.
+    """
     files = read_table(spark, tables, "store_files")
     store = store_upkeep.apply_writes(_writes(spark, tables), files, output_folder(spark, output))
     return store.where("has_binary").selectExpr("row_key", "action", "hex(proto) AS proto_hex")
 
 
 def latest_word_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Compact the log of writes into a snapshot of each word's latest count."""
+    """Reduce the write log to what it leaves behind.
+
+    One row per prefix and word, from the write of the newest batch, even if a write for an older batch
+    came later.
+    """
     return store_upkeep.snapshot_latest_counts(_writes(spark, tables), output_folder(spark, output))
 
 
 def store_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Turn the log of overwrites into versions, so that the store can be read as of any batch."""
+    """Keep every count that a word has had, and when it held.
+
+    One row per write, with its version number, the count before it and its half-open interval of batch
+    times.
+    """
     return store_upkeep.record_history(_writes(spark, tables), output_folder(spark, output))
 
 
 def store_as_of(spark: SparkSession, tables: str, batch_time_ms: int | None = None) -> DataFrame:
-    """Show each word's count as it stood after a batch, by default before the newest, to roll back to."""
+    """Show the counts as they stood after a batch, to roll back to.
+
+    One row per prefix and word. Without `batch_time_ms`, only the newest batch is undone.
+    """
     return count_writes.latest_counts(count_writes.up_to_batch(_writes(spark, tables), batch_time_ms))
 
 
 def decode_protobuf_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Read the store's binary values back into words and counts, flagging damaged ones."""
+    """Decode every binary file of the store.
+
+    A file is `valid` only if it is exactly what the writer produces; otherwise its word and count are
+    null.
+    """
     decoded = keyed_store.decode_binary_files(read_table(spark, tables, "store_files"))
     return decoded.select("file_name", "valid", "word", "count")
 
 
 def migrate_json_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Convert the store's JSON values to the plain layout, setting unreadable ones aside."""
+    """Move the store's JSON files to the plain layout.
+
+    One row per file with the `layout` it had: 'old', 'plain', or 'bad' for those that were quarantined.
+    """
     files = read_table(spark, tables, "store_files", spread=True)
     return store_upkeep.migrate_json_values(files, output_folder(spark, output))
 
 
 def store_pair_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell for each key whether its two values are present, sound and in agreement."""
+    """Check that each key's binary and JSON files tell the same story.
+
+    One row per key. `status` names the first fault, from a missing file to a word that isn't the key's,
+    or is 'ok'.
+    """
     return keyed_store.audit_pairs(read_table(spark, tables, "store_files", spread=True)).select("row_key", "status")
 
 
 def repair_store_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Rebuild both values of each broken pair from its newer sound file, and list those beyond repair."""
+    """Mend the keys that fail the pair audit.
+
+    One row per such key, with both values rebuilt from its newer usable file, or nulls if it has none.
+    """
     files = read_table(spark, tables, "store_files", spread=True)
     repaired = store_upkeep.repair_pairs(files, output_folder(spark, output))
     return repaired.selectExpr("row_key", "status", "word", "count", "hex(proto) AS proto_hex", "json")

@@ -22,7 +22,11 @@ _RAW_RECORD = [*RECORD_KEY, "msg_key", "hex(msg_value) AS value_hex"]
 def stream_word_count_job(
     spark: SparkSession, tables: str, output: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Count a topic's words per batch, overwrite each word's stored values and commit offsets."""
+    """Run the streaming word count on one topic and show its store.
+
+    One row per word, with its count in the last batch that had it, not a running total, and both stored
+    values.
+    """
     job = word_count.run_stream_word_count(
         spark, output_folder(spark, output), topic=topic, source=table_path(tables, "topic_records"), schedule=CATCH_UP
     )
@@ -30,7 +34,11 @@ def stream_word_count_job(
 
 
 def stream_recovery_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Count all topics, crash once between a store write and its commit, and recover from disk."""
+    """Prove that the streaming word count survives its worst crash.
+
+    All topics are counted; the job is stopped after a store write but before its commit, and a new job
+    finishes from what is on disk. One row per topic and word, with the topic's marker.
+    """
     output = output_folder(spark, output)
     word_count.rehearse_crash(stream_table(spark, tables, spread=True), output)
     job = word_count.WordCountJob(spark, output).run(stream_table(spark, tables, spread=True))
@@ -40,7 +48,11 @@ def stream_recovery_job(spark: SparkSession, tables: str, output: str | None = N
 def stream_restart_job(
     spark: SparkSession, tables: str, output: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Restart from the offset folder: count the backlog and merge it into a copy of the store."""
+    """Take over a topic from a stopped consumer's offset folder and store.
+
+    Everything unread is counted as one batch. One row per binary file of the resulting store;
+    `rewritten` marks those written now.
+    """
     restart = offset_folder.restart_word_count(
         stream_table(spark, tables, in_steps=False),
         read_table(spark, tables, "offset_files"),
@@ -54,55 +66,86 @@ def stream_restart_job(
 
 
 def stream_checkpoint_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the offset folder: a JSON checkpoint per topic and batch, and a marker per topic."""
+    """Write the offset folder that a consumer of all topics would have.
+
+    One row per file. A checkpoint lists every partition seen so far, idle ones with an empty range, so
+    a restart needs no other.
+    """
     job = offset_folder.OffsetFolderJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables)).folder.read()
 
 
 def topic_stream(spark: SparkSession, tables: str, output: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Land a topic's raw records, from its earliest offsets, in a table for later replay."""
+    """Archive one topic as it is.
+
+    Every row is landed once, redeliveries and invalid bytes included, so that other jobs can be
+    replayed from the archive.
+    """
     records = subscribe(stream_table(spark, tables), topic)
     return landing.land_records(records, output_folder(spark, output)).selectExpr(*_RAW_RECORD)
 
 
 def topic_stream_from(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Stream every topic from its committed positions, landing exactly the unread records."""
+    """Archive what the ledger's consumer has not read yet.
+
+    Each partition starts at its committed position, or at its beginning if it has none.
+    """
     job = landing.TakeOverJob(spark, output_folder(spark, output), resume_offsets(spark, tables))
     return job.run(stream_table(spark, tables)).records.read().selectExpr(*_RAW_RECORD)
 
 
 def json_topic_ingest_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Stream JSON messages into a typed table, each once, and set invalid ones aside."""
+    """Parse the topics into a table of level, source and text.
+
+    One row per distinct record. Those whose `status` isn't 'ok' are quarantined with their bytes.
+    """
     job = landing.JsonIngestJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables)).outcomes().select(*RECORD_KEY, "status", *MESSAGE_FIELDS)
 
 
 def compact_topic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep a table of each message key's latest value, honouring deletions."""
+    """Read the topics as change logs and show their current state.
+
+    One row per partition and message key, with the value at its greatest offset. A null value there
+    deletes the key.
+    """
     values = landing.CompactionJob(spark, output_folder(spark, output)).run(stream_table(spark, tables)).values()
     return values.withColumn("value_hex", F.hex("msg_value")).drop("msg_value")
 
 
 def batch_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Count the words of every 60-second batch of every topic separately, and keep them all."""
+    """Keep the history that the keyed store overwrites.
+
+    One row per topic, batch and word, with the word's count in that batch alone.
+    """
     job = counts.BatchCountsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).counts.read()
 
 
 def update_running_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Add the records that are new since the last run to each topic's cumulative word counts."""
+    """Bring each topic's all-time word counts up to date.
+
+    One row per topic and word, with its total and the first and last batch that had it.
+    """
     job = counts.RunningTotalsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).totals.read()
 
 
 def stream_event_time_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Count words in sliding ten-minute windows of producer time, setting late records aside."""
+    """Tally words by when they were written instead of when they arrived.
+
+    One row per word and ten-minute window, with a window every five minutes. Records without a creation
+    time, or more than ten minutes late, go to a side table.
+    """
     job = counts.EventTimeCountsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).window_counts()
 
 
 def stream_dedup_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Count each message's words once, despite redeliveries and producer retries."""
+    """Tally words as if no message had ever been sent or delivered twice.
+
+    One row per topic and word, with its occurrences and the number of distinct messages that have it.
+    """
     job = counts.DeduplicatedCountsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).counts.read()
 
@@ -110,25 +153,38 @@ def stream_dedup_word_count(spark: SparkSession, tables: str, output: str | None
 def stream_keyword_alerts(
     spark: SparkSession, tables: str, output: str | None = None, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
-    """Raise an alert for each batch in which at least a third of a topic's messages hold a keyword."""
+    """Report the minutes in which a topic is flooded with a keyword.
+
+    One row per topic and batch where at least 3 messages, and at least a third of all, hold it.
+    """
     job = monitors.KeywordAlertsJob(spark, output_folder(spark, output), keyword)
     return job.run(stream_table(spark, tables)).alerts()
 
 
 def stream_new_words(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Report the words that the store has never held, with the record where each first appeared."""
+    """Trace each word that the store lacks to its origin.
+
+    One row per such word, naming the earliest record that has it.
+    """
     known = known_words(read_table(spark, tables, "store_files"))
     job = monitors.NewWordsJob(spark, output_folder(spark, output), known)
     return job.run(stream_table(spark, tables, spread=True)).words.read().select("word", *RECORD_KEY)
 
 
 def stream_key_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Group each producer's messages into sessions of activity, and count their messages and words."""
+    """Show when each message key was active.
+
+    One row per topic, key and session, with its records and words. A pause of more than two minutes
+    ends a session.
+    """
     job = monitors.SessionsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).sessions()
 
 
 def approx_heavy_words(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Find the stream's dominant words with a state that doesn't grow with the vocabulary."""
+    """Track the words that make up at least 0.1% of the stream, with 2000 counters.
+
+    One row per such word. An `estimate` is off by at most 0.05% of `total_words`.
+    """
     job = monitors.HeavyWordsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).heavy_words()

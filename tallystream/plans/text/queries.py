@@ -13,108 +13,175 @@ from tallystream.sources.tables import read_table, table_path
 
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the words, runs of ASCII letters and digits with case kept, in `documents.text`."""
+    """Tally the words of `documents.text`.
+
+    A word is a run of ASCII letters and digits with its case kept. One row per word.
+    """
     return counts.count_words(read_table(spark, tables, "documents", spread=True), "text")
 
 
 def file_word_count_job(
     spark: SparkSession, tables: str, output: str | None = None, prefix: str = FILE_PREFIX
 ) -> DataFrame:
-    """Count the files' words and store each count under its word, as protobuf and as JSON."""
+    """Run the batch word count over `text_files` and show its store.
+
+    One row per key, with the count and both stored values. Words that an earlier run stored and this
+    input lacks stay as they were.
+    """
     store = run_file_word_count(spark, table_path(tables, "text_files"), output_folder(spark, output), prefix)
     return store.selectExpr("row_key", "word", "count", "hex(proto) AS proto_hex", "json")
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """List every file's lines with their numbers, whatever its line endings."""
+    """Break every file into lines, numbered from 1.
+
+    LF, CR and CRLF all end a line, so files from any system look alike. Empty lines are kept.
+    """
     return lines.numbered_lines(read_table(spark, tables, "text_files"))
 
 
 def blank_non_alnum(spark: SparkSession, tables: str) -> DataFrame:
-    """List the lines as the word count sees them, with all but letters and digits blanked."""
+    """Show each line as the word count sees it.
+
+    Every character but an ASCII letter or digit is a space, so the line keeps its length.
+    """
     return lines.blank_non_alnum(text_lines(spark, tables))
 
 
 def split_words(spark: SparkSession, tables: str) -> DataFrame:
-    """List each line's raw space-separated tokens with their positions, empty ones included."""
+    """Break every line into its raw tokens.
+
+    One row per token with its line and position. Two spaces in a row have an empty token between them;
+    spaces at the end of a line have none.
+    """
     return lines.numbered_tokens(text_lines(spark, tables))
 
 
 def drop_empty_words(spark: SparkSession, tables: str) -> DataFrame:
-    """List every word with its file, line and token position: the cleaned tokens that aren't empty."""
+    """Locate every word by file, line and token position.
+
+    These are the cleaned tokens without the empty ones, which is exactly what the word count adds up.
+    """
     tokens = lines.numbered_tokens(blank_non_alnum(spark, tables))
     return lines.drop_empty(tokens.withColumnRenamed("token", "word"))
 
 
 def filter_contains(spark: SparkSession, tables: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Find the lines that hold a keyword, ignoring case."""
+    """Search the files for a keyword, like `grep -i -n`.
+
+    One row per matching line. The keyword is literal text and may be part of a longer word.
+    """
     return lines.filter_contains(text_lines(spark, tables), keyword)
 
 
 def word_count_keep_empty(spark: SparkSession, tables: str) -> DataFrame:
-    """Count cleaned tokens; the empty one's count shows how much punctuation and spacing there is."""
+    """Tally cleaned tokens without leaving out the empty one.
+
+    The other rows equal the word count; the empty token's row measures surplus punctuation and spacing.
+    """
     return counts.count_tokens(lines.blank_non_alnum(_lines(spark, tables)))
 
 
 def word_count_raw(spark: SparkSession, tables: str) -> DataFrame:
-    """Count space-separated tokens as they stand, with punctuation and non-ASCII text."""
+    """Tally tokens exactly as they are written.
+
+    Use it to see what the word count loses: accents, other scripts and attached punctuation.
+    """
     return counts.count_tokens(_lines(spark, tables))
 
 
 def count_by_value(spark: SparkSession, tables: str) -> DataFrame:
-    """Count how often each distinct line occurs."""
+    """Tally whole lines, to find boilerplate.
+
+    One row per distinct line, the empty one included. Nothing is trimmed.
+    """
     return counts.count_lines(text_lines(spark, tables))
 
 
 def word_rank_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Rank the vocabulary by frequency, with the share of the text that the ranks so far cover."""
+    """Tell how many words it takes to cover any share of the text.
+
+    One row per word with its rank by frequency and the `coverage` of all words up to that rank.
+    """
     return counts.rank_with_coverage(counts.count_words(_files(spark, tables), "file_text"))
 
 
 def word_case_variants(spark: SparkSession, tables: str) -> DataFrame:
-    """Count words regardless of case, and show how many spellings the store keeps apart."""
+    """Show what the store would hold if case didn't matter.
+
+    One row per lower-cased word, with its total, its number of spellings and the commonest of them.
+    """
     return counts.fold_case(counts.count_words(_files(spark, tables), "file_text"))
 
 
 def update_word_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Add the files that haven't been loaded yet to the stored word totals."""
+    """Bring the stored word totals up to date with `text_files`.
+
+    Only paths that are new to `output` are counted. One row per word with its occurrences, its number
+    of files and the time of the newest.
+    """
     totals = WordTotals(spark, output_folder(spark, output))
     totals.load(_files(spark, tables))
     return totals.totals()
 
 
 def word_file_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Build the index from each word to the files and lines where it occurs."""
+    """Write an inverted index of the files.
+
+    One row per word and file, with the count and the line numbers. `jobs.word_index.look_up` searches
+    it.
+    """
     return build_index(_files(spark, tables), output_folder(spark, output))
 
 
 def file_keywords(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    """Give each file the words that best set it apart from the others, by TF-IDF."""
+    """Summarise each file by its `k` most distinctive words.
+
+    The `score` is TF-IDF: high for a word that is frequent here and found in few other files.
+    """
     return file_words.keywords(_files(spark, tables), k)
 
 
 def adjacent_word_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Count pairs of consecutive words and score how much more often than by chance they meet."""
+    """Tally two-word sequences within lines.
+
+    A `lift` far above 1 marks a collocation: the pair is that many times commoner than if words were
+    paired at random.
+    """
     return word_pairs.pair_lift(_lines(spark, tables))
 
 
 def word_graph_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """Score words by their PageRank in the graph of consecutive words."""
+    """Find the words that text keeps returning to, with PageRank.
+
+    Each word points to the words that follow it in a line. One row per word; the scores add up to 1.
+    """
     return word_pairs.word_centrality(_lines(spark, tables))
 
 
 def phrase_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Group the words that mostly stand side by side, to tell stock wording from free text."""
+    """Detect fixed phrases, whose words inflate each other's counts.
+
+    One row per word that is mostly seen next to a certain other, with the name and size of the group
+    that such links chain together.
+    """
     return word_pairs.phrase_groups(_lines(spark, tables))
 
 
 def frequent_word_sets(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the pairs and triples of words that often share a line, in any order."""
+    """Mine the sets of two or three words that keep turning up in the same line.
+
+    One row per set that is in at least 5 lines and in one line in 500, with its exact number of lines.
+    """
     return word_sets.frequent_word_sets(_lines(spark, tables))
 
 
 def file_theme_clusters(spark: SparkSession, tables: str, k: int = 12) -> DataFrame:
-    """Group the files into themes by their word counts."""
+    """Sort the files into `k` themes by the words they use.
+
+    One row per file that has a word. The theme numbers mean nothing but are the same for the same
+    files.
+    """
     return themes.cluster_files(_files(spark, tables), k)
 
 

@@ -10,61 +10,103 @@ from tallystream.sources.tables import read_table
 
 
 def decode_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn message bytes into text, skipping null values and repairing invalid UTF-8."""
+    """Make message values readable as text.
+
+    One row per row with a value. Bytes that aren't UTF-8 become U+FFFD and set `repaired`, instead of
+    failing the job.
+    """
     return messages.decode_values(read_table(spark, tables, "topic_records"))
 
 
 def json_text_word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Count words in the text field of JSON messages only, without field names and escapes."""
+    """Tally, per topic, the words that JSON messages really say.
+
+    Only the unescaped top-level `text` field counts. The streaming count, in contrast, also sees field
+    names and escapes.
+    """
     return messages.count_text_field_words(_records(spark, tables))
 
 
 def keyword_word_lift(spark: SparkSession, tables: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Find the words that go with a keyword, by comparing the messages that hold it with all."""
+    """Show which words signal a keyword, such as the vocabulary of errors.
+
+    One row per word in at least 3 messages with the keyword. `lift` says how many times likelier the
+    keyword is when the word is there.
+    """
     return messages.keyword_lift(_records(spark, tables), keyword)
 
 
 def top_words_per_batch(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
-    """List the most frequent words of every topic in every 60-second batch."""
+    """Give each topic's minute-by-minute top `k` words.
+
+    Ranks start at 1, and equal counts are ordered by spelling.
+    """
     return batches.top_words(_records(spark, tables), k)
 
 
 def trending_words(spark: SparkSession, tables: str) -> DataFrame:
-    """Spot words that occur more often in one batch than in the five minutes before it."""
+    """Flag bursts of a word across all topics.
+
+    One row per batch and word that occurs at least 5 times, and more often than in the previous five
+    minutes together.
+    """
     return batches.trending_words(_records(spark, tables))
 
 
 def vocabulary_growth(spark: SparkSession, tables: str) -> DataFrame:
-    """Track per batch how many keys a topic writes, how many are new, and the store's size."""
+    """Show how fast each topic's store grows, for capacity planning.
+
+    One row per topic and batch: its words, the keys it writes, the keys it adds and the keys there are
+    afterwards.
+    """
     return batches.vocabulary_growth(_records(spark, tables))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch per topic and ten minutes, and estimate distinct words from those."""
+    """Size each topic's vocabulary cheaply, to about 1%.
+
+    A HyperLogLog sketch is stored per topic and ten minutes. One row per sketch, with the distinct
+    words in it and up to it.
+    """
     output = output_folder(spark, output)
     summaries.summarise_vocabulary(_records(spark, tables), output)
     return summaries.vocabulary_sizes(spark, output)
 
 
 def approx_word_lookup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store a fixed-size sketch of the topics' words, and look up the words of `count_writes` in it."""
+    """Tell roughly how often the words of `count_writes` occur in the topics.
+
+    The answers come from a stored count-min sketch of fixed size, and are never too low.
+    """
     output = output_folder(spark, output)
     summaries.summarise_frequencies(_records(spark, tables), output)
     return summaries.word_frequencies(read_table(spark, tables, "count_writes"), output)
 
 
 def approx_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate per topic how late messages arrive, to choose how long to wait for late data."""
+    """Measure the delay between producers and the broker.
+
+    Three rows per topic, for the 50th, 95th and 99th percentile. They suggest how late a record may
+    reasonably be.
+    """
     return sketches.delay_quantiles(read_table(spark, tables, "topic_records"))
 
 
 def level_classifier(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn a message's level from its words, and predict it for unlabelled and held-out messages."""
+    """Guess the level of JSON messages that have none.
+
+    Messages from every fifth minute are kept out of the training and predicted too, so comparing
+    `label` with `predicted` gives the accuracy.
+    """
     return levels.predict_levels(_records(spark, tables))
 
 
 def message_templates(spark: SparkSession, tables: str, min_messages: int = 5) -> DataFrame:
-    """Learn the recurring message forms, variable parts masked, and count messages per form and batch."""
+    """Reduce the messages to their forms, like `user <*> signed in`, and chart each form over time.
+
+    One row per form and batch. Messages whose form has fewer than `min_messages` are pooled as `<free
+    text>`.
+    """
     return templates.count_templates(_records(spark, tables), min_messages)
 
 

@@ -11,8 +11,7 @@ def newest_row(*keys: str) -> Merge:
     """Upsert: a key's row is the one from the last write that had the key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*_values(rows, keys)), WRITE_NO).alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        return rows.groupBy(*keys).agg(*(F.max_by(name, WRITE_NO).alias(name) for name in _values(rows, keys)))
 
     return merge
 
