@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import sketches
 from tallystream.operators.counts import count_words
+from tallystream.session import session_conf
 from tallystream.sinks.table import TableSpec
 
 VOCABULARY_SKETCHES = TableSpec(
@@ -13,10 +14,14 @@ FREQUENCY_SKETCH = TableSpec("frequency_sketch", "lane INT, slot BIGINT, count B
 
 _COUNT_MIN = sketches.CountMin()
 
+# Past 128 open sketches a task would sort all its words instead. 4096 of them take 64 MB at most.
+_MANY_OPEN_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def summarise_vocabulary(records: DataFrame, output: str) -> None:
     """Add the records' words to the stored sketches. Records seen before change nothing."""
-    VOCABULARY_SKETCHES.at(records.sparkSession, output).append(sketches.vocabulary_sketches(records))
+    with session_conf(records.sparkSession, _MANY_OPEN_SKETCHES):
+        VOCABULARY_SKETCHES.at(records.sparkSession, output).append(sketches.vocabulary_sketches(records))
 
 
 def vocabulary_sizes(spark: SparkSession, output: str) -> DataFrame:

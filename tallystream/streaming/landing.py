@@ -58,7 +58,8 @@ class JsonIngestJob(StreamJob):
 
     def apply(self, delivery: DataFrame, token: str) -> None:
         fresh = first_sightings(delivery, [self.messages, self.rejected], RECORD_KEY, "arrived_at")
-        with cached(parse_messages(fresh)) as parsed:
+        rejected_bytes = F.when(F.col("status") != "ok", F.col("msg_value"))
+        with cached(parse_messages(fresh).withColumn("msg_value", rejected_bytes)) as parsed:
             self.messages.append(parsed.where("status = 'ok'"), token)
             self.rejected.append(parsed.where("status <> 'ok'"), token)
 
