@@ -41,6 +41,13 @@ def parquet_scan_width(spark: SparkSession, path: str, enough: int) -> int:
     return min(width, enough)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full path, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     system, location = _resolve(spark, path)

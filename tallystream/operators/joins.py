@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tallystream.scratch import pin
 from tallystream.session import BROADCAST_BYTES, ROWS_PER_KEY, limit
@@ -15,11 +15,13 @@ _FIELD_BYTES = 8
 # Bounds the broadcast list of hot keys. A key left off it is still joined, only without being split,
 # and has at most one in this many of the rows.
 _MAX_HOT_KEYS = 100_000
+# Working columns, named so that they can't be taken for the caller's.
+_SALT, _PIECES, _KEY_HASH = "_tallystream_salt", "_tallystream_pieces", "_tallystream_key_hash"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of flat columns, computed once and measured, that larger inputs are joined to.
+    """A table of flat columns or arrays of numbers, computed once and measured, for larger inputs to join.
 
     Spark can't estimate the size of an aggregate, so left alone it shuffles the large side before
     it finds out that the small one would have fitted in memory.
@@ -59,7 +61,7 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         salting = Salting.plan(rows if same_keys is None else same_keys, keys)
         joined = salting.split(rows).join(salting.replicate(self.rows), salting.join_keys, how)
-        return joined.drop("_salt")
+        return joined.drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -74,10 +76,10 @@ class Salting:
         """Count `rows` by key and give each key as many pieces as its rows need."""
         piece_rows = limit(rows.sparkSession, ROWS_PER_KEY)
         hot_keys = (
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-            .where("_pieces > 1")
-            .orderBy(F.desc("_pieces"), "_key_hash")
+            rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+            .agg(F.ceil(F.count("*") / piece_rows).alias(_PIECES))
+            .where(F.col(_PIECES) > 1)
+            .orderBy(F.desc(_PIECES), _KEY_HASH)
             .limit(_MAX_HOT_KEYS)
         )
         return cls(list(keys), Lookup.of(hot_keys))
@@ -85,7 +87,7 @@ class Salting:
     @property
     def join_keys(self) -> list[str]:
         """The columns on which to join the results of `split` and `replicate`."""
-        return self.keys if self.hot_keys.is_empty else [*self.keys, "_salt"]
+        return self.keys if self.hot_keys.is_empty else [*self.keys, _SALT]
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Assign each row of the large side to one piece of its key.
@@ -95,20 +97,21 @@ class Salting:
         """
         if self.hot_keys.is_empty:
             return rows
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
-        return self._with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
+        flat = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *flat), F.col(_PIECES))
+        return self._with_pieces(rows).withColumn(_SALT, salt).drop(_PIECES)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row of the small side to every piece of its key."""
         if self.hot_keys.is_empty:
             return table
-        salts = F.expr("explode(sequence(0L, _pieces - 1))")
-        return self._with_pieces(table).withColumn("_salt", salts).drop("_pieces")
+        salts = F.expr(f"explode(sequence(0L, {_PIECES} - 1))")
+        return self._with_pieces(table).withColumn(_SALT, salts).drop(_PIECES)
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        joined = hashed.join(F.broadcast(self.hot_keys.rows), "_key_hash", "left")
-        return joined.fillna({"_pieces": 1}).drop("_key_hash")
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        joined = hashed.join(F.broadcast(self.hot_keys.rows), _KEY_HASH, "left")
+        return joined.fillna({_PIECES: 1}).drop(_KEY_HASH)
 
 
 def _row_bytes(table: DataFrame) -> str:
@@ -117,6 +120,8 @@ def _row_bytes(table: DataFrame) -> str:
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            terms.append(f"{_FIELD_BYTES}L * coalesce(array_size(`{field.name}`) + 2, 0)")
         elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"A lookup table has only flat columns, unlike {field.name}.")
+            raise TypeError(f"A lookup table has only flat columns and arrays of numbers, unlike {field.name}.")
     return " + ".join(terms)
