@@ -14,6 +14,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_empty_folder(spark: SparkSession, folder: str) -> bool:
+    """Tell whether an existing folder holds nothing."""
+    system, location = _resolve(spark, folder)
+    return not system.listStatusIterator(location).hasNext()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """Return a path with its scheme, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> str:
+    """Write a short text file unless it exists, and return what it holds."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location) or system.getFileStatus(location).getLen() == 0:
+        with closing(system.create(location, True)) as file:
+            file.write(text.encode())
+        return text
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside a folder; a missing folder has none."""
     system, location = _resolve(spark, folder)
@@ -45,7 +74,7 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full path, which means the same on every machine."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return full_path(spark, path)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -1,20 +1,62 @@
-"""Folders of raw files, read into the shape of the table that stands for them."""
+"""Folders of raw files, read into the shape of the table that stands for them.
+
+Spark's file sources pass over empty files and over names that start with a dot or an underscore.
+Here both are data: `_audit` may be a topic, and an empty checkpoint is corrupt where a missing one
+means starting over. So tasks list and open the files themselves. Only what Hadoop's writers leave
+behind is skipped: `_SUCCESS`, `_temporary` and `.<name>.crc`.
+"""
+
+import io
+import math
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.filesystem import exists, full_path
 from tallystream.functions.text import decode_utf8
+from tallystream.scratch import pin
+
+# Task code travels with the job, so the package need only be installed where the application starts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LEFT_BY_WRITERS = re.compile(r"_SUCCESS|_temporary|\..*\.crc", re.DOTALL)
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_BYTES_PER_BATCH = 4 * 1024 * 1024
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 16 * 1024
+_ENTRIES_PER_BATCH = 10_000
+
+_ENTRY_COLUMNS = "path STRING, is_folder BOOLEAN, is_hidden BOOLEAN, size BIGINT, modified_at TIMESTAMP"
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "is_hidden": pa.bool_(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file or folder as one `line` per row. Large files are split among tasks."""
-    return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
+    """Read a text file or folder as one `line` per row.
+
+    Large files are split among tasks, except those that Spark hides, which one task each streams.
+    """
+    hidden = _dealt_out(_list_files(spark, path).where("is_hidden")).mapInArrow(_lines_of, "line STRING")
+    return hidden.union(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as `text_files`, one row per file, for jobs that need line numbers."""
-    return _read_files(spark, folder).select(
+    return _read_files(_list_files(spark, folder)).select(
         F.col("path").alias("file_path"),
         decode_utf8(F.col("content")).alias("file_text"),
         "modified_at",
@@ -28,24 +70,91 @@ def read_offset_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_store_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder with a binary and a `.txt` file per key as `store_files`."""
-    return _read_files(spark, folder).select(
+    """Read a folder with a binary and a `.txt` file per key as `store_files`; one of Parquet parts is refused."""
+    files = _list_files(spark, folder)
+    if not files.where(F.col("path").rlike(r"/part-[^/]*\.parquet\z")).isEmpty():
+        raise ValueError(f"{folder} holds Parquet tables, not the files of a store.")
+    return _read_files(files).select(
         _path_tail(F.col("path"), 1).alias("file_name"),
         F.col("content").alias("file_bytes"),
         "modified_at",
     )
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return (path, content, modified_at). Spark skips names that start with a dot or an underscore."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # An empty file gives no row, yet it must not pass for a missing one: an empty checkpoint is
-    # corrupt, where a missing one means starting over. The listing that Spark made has it.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = listing.selectExpr("url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path")
-    empty = listed.join(files.select("path"), "path", "anti").withColumn("content", F.lit(b""))
-    filled = files.selectExpr("path", "content", "modificationTime AS modified_at")
-    return filled.unionByName(empty, allowMissingColumns=True)
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Return the file system of a fully qualified Hadoop path, which is not percent-encoded, and the path in it."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Walk the folders a level at a time. The names stay on the cluster."""
+    if not exists(spark, root):
+        raise FileNotFoundError(root)
+    folders = spark.range(0, 1, 1, 1).select(F.lit(full_path(spark, root)).alias("path"), F.lit(False).alias("is_hidden"))
+    entries = level = pin(folders.mapInArrow(_entries_of, _ENTRY_COLUMNS))
+    while not (folders := level.where("is_folder")).isEmpty():
+        level = pin(folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_entries_of, _ENTRY_COLUMNS))
+        entries = entries.union(level)
+    return entries.where("NOT is_folder")
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    count, work = files.selectExpr("count(*)", f"coalesce(sum(size + {_OPENING_BYTES}), 0)").first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path", "modified_at").repartition(max(1, min(count, cores), math.ceil(work / _BYTES_PER_TASK)))
+
+
+def _read_files(files: DataFrame) -> DataFrame:
+    return _dealt_out(files).mapInArrow(_contents_of, "path STRING, modified_at TIMESTAMP, content BINARY")
+
+
+def _entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parent in (row for batch in batches for row in batch.to_pylist()):
+        system, place = locate(parent["path"])
+        own = system.get_file_info(place)
+        found = [own] if own.is_file else system.get_file_info(fs.FileSelector(place))
+        for start in range(0, len(found), _ENTRIES_PER_BATCH):
+            rows = [
+                {
+                    "path": parent["path"] if own.is_file else f"{parent['path'].rstrip('/')}/{entry.base_name}",
+                    "is_folder": not entry.is_file,
+                    "is_hidden": parent["is_hidden"] or _is_hidden_from_spark(entry),
+                    "size": entry.size,
+                    "modified_at": entry.mtime,
+                }
+                for entry in found[start : start + _ENTRIES_PER_BATCH]
+                if not _LEFT_BY_WRITERS.fullmatch(entry.base_name)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _ENTRY)
+
+
+def _is_hidden_from_spark(entry: fs.FileInfo) -> bool:
+    name = entry.base_name
+    if not entry.is_file and name.startswith(("_metadata", "_common_metadata")):
+        return False
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            system, place = locate(path)
+            with system.open_input_stream(place, compression=None) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, place = locate(path)
+        with io.TextIOWrapper(system.open_input_stream(place), "utf-8-sig", "replace") as file:
+            while lines := file.readlines(_BYTES_PER_BATCH):
+                yield pa.record_batch({"line": [line.removesuffix("\n") for line in lines]})
 
 
 def _path_tail(path: Column, names: int) -> Column:
