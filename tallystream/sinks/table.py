@@ -11,6 +11,7 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -71,6 +72,21 @@ class Table:
         self._spark = spark
         self._spec = spec
         self._schema = StructType.fromDDL(spec.schema)
+        self._known_parts: list[_Part] | None = None
+
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """List the folder once for a whole block, so that a write's cost doesn't grow with the table's age.
+
+        Within the block, only the tokens of recent writes are recognised.
+        """
+        is_outermost = self._known_parts is None
+        self._known_parts = self._parts()
+        try:
+            yield
+        finally:
+            if is_outermost:
+                self._known_parts = None
 
     def exists(self) -> bool:
         """Tell whether any write has succeeded."""
@@ -86,11 +102,12 @@ class Table:
 
     def append(self, rows: DataFrame, token: str = "") -> None:
         """Add a write. With a `token`, a write that has succeeded before is not made again."""
-        if self._was_written(token):
-            return
-        self._compact()
-        number = self._next_number()
-        self._write(rows, number, number, token)
+        with self.as_only_writer():
+            if self._was_written(token):
+                return
+            self._compact()
+            number = self._next_number()
+            self._write(rows, number, number, token)
 
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Make `rows`, which may come from the table itself, all of it. `token` is as in `append`."""
@@ -101,7 +118,7 @@ class Table:
         """List the parts that no new reader needs, for a retention policy to remove."""
         live = set(self._live_parts())
         newest = max((part.last for part in live), default=-1)
-        return [part.path for part in self._parts() if part not in live and part.last < newest]
+        return [part.path for part in self._listed_parts() if part not in live and part.last < newest]
 
     def _was_written(self, token: str) -> bool:
         if not re.fullmatch(_TOKEN, token):
@@ -136,6 +153,10 @@ class Table:
         writer = rows.selectExpr(*columns, f"{last}L AS {WRITE_NO}").write.partitionBy(*self._spec.partition_by)
         with session_conf(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        if self._known_parts is not None:
+            self._known_parts.append(_Part(first, last, token, path))
+            recent = (part for part in self._known_parts if part.last > last - _PARTS_PER_COMPACTION)
+            self._known_parts = list({*self._live_parts(), *recent})
 
     def _merged(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._spec.schema}, {WRITE_NO} BIGINT")
@@ -159,6 +180,9 @@ class Table:
                 yield part
 
     def _parts(self) -> list[_Part]:
+        return self._listed_parts() if self._known_parts is None else self._known_parts
+
+    def _listed_parts(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, list_names(self._spark, self.path))
         return [_Part(int(m[1]), int(m[2]), m[3], f"{self.path}/{m[0]}") for m in matches if m]
 

@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -71,8 +72,10 @@ def test_data_files_count_only_with_their_success_marker(spark, output, rows):
 
 def test_many_writes_are_compacted_and_the_superseded_parts_can_go(spark, output, rows):
     table = TableSpec("t", SCHEMA, summed("key")).at(spark, output)
-    for number in range(18):
-        table.append(rows(("a", number)), f"write-{number}")
+    with table.as_only_writer(), mock.patch("tallystream.sinks.table.list_names") as list_names:
+        for number in (*range(18), 15):
+            table.append(rows(("a", number)), f"write-{number}")
+    list_names.assert_not_called()
     assert len(table.superseded_paths()) == 16
     for path in table.superseded_paths():
         shutil.rmtree(path)
