@@ -4,10 +4,13 @@ Short files share few words, so k-means on raw word vectors tends to end with on
 of a single file. The vectors are therefore first projected onto their strongest directions, found
 by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). That removes most of the noise,
 and leaves k-means a few numbers per file to iterate over instead of the text.
+
+The directions are a table with a row per word, so the vocabulary may be of any size. Only square
+matrices as wide as the number of directions leave the cluster.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,92 +20,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.file_words import files_with_words
-from tallystream.scratch import cached, pin
+from tallystream.operators.joins import Lookup
+from tallystream.scratch import pin
 
-# Words are hashed into this many features, which fixes the basis that every task holds at 4 MB.
-_FEATURES = 2**14
-_DIRECTIONS = 32
 _REFINEMENTS = 2
 # Terms are scaled to whole numbers, whose sum doesn't depend on the order of addition.
-_FIXED_POINT = 2**20
+_FIXED_POINT = 2**24
+# A direction whose squared length is below this share of the greatest is rounding noise.
+_NEGLIGIBLE = 1e-11
+_MAX_ITERATIONS = 2000
 _FILES_PER_TASK = 200_000
 _MIN_TASKS = 8
 
 
-def cluster_files(files: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
-    """Return (file_path, theme) for the files that have a word, with themes from 0 to `k` - 1."""
-    hashed = files_with_words(files).selectExpr(
-        "file_path", f"transform(words, word -> pmod(hash(word), {_FEATURES})) AS features"
-    )
-    if k == 1 or hashed.isEmpty():
-        return hashed.select("file_path", F.lit(0).alias("theme"))
-
-    with cached(hashed):
-        basis = _orthonormal(np.random.default_rng(seed).normal(size=(_DIRECTIONS, _FEATURES)))
-        for _ in range(_REFINEMENTS):
-            basis = _orthonormal(_refine(hashed, basis))
-        # k-means draws its start from each partition in row order. Laying the points out by their
-        # path alone makes the grouping independent of how files are stored and of the cluster's size.
-        tasks = max(_MIN_TASKS, math.ceil(hashed.count() / _FILES_PER_TASK))
-        points = pin(_project(hashed, basis).repartition(tasks, "file_path").sortWithinPartitions("file_path"))
+def cluster_files(files: DataFrame, k: int = 12, seed: int = 1, directions: int | None = None) -> DataFrame:
+    """Return (file_path, theme) for the files that have a word, with themes from 0 to `k` - 1.
+
+    `directions` defaults to 2 `k` + 8. k-means runs until its centres stand still, or else raises.
+    """
+    texts = files_with_words(files).select("file_path", "words")
+    file_count = texts.count()
+    if k == 1 or file_count == 0:
+        return texts.select("file_path", F.lit(0).alias("theme"))
+
+    axes = [f"d{number}" for number in range(directions or 2 * k + 8)]
+    cells = _unit_vectors(texts)
+    at_random = (f"hash(word, {seed}, '{axis}') % {_FIXED_POINT} AS {axis}" for axis in axes)
+    points = _weighted_sums(cells.selectExpr("*", *at_random), "file_path", axes)
+    for _ in range(_REFINEMENTS):
+        basis = _orthonormal(pin(_weighted_sums(Lookup.of(points).join(cells, ["file_path"]), "word", axes)), axes)
+        points = _weighted_sums(Lookup.of(basis).join(cells, ["word"]), "file_path", axes)
+
+    # k-means draws its start from each partition in row order. Laying the points out by their
+    # path alone makes the grouping independent of how files are stored and of the cluster's size.
+    tasks = max(_MIN_TASKS, math.ceil(file_count / _FILES_PER_TASK))
+    point = array_to_vector(F.expr(f"transform(array({', '.join(axes)}), x -> x / {_FIXED_POINT})")).alias("point")
+    points = pin(points.select("file_path", point).repartition(tasks, "file_path").sortWithinPartitions("file_path"))
     # The block solver fails when there are fewer distinct points than themes.
-    model = KMeans(k=k, seed=seed, solver="row", featuresCol="point", predictionCol="theme").fit(points)
+    k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, solver="row", featuresCol="point", predictionCol="theme")
+    model = k_means.fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"k-means still moved after {_MAX_ITERATIONS} iterations.")
     return model.transform(points).select("file_path", "theme")
 
 
-def _refine(hashed: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """Multiply the basis by X'X, where X holds the files' vectors, up to a constant factor."""
-    measure = _measurer(basis)
-    directions = [f"d{number}" for number in range(_DIRECTIONS)]
+def _unit_vectors(texts: DataFrame) -> DataFrame:
+    """Return (file_path, word, weight): each file's word counts at Euclidean length 1."""
+    counts = pin(texts.select("file_path", F.explode("words").alias("word")).groupBy("file_path", "word").count())
+    lengths = Lookup.of(counts.groupBy("file_path").agg(F.expr("sum(count * count) AS squared_length")))
+    # Dividing before the root gives files with proportional counts the very same weights.
+    weight = "sqrt(count * count / squared_length) AS weight"
+    return pin(lengths.join(counts, ["file_path"]).selectExpr("file_path", "word", weight))
 
-    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
-        for batch in batches:
-            files, features, weights, points = measure(batch)
-            terms = (np.rint(weights * along[files] * _FIXED_POINT) for along in points)
-            product += [np.bincount(features, term, _FEATURES) for term in terms]
-        used = np.flatnonzero(product.any(axis=0))
-        columns = [used, *product[:, used].astype(np.int64)]
-        yield pa.record_batch(columns, names=["feature", *directions])
-
-    partial = hashed.mapInArrow(partial_products, ", ".join(f"{name} BIGINT" for name in ("feature", *directions)))
-    totals = partial.groupBy("feature").sum(*directions).toArrow()
-    product = np.zeros_like(basis)
-    product[:, totals["feature"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
-    return product
 
+def _weighted_sums(cells: DataFrame, key: str, axes: list[str]) -> DataFrame:
+    terms = cells.selectExpr(key, *(f"floor(weight * {axis} + 0.5D) AS {axis}" for axis in axes))
+    return terms.groupBy(key).sum(*axes).toDF(key, *axes)
 
-def _project(hashed: DataFrame, basis: np.ndarray) -> DataFrame:
-    """Return (file_path, point) with each file's coordinates in the basis."""
-    measure = _measurer(basis)
 
-    def coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, points = measure(batch)
-            yield pa.record_batch({"file_path": batch["file_path"], "point": list(points.T)})
+def _orthonormal(basis: DataFrame, axes: list[str]) -> DataFrame:
+    """Multiply (word, `axes`) by the inverse root of its Gram matrix.
 
-    points = hashed.mapInArrow(coordinates, "file_path STRING, point ARRAY<DOUBLE>")
-    return points.withColumn("point", array_to_vector(F.col("point")))
-
-
-def _measurer(basis: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-    """Return a function from files to their sparse unit vectors and their coordinates in the basis.
-
-    Being a closure, it travels with the task, so executors don't need this package installed.
+    The task code is in closures, so that executors don't need this package installed.
     """
+    width = len(axes)
 
-    def measure(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        lists = batch["features"]
-        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        cells, counts = np.unique(owners * _FEATURES + lists.flatten().to_numpy(), return_counts=True)
-        files, features = np.divmod(cells, _FEATURES)
-        # Dividing before the root gives files with proportional counts the very same weights.
-        weights = np.sqrt(counts**2 / np.bincount(files, counts**2)[files])
-        points = np.array([np.bincount(files, weights * direction[features]) for direction in basis])
-        return files, features, weights, points
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([batch[axis].to_numpy() for axis in axes]).astype(np.float64)
 
-    return measure
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((rows.T @ rows for rows in map(matrix, batches)), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
+    sums = basis.mapInArrow(partial_gram, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
+    gram = sums.toArrow().sort_by("cell").column(1).to_numpy().reshape(width, width)
+    squares, vectors = np.linalg.eigh(gram)
+    is_real = squares > _NEGLIGIBLE * squares.max()
+    inverse_root = (vectors[:, is_real] / np.sqrt(squares[is_real])) @ vectors[:, is_real].T
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = np.rint(_FIXED_POINT * inverse_root @ matrix(batch).T).astype(np.int64)
+            yield pa.record_batch([batch["word"], *columns], names=["word", *axes])
 
-def _orthonormal(directions: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.linalg.qr(directions.T)[0].T)
+    return basis.mapInArrow(turned, basis.schema)
