@@ -5,6 +5,8 @@ MLlib's FPGrowth has no limit on the size of a set, so one stock line of 30 word
 counted inside the task that forms it, so only partial counts are shuffled.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from tallystream.operators.columns import with_column_once
 from tallystream.operators.joins import Lookup
 from tallystream.scratch import pin
 
+_PAIRS_PER_SHARE = 100_000
+_PAIRS_PER_TASK = 20_000_000
+
 
 def frequent_word_sets(lines: DataFrame, min_lines: int = 5, one_in: int = 500) -> DataFrame:
     """Return (words, set_size, line_count) from (file_path, line_no, line).
@@ -28,41 +33,58 @@ def frequent_word_sets(lines: DataFrame, min_lines: int = 5, one_in: int = 500)
     all_lines = line_counts.where(F.col("word") == ANY_WORD).agg(F.sum("count")).first()[0] or 0
     is_frequent = F.col("count") >= max(min_lines, -(-all_lines // one_in))
 
+    def frequent(found: DataFrame, *members: str) -> DataFrame:
+        return found.groupBy(*members).agg(F.sum("lines").alias("count")).where(is_frequent)
+
     frequent_words = Lookup.of(line_counts.where(is_frequent & (F.col("word") != ANY_WORD)))
-    baskets = pin(_baskets(sets, frequent_words))
-    pairs_in_lines = _extend(_extend(baskets, "first"), "second")
-    pairs = Lookup.of(pairs_in_lines.groupBy("first", "second").count().where(is_frequent))
+    baskets = _baskets(sets.withColumn("lines", F.lit(1)), ["file_path", "line_no"], frequent_words, min_size=2)
+    pairs = Lookup.of(frequent(_pairs_in(baskets), "first", "second"))
 
     def with_frequent_pair(rows: DataFrame, *pair: str) -> DataFrame:
         named = pairs.select(F.col("first").alias(pair[0]), F.col("second").alias(pair[1]))
         return named.join(rows, pair, "semi")
 
-    candidates = _extend(with_frequent_pair(pairs_in_lines, "first", "second"), "third")
+    # Each word of a frequent triple is in two frequent pairs.
+    in_two_pairs = pairs.rows.selectExpr("explode(array(first, second)) AS word").groupBy("word").count().where("count > 1")
+    promising = Lookup.of(frequent_words.rows.join(in_two_pairs, "word", "semi"))
+    candidates = (
+        with_frequent_pair(_pairs_in(_baskets(baskets, ["basket_no"], promising, min_size=3)), "first", "second")
+        .selectExpr("first", "second", "lines", "explode(slice(words, second_at + 2, size(words))) AS third")
+    )
     candidates = with_frequent_pair(with_frequent_pair(candidates, "first", "third"), "second", "third")
-    triples = candidates.groupBy("first", "second", "third").count().where(is_frequent)
+    triples = frequent(candidates, "first", "second", "third")
     return _listed(pairs.rows, "first", "second").union(_listed(triples, "first", "second", "third"))
 
 
-def _baskets(sets: DataFrame, frequent_words: Lookup) -> DataFrame:
-    """Reduce each line to `rest`, its frequent words, rarest first.
+def _baskets(sets: DataFrame, key: list[str], wanted: Lookup, min_size: int) -> DataFrame:
+    """Reduce each set to its `wanted` words, rarest first, and combine equal ones: (basket_no, words, lines).
 
     In that order the pairs that prove frequent have the fewest words left to be extended with.
     """
-    members = sets.selectExpr("file_path", "line_no", "explode(words) AS word")
-    return (
-        frequent_words.join(members, ["word"])
-        .groupBy("file_path", "line_no")
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS rest"))
-        .where(F.size("rest") > 1)
-        .select("rest")
+    members = sets.selectExpr(*key, "lines", "explode(words) AS word")
+    return pin(
+        wanted.join(members, ["word"])
+        .groupBy(*key, "lines")
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+        .where(F.size("words") >= min_size)
+        .groupBy("words")
+        .agg(F.sum("lines").alias("lines"))
+        .withColumn("basket_no", F.monotonically_increasing_id())
     )
 
 
-def _extend(prefixes: DataFrame, name: str) -> DataFrame:
-    """Extend each prefix by each word of its `rest`, leaving the words after that one."""
-    kept = [column for column in prefixes.columns if column != "rest"]
-    extended = prefixes.selectExpr("*", f"posexplode(rest) AS (position, {name})")
-    return extended.selectExpr(*kept, name, "slice(rest, position + 2, size(rest)) AS rest")
+def _pairs_in(baskets: DataFrame) -> DataFrame:
+    """List each basket's pairs by position. The first words of a large one are dealt out to several tasks."""
+    pair_count = baskets.selectExpr("sum(pow(size(words), 2)) / 2").first()[0] or 0
+    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(pair_count / _PAIRS_PER_TASK))
+    shares = f"int(least(ceil(pow(size(words), 2) / {2 * _PAIRS_PER_SHARE}), size(words) - 1))"
+    return (
+        baskets.selectExpr("words", "lines", f"{shares} AS shares", f"explode(sequence(0, {shares} - 1)) AS share")
+        .repartition(tasks)
+        .selectExpr("words", "lines", "explode(sequence(share, size(words) - 2, shares)) AS first_at")
+        .selectExpr("*", "explode(sequence(first_at + 1, size(words) - 1)) AS second_at")
+        .selectExpr("words", "lines", "second_at", "words[first_at] AS first", "words[second_at] AS second")
+    )
 
 
 def _listed(sets: DataFrame, *members: str) -> DataFrame:
