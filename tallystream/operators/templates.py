@@ -17,6 +17,13 @@ from tallystream.scratch import pin
 
 SLOT = "<*>"
 FREE_TEXT = "<free text>"
+BLANK = "<blank>"
+BROKEN_JSON = "<broken JSON>"
+JSON_WITHOUT_TEXT = "<JSON without text>"
+
+# A log level in front of a plain-text message, bare or in brackets.
+_LEVELS = "TRACE|DEBUG|INFO|WARN|WARNING|ERROR|FATAL"
+_LEADING_LEVEL = rf"\A\s*+(?:\[(?:{_LEVELS})\]:?|(?:{_LEVELS}):?(?!\S))"
 
 # A UUID, or a word with a digit in it together with the further groups of a time or an address.
 _VARIABLE = (
@@ -25,26 +32,35 @@ _VARIABLE = (
 )
 # A token fills a slot if it is this many times rarer than the message's median token.
 _SLOT_RARITY = 4
+_MIN_FIXED_TOKENS = 2
 
 
 def count_templates(records: DataFrame, min_messages: int = 5) -> DataFrame:
     """Return (template_id, template, batch_time_ms, messages, total_messages).
 
-    A message is the `text` field of a JSON value, or else the whole value. Each non-null value is
-    counted exactly once: under its form if at least `min_messages` share it, else as `FREE_TEXT`.
+    A message is the `text` field of a JSON value, or else the whole value without a leading level.
+    Each non-null value is counted exactly once: under its form or as `BLANK`, `BROKEN_JSON` or
+    `JSON_WITHOUT_TEXT` if at least `min_messages` share that, else as `FREE_TEXT`.
     """
     messages = parse_messages(records.where(F.col("msg_value").isNotNull()), ["text"])
-    shape = mask_variables(F.coalesce("text", decode_utf8(F.col("msg_value"))))
-    shapes = pin(
+    plain = decode_utf8(F.col("msg_value"))
+    unusable = F.when(F.col("status") == "ok", JSON_WITHOUT_TEXT).when(plain.rlike(r'\A\s*\{\s*("|\z)'), BROKEN_JSON)
+    shape = mask_variables(F.coalesce("text", F.regexp_replace(plain, _LEADING_LEVEL, "")))
+    sightings = pin(
         with_batch_time(messages)
-        .groupBy("batch_time_ms", shape.alias("shape"))
+        .withColumn("bucket", F.when(F.col("text").isNull(), unusable))
+        .groupBy("batch_time_ms", "bucket", F.when(F.col("bucket").isNull(), shape).otherwise("").alias("shape"))
         .agg(F.count("*").alias("messages"))
-        .withColumn("shape_id", F.monotonically_increasing_id())
+        .withColumn("shape_id", F.unhex(F.md5("shape")))
     )
+    shapes = sightings.where("shape <> ''").groupBy("shape_id", "shape").agg(F.sum("messages").alias("messages"))
+    forms = Lookup.of(_forms(pin(shapes), min_messages))
+    template = F.coalesce("template", "bucket", F.when(F.col("shape") == "", BLANK).otherwise(FREE_TEXT))
+    named = forms.join(sightings, ["shape_id"], "left").withColumn("template", template)
     # Each window below has one row per minute.
     total = F.sum("messages").over(Window.partitionBy("template"))
     recurring = F.when(total >= min_messages, F.col("template")).otherwise(FREE_TEXT)
-    counts = _per_batch(_per_batch(_with_templates(shapes, min_messages)).withColumn("template", recurring))
+    counts = _per_batch(_per_batch(named).withColumn("template", recurring))
     return counts.select(F.xxhash64("template").alias("template_id"), "*", total.alias("total_messages"))
 
 
@@ -53,11 +69,11 @@ def mask_variables(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, _VARIABLE, SLOT), r"\s+", " "))
 
 
-def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
-    """Give each shape a template: its steady tokens, if they are most of its unmasked ones."""
+def _forms(shapes: DataFrame, min_messages: int) -> DataFrame:
+    """Return (shape_id, template) for the shapes whose steady tokens are several, and most of the unmasked ones."""
     tokens = (
         shapes.withColumn("tokens", F.split("shape", " "))
-        .selectExpr("shape_id", "batch_time_ms", "messages", "size(tokens) AS length", "tokens")
+        .selectExpr("shape_id", "messages", "size(tokens) AS length", "tokens")
         .selectExpr("* EXCEPT (tokens)", "posexplode(tokens) AS (position, token)")
     )
     place = ["length", "position", "token"]
@@ -72,7 +88,7 @@ def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
         supports.join(tokens, place, "left")
         .withColumn("is_word", F.col("token") != SLOT)
         .withColumn("token", F.when(F.col("support").isNotNull(), F.col("token")))
-        .groupBy("shape_id", "batch_time_ms", "messages")
+        .groupBy("shape_id")
         .agg(
             F.count_if("is_word").alias("words"),
             F.sort_array(F.collect_list("support")).alias("supports"),
@@ -85,8 +101,9 @@ def _with_templates(shapes: DataFrame, min_messages: int) -> DataFrame:
         return support * _SLOT_RARITY > median
 
     spelled = F.transform(F.sort_array("tokens"), lambda t: F.when(is_steady(t["support"]), t["token"]).otherwise(SLOT))
-    has_form = 2 * F.size(F.filter("supports", is_steady)) > F.col("words")
-    return by_shape.withColumn("template", F.when(has_form, F.array_join(spelled, " ")).otherwise(FREE_TEXT))
+    steady = F.size(F.filter("supports", is_steady))
+    has_form = (2 * steady > F.col("words")) & (steady >= _MIN_FIXED_TOKENS)
+    return by_shape.where(has_form).select("shape_id", F.array_join(spelled, " ").alias("template"))
 
 
 def _per_batch(rows: DataFrame) -> DataFrame:

@@ -158,3 +158,14 @@ def test_templates_account_for_every_message(spark, awkward_tables):
     [(messages,)] = fetch(awkward_tables, "SELECT count(msg_value) FROM topic_records")
     assert sum(row.messages for row in counts) == messages
     assert all(row.total_messages >= 5 for row in counts)
+
+
+def test_a_form_is_the_same_in_json_and_after_a_level_and_debris_makes_none(spark, tmp_path):
+    text = "cache warmed up"
+    # The JSON that ends early is cut on purpose.
+    values = [json.dumps({"text": text}), f"INFO {text}", f"[WARN] {text}", '{"level":"INFO","so', '{"a":1}', " ", "lone"]
+    tables = write_tables(tmp_path, topic_records=records_of(*(value.encode() for value in 5 * values)))
+    assert_rows(
+        message_templates(spark, tables).select("template", "messages"),
+        [(text, 15), ("<broken JSON>", 5), ("<JSON without text>", 5), ("<blank>", 5), (FREE_TEXT, 5)],
+    )
