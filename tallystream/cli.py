@@ -1,21 +1,20 @@
-"""The command line: the two word count jobs, a restart from an offset folder, and every named query."""
+"""The command line: the two word count jobs, taking over from an offset folder, and every named query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.jobs.file_word_count import run_file_word_count
+from tallystream.jobs.handover import open_offsets, open_store
 from tallystream.operators.keyed_store import FILE_PREFIX
 from tallystream.plans import Query, named_queries
 from tallystream.session import get_spark
-from tallystream.sources.folders import read_offset_folder, read_store_folder
-from tallystream.sources.records import DEFAULT_TOPIC, stream_topic
-from tallystream.sources.tables import is_table_path, read_table_at
-from tallystream.streaming.job import LIVE, Schedule
-from tallystream.streaming.offset_folder import restart_word_count
+from tallystream.sources.records import DEFAULT_TOPIC, Subscription
+from tallystream.streaming.job import LIVE, CatchUpCutShort, Schedule
+from tallystream.streaming.resume import Restart, restart_word_count, resume_word_count
 from tallystream.streaming.word_count import run_stream_word_count
 
 _OUTPUT_HELP = "folder for the job's tables; give the same one again to carry on"
@@ -26,7 +25,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallystream").setLevel(logging.INFO)
-    return args.run(get_spark(args.app_name), args)
+    try:
+        return args.run(get_spark(args.app_name), args)
+    except CatchUpCutShort as cut:
+        logging.getLogger(__name__).error("%s", cut)
+        return 1
 
 
 def _stream_word_count(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -37,7 +40,7 @@ def _stream_word_count(spark: SparkSession, args: argparse.Namespace) -> int:
         source=args.source,
         endpoint=args.endpoint,
         kafka_options=dict(args.kafka_option),
-        schedule=Schedule(None if args.catch_up else args.interval, args.run_limit),
+        schedule=_schedule(args),
         old_json=args.old_json,
     )
     job.markers.read().show(truncate=False)
@@ -51,17 +54,25 @@ def _file_word_count(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _restart(spark: SparkSession, args: argparse.Namespace) -> int:
-    offsets, store = (
-        read_table_at(spark, path, table) if is_table_path(path) else read_folder(spark, path)
-        for path, table, read_folder in (
-            (args.offsets, "offset_files", read_offset_folder),
-            (args.store, "store_files", read_store_folder),
-        )
-    )
-    records = stream_topic(
-        spark, args.topic, source=args.source, endpoint=args.endpoint, options=dict(args.kafka_option), in_steps=False
-    )
-    restart = restart_word_count(records, offsets, store, args.output, args.topic, old_json=args.old_json)
+    return _report(restart_word_count(*_handover(spark, args), args.output, old_json=args.old_json))
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _report(resume_word_count(*_handover(spark, args), args.output, _schedule(args), old_json=args.old_json))
+
+
+def _handover(spark: SparkSession, args: argparse.Namespace) -> tuple[Subscription, DataFrame, DataFrame]:
+    subscription = Subscription(args.topic, args.source, args.endpoint, dict(args.kafka_option), args.partitions)
+    return subscription, open_offsets(spark, args.offsets), open_store(spark, args.store, args.topic)
+
+
+def _schedule(args: argparse.Namespace) -> Schedule:
+    if args.catch_up:
+        return Schedule(run_limit_s=args.run_limit)
+    return Schedule(args.interval, LIVE.run_limit_s if args.run_limit is None else args.run_limit)
+
+
+def _report(restart: Restart) -> int:
     outcome = "nothing was read" if restart.batch_time_ms is None else f"committed batch {restart.batch_time_ms}"
     print(f"Checkpoint status {restart.status}; {outcome}.")
     return 1 if restart.status == "corrupt" else 0
@@ -88,9 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("stream-word-count", help="count a topic's words per minute into a keyed store")
     _add_stream_arguments(command)
-    command.add_argument("--interval", type=float, default=LIVE.interval_s, help="seconds between deliveries")
-    command.add_argument("--run-limit", type=float, default=LIVE.run_limit_s, help="seconds after which to stop")
-    command.add_argument("--catch-up", action="store_true", help="stop as soon as no records are waiting")
+    _add_schedule_arguments(command)
     command.set_defaults(run=_stream_word_count)
 
     command = commands.add_parser("file-word-count", help="count the words of text files into a keyed store")
@@ -100,11 +109,14 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_file_word_count)
 
     command = commands.add_parser("restart", help="count a topic's backlog from where an offset folder points")
-    _add_stream_arguments(command)
-    command.add_argument("--offsets", required=True, help="offset folder, or offset_files table")
-    command.add_argument("--store", required=True, help="folder of store files, or store_files table")
+    _add_handover_arguments(command)
     command.set_defaults(run=_restart)
 
+    command = commands.add_parser("resume", help="carry on from an offset folder and a store, minute by minute")
+    _add_handover_arguments(command)
+    _add_schedule_arguments(command)
+    command.set_defaults(run=_resume)
+
     queries = commands.add_parser("query", help="run a named query").add_subparsers(required=True, metavar="name")
     for name, query in named_queries().items():
         summary = query.__doc__.splitlines()[0].replace("%", "%%")
@@ -122,6 +134,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_schedule_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--interval", type=float, default=LIVE.interval_s, help="seconds between deliveries")
+    command.add_argument("--run-limit", type=float, help="seconds after which to stop; an hour, or none to catch up")
+    command.add_argument("--catch-up", action="store_true", help="stop as soon as no records are waiting")
+
+
+def _add_handover_arguments(command: argparse.ArgumentParser) -> None:
+    _add_stream_arguments(command)
+    command.add_argument("--offsets", required=True, help="offset folder, offset_files table, or a job's output")
+    command.add_argument("--store", required=True, help="folder of store files, store_files table, or a job's output")
+    command.add_argument("--partitions", type=int, default=0, help="of the Kafka topic, if the checkpoint lacks some")
+
+
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="Parquet file or folder of topic_records")

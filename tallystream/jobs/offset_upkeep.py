@@ -1,5 +1,7 @@
 """Writing, importing and pruning the offset ledger and its markers, and replaying from it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallystream.operators import offset_dumps, offset_folder
 from tallystream.operators.batches import BATCH_KEY, count_message_words, with_batch_time
 from tallystream.operators.delivery import records_in_ranges
 from tallystream.operators.messages import RECORD_KEY
+from tallystream.operators.seek import may_be_in_ranges
 from tallystream.scratch import cached, pin
 from tallystream.sinks.merges import newest_group, newest_row
 from tallystream.sinks.table import TableSpec
@@ -17,8 +20,14 @@ LEDGER = TableSpec("ledger", SCHEMAS["offset_ledger"], newest_group(*BATCH_KEY))
 PRUNED_LEDGER = TableSpec("pruned_ledger", SCHEMAS["offset_ledger"])
 MARKERS = TableSpec("markers", "topic STRING, marker_ms BIGINT", newest_row("topic"))
 EXPORTED_OFFSET_FILES = TableSpec("exported_offset_files", "file_path STRING, file_text STRING")
-REJECTED_CHECKPOINTS = TableSpec("rejected_checkpoints", "file_path STRING, file_text STRING, reason STRING")
-REJECTED_DUMPS = TableSpec("rejected_dumps", f"{SCHEMAS['offset_dumps']}, reason STRING")
+REPAIRED_OFFSET_FILES = TableSpec("repaired_offset_files", "file_path STRING, file_text STRING", newest_row("file_path"))
+REJECTED_OFFSET_FILES = TableSpec(
+    "rejected_offset_files", "file_path STRING, file_text STRING, reason STRING", newest_row("file_path")
+)
+REJECTED_CHECKPOINTS = TableSpec(
+    "rejected_checkpoints", "file_path STRING, file_text STRING, reason STRING", newest_row("file_path")
+)
+REJECTED_DUMPS = TableSpec("rejected_dumps", f"{SCHEMAS['offset_dumps']}, reason STRING", newest_row("dump_id"))
 BACKFILLED_COUNTS = TableSpec(
     "backfilled_counts", "topic STRING, batch_time_ms BIGINT, word STRING, count BIGINT", newest_group(*BATCH_KEY)
 )
@@ -43,13 +52,13 @@ def import_checkpoints(files: DataFrame, output: str) -> DataFrame:
     """Load sound checkpoint files into the ledger, set the others aside, and return the ledger."""
     ledger = LEDGER.at(files.sparkSession, output)
     with cached(offset_folder.check_checkpoint_files(files)) as checked:
-        REJECTED_CHECKPOINTS.at(files.sparkSession, output).replace(checked.where("reason IS NOT NULL"))
+        REJECTED_CHECKPOINTS.at(files.sparkSession, output).append(checked.where("reason IS NOT NULL"))
         ledger.append(offset_folder.to_ledger(checked))
     return ledger.read()
 
 
 def export_offset_files(ledger: DataFrame, reports: DataFrame, output: str) -> DataFrame:
-    """Write the offset folder from which a file-based consumer resumes at the ledger's positions."""
+    """Write the offset folder from which `restart` or `resume` carries on at the ledger's positions."""
     ranges = pin(ledgers.handover_ranges(ledger, ledgers.markers(reports)))
     folder = EXPORTED_OFFSET_FILES.at(ledger.sparkSession, output)
     markers = offset_folder.marker_files(ledgers.last_batches(ranges))
@@ -57,10 +66,30 @@ def export_offset_files(ledger: DataFrame, reports: DataFrame, output: str) -> D
     return folder.read()
 
 
+def repair_offset_folder(files: DataFrame, output: str) -> DataFrame:
+    """Write the sound checkpoints and then the mended markers; set all that is left out or changed aside.
+
+    Returns (topic, claimed_ms, marker_ms, action). A marker that is dropped is stored without a text,
+    which readers take for none.
+    """
+    checkpoints = pin(offset_folder.check_restart_points(files))
+    markers = pin(offset_folder.mend_markers(files, checkpoints))
+    rejected = (
+        checkpoints.where("reason IS NOT NULL").select("file_path", "file_text", "reason"),
+        markers.where("action <> 'kept'").selectExpr("file_path", "file_text", "'marker_' || action"),
+        offset_folder.stray_files(files).selectExpr("file_path", "file_text", "'stray_file'"),
+    )
+    REJECTED_OFFSET_FILES.at(files.sparkSession, output).append(reduce(DataFrame.union, rejected))
+    folder = REPAIRED_OFFSET_FILES.at(files.sparkSession, output)
+    folder.append(checkpoints.where("reason IS NULL"))
+    folder.append(offset_folder.marker_files(markers))
+    return markers.select("topic", "claimed_ms", "marker_ms", "action")
+
+
 def import_dumps(dumps: DataFrame, output: str) -> DataFrame:
     """Set malformed dumps aside, and return the positions in the others."""
     checked = offset_dumps.check_dumps(dumps)
-    REJECTED_DUMPS.at(dumps.sparkSession, output).replace(checked.where("reason IS NOT NULL"))
+    REJECTED_DUMPS.at(dumps.sparkSession, output).append(checked.where("reason IS NOT NULL"))
     return offset_dumps.dump_positions(checked)
 
 
@@ -80,7 +109,7 @@ def backfill(records: DataFrame, ledger: DataFrame, reports: DataFrame, output:
     Markers are not touched, so a running consumer is not disturbed.
     """
     failed = pin(ledgers.ranges_by_outcome(ledger, reports, succeeded=False))
-    replayed = records_in_ranges(records.select(*RECORD_KEY, "msg_value"), failed)
+    replayed = records_in_ranges(records.where(may_be_in_ranges(failed)).select(*RECORD_KEY, "msg_value"), failed)
     # A row without a word for each batch makes even a batch without words replace its old output.
     counts = count_message_words(replayed, BATCH_KEY).unionByName(
         failed.select(*BATCH_KEY).distinct(), allowMissingColumns=True

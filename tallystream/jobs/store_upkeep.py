@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.count_records import to_plain_json, to_protobuf
 from tallystream.operators import count_writes, keyed_store
-from tallystream.scratch import cached
+from tallystream.operators.joins import Lookup
+from tallystream.scratch import cached, pin
+from tallystream.sinks.merges import newest_row
 from tallystream.sinks.table import TableSpec
 from tallystream.sources.tables import SCHEMAS
 
-KEYED_STORE = TableSpec("keyed_store", "row_key STRING, action STRING, has_binary BOOLEAN, proto BINARY, json BINARY")
-REJECTED_WRITES = TableSpec("rejected_writes", f"{SCHEMAS['count_writes']}, reason STRING")
+KEYED_STORE = TableSpec(
+    "keyed_store", "row_key STRING, action STRING, has_binary BOOLEAN, proto BINARY, json BINARY", newest_row("row_key")
+)
+REJECTED_WRITES = TableSpec("rejected_writes", f"{SCHEMAS['count_writes']}, reason STRING", newest_row("write_id"))
 LATEST_COUNTS = TableSpec("latest_counts", "out_name STRING, word STRING, count BIGINT, batch_time_ms BIGINT")
 STORE_HISTORY = TableSpec(
     "store_history",
@@ -27,20 +31,26 @@ REPAIRED_PAIRS = TableSpec(
 
 
 def quarantine_invalid_writes(writes: DataFrame, output: str) -> None:
-    """Set aside, with a reason, the writes that no count record can hold."""
-    REJECTED_WRITES.at(writes.sparkSession, output).replace(count_writes.invalid_writes(writes))
+    """Set aside, with a reason, the writes that no count record can hold. Those of earlier runs stay."""
+    REJECTED_WRITES.at(writes.sparkSession, output).append(count_writes.invalid_writes(writes).distinct())
 
 
 def apply_writes(writes: DataFrame, files: DataFrame, output: str) -> DataFrame:
     """Upsert the valid writes into the store and return it.
 
-    The first run starts from the `store_files` rows in `files`, later runs from the store they find.
+    The first run starts from the `store_files` rows in `files`. Later runs start from the store they
+    find, and write only the keys that they change. `action` says what this run did with a key.
     """
     store = KEYED_STORE.at(writes.sparkSession, output)
-    earlier = store.read() if store.exists() else keyed_store.pair_files(files)
     quarantine_invalid_writes(writes, output)
-    store.replace(keyed_store.upsert(earlier, count_writes.winning_records(writes)))
-    return store.read()
+    if not store.exists():
+        store.append(keyed_store.upsert(keyed_store.pair_files(files), count_writes.winning_records(writes)))
+        return store.read()
+    records = Lookup.of(count_writes.winning_records(writes))
+    changed = pin(keyed_store.upsert(records.join(store.read(), ["row_key"], "semi"), records.rows))
+    store.append(changed)
+    actions = changed.select("row_key", "action")
+    return store.read().drop("action").join(actions, "row_key", "left").fillna({"action": "kept"}).select(changed.columns)
 
 
 def snapshot_latest_counts(writes: DataFrame, output: str) -> DataFrame:

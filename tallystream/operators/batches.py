@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import BATCH_INTERVAL_MS, batch_time_ms
+from tallystream.functions.count_records import checked_count
 from tallystream.functions.text import words
 from tallystream.operators.ordered import top_per_group, up_to_here
 
@@ -35,6 +36,24 @@ def last_batch_counts(batch_counts: DataFrame) -> DataFrame:
     )
 
 
+def overwriting_counts(batched_records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Return the (topic, word, count, batch_time_ms) that some records change among the `stored` ones.
+
+    A count replaces that of an older batch, adds to that of the same, and yields to a newer. One that
+    no count record can hold fails the job, even if a later batch overwrites it.
+    """
+    counts = count_message_words(batched_records, BATCH_KEY).withColumn("count", checked_count("count"))
+    if stored is None:
+        return last_batch_counts(counts)
+    earlier = stored.selectExpr("topic", "word", "count AS stored_count", "batch_time_ms AS stored_ms")
+    return (
+        last_batch_counts(counts)
+        .join(earlier, ["topic", "word"], "left")
+        .where("stored_ms IS NULL OR stored_ms <= batch_time_ms")
+        .selectExpr("topic", "word", "count + if(stored_ms = batch_time_ms, stored_count, 0) AS count", "batch_time_ms")
+    )
+
+
 def top_words(records: DataFrame, k: int = 10) -> DataFrame:
     """Return the `k` most frequent words of each topic and batch; ties go to the lesser word."""
     counts = count_message_words(with_batch_time(records), BATCH_KEY)

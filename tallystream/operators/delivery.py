@@ -157,8 +157,8 @@ def plan_catch_up(records: DataFrame, positions: DataFrame, chunk_records: int =
     )
 
 
-def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Return each distinct record with the batch time of each of the distinct `ranges` that cover it.
+def records_in_ranges(records: DataFrame, ranges: DataFrame, label: str = "batch_time_ms") -> DataFrame:
+    """Return each distinct record with the `label` of each of the distinct `ranges` that cover it.
 
     Each range is filed under the cells it touches in a grid of about its own width, of which there
     is one for each power of 16. A record then meets only ranges that are near it, by equality, and
@@ -176,6 +176,6 @@ def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return (
         filed.join(probes, [*PARTITION_KEY, "grid", "cell"])
         .where("from_offset <= msg_offset AND msg_offset < until_offset")
-        .select("batch_time_ms", *records.columns)
+        .select(label, *records.columns)
         .distinct()
     )

@@ -39,10 +39,10 @@ def with_values(counts: DataFrame, *, old_json: bool = False) -> DataFrame:
     return checked.withColumns({"proto": count_records.to_protobuf(), "json": json})
 
 
-def to_files(entries: DataFrame) -> DataFrame:
-    """Lay (row_key, proto, json) rows out as two (file_name, file_bytes) rows each."""
+def to_files(entries: DataFrame, *carried: str) -> DataFrame:
+    """Lay (row_key, proto, json) rows out as two (file_name, file_bytes, `carried`) rows each."""
     return entries.selectExpr(
-        f"stack(2, row_key, proto, row_key || '{JSON_SUFFIX}', binary(json)) AS (file_name, file_bytes)"
+        f"stack(2, row_key, proto, row_key || '{JSON_SUFFIX}', binary(json)) AS (file_name, file_bytes)", *carried
     )
 
 

@@ -11,7 +11,7 @@ from tallystream.functions.strict_json import as_integer, as_string, object_arra
 from tallystream.operators.batches import BATCH_KEY
 from tallystream.operators.columns import with_column_once
 from tallystream.operators.joins import Lookup
-from tallystream.operators.ledger import LEDGER_COLUMNS, PARTITION_KEY
+from tallystream.operators.ledger import LEDGER_COLUMNS, PARTITION_KEY, last_batches
 from tallystream.operators.ordered import before_here, up_to_here
 from tallystream.operators.topic_log import with_idle_partitions
 from tallystream.scratch import pin
@@ -21,7 +21,8 @@ MARKERS = "markers/"
 
 # A range's integer fields in a checkpoint, and their columns in the ledger.
 _RANGE_FIELDS = {"partition": "partition_id", "fromOffset": "from_offset", "untilOffset": "until_offset"}
-_CHECKPOINT_NAME = rf"(?s)\A{CHECKPOINTS}([1-9][0-9]{{0,17}})_(.*)\z"
+_BATCH_TIME = "[1-9][0-9]{0,17}"
+_CHECKPOINT_NAME = rf"(?s)\A{CHECKPOINTS}({_BATCH_TIME})_(.*)\z"
 
 
 def check_checkpoint_files(files: DataFrame) -> DataFrame:
@@ -92,6 +93,44 @@ def resume_points(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def check_restart_points(files: DataFrame) -> DataFrame:
+    """Like `check_checkpoint_files`, but a checkpoint that lists no partition is no place to restart either."""
+    reason = "coalesce(reason, if(size(ranges) = 0, 'no_partition', NULL)) AS reason"
+    return check_checkpoint_files(files).selectExpr("file_path", "file_text", *BATCH_KEY, reason)
+
+
+def mend_markers(files: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Move each marker back to the nearest sound one of `check_restart_points`.
+
+    Returns (topic, file_path, file_text, claimed_ms, marker_ms, action). A marker never moves forward,
+    since later checkpoints may not have been committed.
+    """
+    stripped = F.btrim("file_text", F.lit(" \t\r\n"))
+    claims = Lookup.of(
+        files.where(F.col("file_path").startswith(MARKERS)).select(
+            F.substr("file_path", F.lit(len(MARKERS) + 1)).alias("topic"),
+            "file_path",
+            "file_text",
+            F.regexp_extract(stripped, rf"\A{_BATCH_TIME}\z", 0).try_cast("bigint").alias("claimed_ms"),
+        )
+    )
+    sound = checkpoints.where("reason IS NULL").select(*BATCH_KEY)
+    reachable = claims.select("topic", "claimed_ms").join(sound, ["topic"]).where("batch_time_ms <= claimed_ms")
+    action = """
+        CASE WHEN marker_ms IS NULL THEN 'reset'
+             WHEN marker_ms < claimed_ms THEN 'rewound'
+             WHEN file_text <> string(marker_ms) THEN 'trimmed'
+             ELSE 'kept'
+        END
+    """
+    return claims.rows.join(last_batches(reachable), "topic", "left").withColumn("action", F.expr(action))
+
+
+def stray_files(files: DataFrame) -> DataFrame:
+    """Keep the files that lie with neither the checkpoints nor the markers."""
+    return files.where(~F.col("file_path").startswith(CHECKPOINTS) & ~F.col("file_path").startswith(MARKERS))
+
+
 def chain_ranges(ranges: DataFrame) -> DataFrame:
     """Make each partition's ledger rows adjoin, with an empty range for every batch it sat out.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.jobs import offset_upkeep
-from tallystream.operators import batch_reports, delivery, ledger, offset_folder, topic_log
+from tallystream.operators import batch_reports, delivery, latency, ledger, offset_folder, topic_log
 from tallystream.scratch import output_folder
 from tallystream.sources.tables import read_table
 
@@ -198,6 +198,25 @@ def batch_duration_model(spark: SparkSession, tables: str) -> DataFrame:
     return batch_reports.duration_model(_reports(spark, tables), _ledger(spark, tables))
 
 
+def end_to_end_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure how long records wait until a successful batch has stored their counts.
+
+    One row per topic and ten minutes of arrivals, with how many records are `stored` and their exact
+    median, 99th percentile and longest wait. Stops and replays count as waiting.
+    """
+    return latency.latency_by_interval(_records(spark, tables), _ledger(spark, tables), _reports(spark, tables))
+
+
+def repair_offset_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Mend an offset folder, so that a restart replays a few batches instead of failing or starting over.
+
+    One row per marker, which is 'kept', 'trimmed' of white space, 'rewound' to the nearest sound
+    checkpoint or, without one, 'reset'. Give `output` to `restart` or `resume` as their offsets.
+    """
+    files = read_table(spark, tables, "offset_files", spread=True)
+    return offset_upkeep.repair_offset_folder(files, output_folder(spark, output))
+
+
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "topic_records")
 

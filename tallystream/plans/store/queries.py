@@ -71,9 +71,11 @@ def store_history(spark: SparkSession, tables: str, output: str | None = None) -
 def store_as_of(spark: SparkSession, tables: str, batch_time_ms: int | None = None) -> DataFrame:
     """Show the counts as they stood after a batch, to roll back to.
 
-    One row per prefix and word. Without `batch_time_ms`, only the newest batch is undone.
+    One row per prefix and word, from its last write that the store could hold. Without
+    `batch_time_ms`, only the newest batch is undone.
     """
-    return count_writes.latest_counts(count_writes.up_to_batch(_writes(spark, tables), batch_time_ms))
+    writes = count_writes.up_to_batch(_writes(spark, tables), batch_time_ms)
+    return count_writes.latest_counts(count_writes.valid_writes(writes))
 
 
 def decode_protobuf_store(spark: SparkSession, tables: str) -> DataFrame:

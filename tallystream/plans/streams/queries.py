@@ -11,9 +11,9 @@ from tallystream.operators.keyed_store import JSON_SUFFIX, known_words
 from tallystream.operators.messages import MESSAGE_FIELDS, RECORD_KEY
 from tallystream.plans.offsets.queries import resume_offsets
 from tallystream.scratch import output_folder
-from tallystream.sources.records import DEFAULT_TOPIC, stream_table, subscribe
+from tallystream.sources.records import DEFAULT_TOPIC, Subscription, stream_table, subscribe
 from tallystream.sources.tables import read_table, table_path
-from tallystream.streaming import counts, landing, monitors, offset_folder, word_count
+from tallystream.streaming import counts, landing, monitors, offset_folder, resume, word_count
 from tallystream.streaming.job import CATCH_UP
 
 _RAW_RECORD = [*RECORD_KEY, "msg_key", "hex(msg_value) AS value_hex"]
@@ -53,18 +53,25 @@ def stream_restart_job(
     Everything unread is counted as one batch. One row per binary file of the resulting store;
     `rewritten` marks those written now.
     """
-    restart = offset_folder.restart_word_count(
-        stream_table(spark, tables, in_steps=False),
-        read_table(spark, tables, "offset_files"),
-        read_table(spark, tables, "store_files"),
-        output_folder(spark, output),
-        topic,
-    )
+    restart = resume.restart_word_count(*_stopped_consumer(spark, tables, topic), output_folder(spark, output))
     rewritten = F.coalesce(F.col("batch_time_ms") == restart.batch_time_ms, F.lit(False))
     binary_files = restart.store.read(~F.col("file_name").endswith(JSON_SUFFIX))
     return binary_files.select("file_name", rewritten.alias("rewritten"), F.hex("file_bytes").alias("proto_hex"))
 
 
+def stream_resume_job(
+    spark: SparkSession, tables: str, output: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Carry on where a stopped consumer's offset folder points, counting minute by minute into its store.
+
+    One row per key with a binary value. `batch_time_ms` is the last batch that wrote it, or null for a
+    key that is as the consumer left it. The `resume` command runs the same job without stopping.
+    """
+    resumed = resume.resume_word_count(*_stopped_consumer(spark, tables, topic), output_folder(spark, output), CATCH_UP)
+    binary_files = resumed.store.read(~F.col("file_name").endswith(JSON_SUFFIX))
+    return binary_files.selectExpr("file_name AS row_key", "batch_time_ms", "hex(file_bytes) AS proto_hex")
+
+
 def stream_checkpoint_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the offset folder that a consumer of all topics would have.
 
@@ -81,8 +88,8 @@ def topic_stream(spark: SparkSession, tables: str, output: str | None = None, to
     Every row is landed once, redeliveries and invalid bytes included, so that other jobs can be
     replayed from the archive.
     """
-    records = subscribe(stream_table(spark, tables), topic)
-    return landing.land_records(records, output_folder(spark, output)).selectExpr(*_RAW_RECORD)
+    landed = landing.land_records(stream_table(spark, tables), output_folder(spark, output), topic=topic)
+    return landed.selectExpr(*_RAW_RECORD)
 
 
 def topic_stream_from(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -122,6 +129,18 @@ def batch_word_count(spark: SparkSession, tables: str, output: str | None = None
     return job.run(stream_table(spark, tables, spread=True)).counts.read()
 
 
+def stream_running_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Prove that the running totals survive a restart.
+
+    The job is stopped when it has stored a delivery's totals but Spark has not noted that yet, and a
+    new job finishes from what is on disk. One row per topic and word, as from `update_running_totals`.
+    """
+    output = output_folder(spark, output)
+    stopping = counts.RunningTotalsJob(spark, output, spark.sparkContext.defaultParallelism)
+    stopping.rehearse_stop(stream_table(spark, tables, spread=True))
+    return counts.RunningTotalsJob(spark, output).run(stream_table(spark, tables, spread=True)).totals.read()
+
+
 def update_running_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring each topic's all-time word counts up to date.
 
@@ -157,7 +176,7 @@ def stream_keyword_alerts(
 
     One row per topic and batch where at least 3 messages, and at least a third of all, hold it.
     """
-    job = monitors.KeywordAlertsJob(spark, output_folder(spark, output), keyword)
+    job = monitors.KeywordAlertsJob(spark, output_folder(spark, output), keyword).tied_to(keyword=keyword)
     return job.run(stream_table(spark, tables)).alerts()
 
 
@@ -188,3 +207,8 @@ def approx_heavy_words(spark: SparkSession, tables: str, output: str | None = No
     """
     job = monitors.HeavyWordsJob(spark, output_folder(spark, output))
     return job.run(stream_table(spark, tables, spread=True)).heavy_words()
+
+
+def _stopped_consumer(spark: SparkSession, tables: str, topic: str) -> tuple[Subscription, DataFrame, DataFrame]:
+    subscription = Subscription(topic, source=table_path(tables, "topic_records"))
+    return subscription, read_table(spark, tables, "offset_files"), read_table(spark, tables, "store_files")

@@ -105,10 +105,18 @@ def message_templates(spark: SparkSession, tables: str, min_messages: int = 5) -
     """Reduce the messages to their forms, like `user <*> signed in`, and chart each form over time.
 
     One row per form and batch. Messages whose form has fewer than `min_messages` are pooled as `<free
-    text>`.
+    text>`. Blank values, broken JSON and JSON without a text have rows of their own.
     """
     return templates.count_templates(_records(spark, tables), min_messages)
 
 
+def service_templates(spark: SparkSession, tables: str, min_messages: int = 5) -> DataFrame:
+    """Chart the forms of the services' messages over time, to see when a wording appears or stops.
+
+    As `message_templates`, over `service_records`, whose variable parts are mostly words.
+    """
+    return templates.count_templates(read_table(spark, tables, "service_records", spread=True), min_messages)
+
+
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "topic_records", spread=True)

@@ -1,47 +1,72 @@
 """The record stream, from Parquet files or from Kafka, with the columns of `topic_records`."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.filesystem import is_file
+from tallystream.operators.ledger import EARLIEST
+from tallystream.operators.seek import may_be_unread
 from tallystream.sources.tables import SCHEMAS, spread_if_small, table_path
 
 DEFAULT_TOPIC = "test-wordcount"
 
 _DELIVERY_BYTES_PER_CORE = 256 * 1024 * 1024
 _KAFKA_LOG_APPEND_TIME = 1
+_MAX_KAFKA_PARTITIONS = 100_000
 
 
-def stream_topic(
-    spark: SparkSession,
-    topic: str,
-    *,
-    source: str | None = None,
-    endpoint: str | None = None,
-    options: Mapping[str, str] | None = None,
-    in_steps: bool = True,
-) -> DataFrame:
-    """Stream one topic from Parquet files at `source` or, with its `options`, from Kafka at `endpoint`."""
-    if (source is None) == (endpoint is None):
-        raise ValueError("Give either a source or an endpoint.")
-    if source is None:
-        return stream_kafka(spark, endpoint, topic, options)
-    return subscribe(stream_files(spark, source, in_steps=in_steps), topic)
+@dataclass(frozen=True)
+class Subscription:
+    """One topic, from Parquet files at `source` or, with its `options`, from Kafka at `endpoint`."""
+
+    topic: str = DEFAULT_TOPIC
+    source: str | None = None
+    endpoint: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    partitions: int = 0
+    """How many partitions the Kafka topic has; needed only if the last of them have no position."""
+
+    def __post_init__(self):
+        if (self.source is None) == (self.endpoint is None):
+            raise ValueError("Give either a source or an endpoint.")
 
+    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
+        """Stream the topic, seeking to (topic, partition_id, next_offset) `positions`.
 
-def stream_files(spark: SparkSession, path: str, *, in_steps: bool = True) -> DataFrame:
+        Kafka starts exactly there. Files may still give some earlier records.
+        """
+        if self.source is None:
+            start = {} if positions is None else {"startingOffsets": self.starting_offsets(positions)}
+            return stream_kafka(spark, self.endpoint, self.topic, {**self.options, **start})
+        records = subscribe(stream_files(spark, self.source), self.topic)
+        return records if positions is None else records.where(may_be_unread(positions))
+
+    def starting_offsets(self, positions: DataFrame) -> str:
+        """Return Kafka's `startingOffsets`. It must list every partition, so the others start at the earliest."""
+        own = subscribe(positions, self.topic).select("partition_id", "next_offset")
+        listed = dict(own.take(_MAX_KAFKA_PARTITIONS + 1))
+        if not listed:
+            return "earliest"
+        partitions = max(self.partitions, max(listed) + 1)
+        if min(listed) < 0 or partitions > _MAX_KAFKA_PARTITIONS:
+            raise ValueError(f"The positions of {self.topic} name partitions that no Kafka topic has.")
+        return json.dumps({self.topic: {number: listed.get(number, EARLIEST) for number in range(partitions)}})
+
+
+def stream_files(spark: SparkSession, path: str) -> DataFrame:
     """Stream a Parquet file, or a folder in which Parquet files keep landing.
 
-    With `in_steps`, a backlog is cut into deliveries sized to the cluster, so that a failure
-    repeats one step and not the whole catch-up. Otherwise all waiting files come at once.
+    A backlog is cut into deliveries sized to the cluster, so that a failure repeats one step and not
+    the whole catch-up.
     """
     # By default Spark silently ignores a file that lands with a modification time a week old.
     reader = spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFileAge", "36500d")
-    if in_steps:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _DELIVERY_BYTES_PER_CORE)
+    reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _DELIVERY_BYTES_PER_CORE)
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
@@ -49,12 +74,10 @@ def stream_files(spark: SparkSession, path: str, *, in_steps: bool = True) -> Da
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, tables: str, *, spread: bool = False, in_steps: bool = True
-) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, *, spread: bool = False) -> DataFrame:
     """Stream the `topic_records` table in the folder `tables`; `spread` is as in `read_table`."""
     path = table_path(tables, "topic_records")
-    records = stream_files(spark, path, in_steps=in_steps)
+    records = stream_files(spark, path)
     return spread_if_small(records, path, "topic_records") if spread else records
 
 

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.filesystem import parquet_scan_width
 
+_RECORDS = (
+    "msg_key STRING, msg_value BINARY, topic STRING, partition_id BIGINT, msg_offset BIGINT, "
+    "created_at TIMESTAMP, arrived_at TIMESTAMP"
+)
+
 SCHEMAS = {
-    "topic_records": (
-        "msg_key STRING, msg_value BINARY, topic STRING, partition_id BIGINT, msg_offset BIGINT, "
-        "created_at TIMESTAMP, arrived_at TIMESTAMP"
-    ),
+    "topic_records": _RECORDS,
+    "service_records": _RECORDS,
     "text_files": "file_path STRING, file_text STRING, modified_at TIMESTAMP",
     "documents": "doc_id BIGINT, text STRING",
     "offset_files": "file_path STRING, file_text STRING, modified_at TIMESTAMP",

@@ -1,5 +1,6 @@
 """Other ways to count a stream's words: per batch, cumulatively, by producer time, or once each."""
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tallystream.session import session_conf
 from tallystream.sinks.merges import newest_row, summed
 from tallystream.sinks.table import TableSpec
 from tallystream.sources.tables import SCHEMAS
-from tallystream.streaming.job import CATCH_UP, Schedule, StreamJob, first_sightings
+from tallystream.streaming.job import CATCH_UP, Schedule, StreamJob, among_values_of, first_sightings
 
 BATCH_COUNTS = TableSpec(
     "batch_counts", "topic STRING, batch_time_ms BIGINT, word STRING, count BIGINT", summed(*BATCH_KEY, "word")
@@ -31,7 +32,10 @@ UNTIMELY_RECORDS = TableSpec("untimely_records", f"{SCHEMAS['topic_records']}, r
 DEDUPLICATED_COUNTS = TableSpec(
     "deduplicated_counts", "topic STRING, word STRING, count BIGINT, messages BIGINT", summed("topic", "word")
 )
-SEEN_MESSAGES = TableSpec("seen_messages", "digest BINARY, created_at TIMESTAMP")
+SEEN_MESSAGES = TableSpec("seen_messages", "digest BINARY, hour_ms BIGINT", partition_by=("hour_ms",))
+
+# Stands for the hour of a message without a creation time; no real hour starts then.
+_NO_HOUR = -1
 
 # A vocabulary outgrows the executors' heaps, where Spark keeps state by default.
 _STATE_ON_DISK = {
@@ -111,6 +115,7 @@ class EventTimeCountsJob(StreamJob):
         self.untimely = self.keep(UNTIMELY_RECORDS)
         self._panes = self.keep(PANE_COUNTS)
         self._slide_ms, self._panes_per_window, self._max_delay_ms = slide_ms, panes_per_window, max_delay_ms
+        self.tied_to(slide_ms=slide_ms, max_delay_ms=max_delay_ms)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         is_late = F.unix_micros("arrived_at") - F.unix_micros("created_at") > self._max_delay_ms * 1000
@@ -135,7 +140,8 @@ class DeduplicatedCountsJob(StreamJob):
     """Keeps in `counts` each topic's word totals over distinct messages.
 
     A message is its topic, key, creation time and value, so a producer's retry under a new offset is
-    recognised like a redelivery. Only a SHA-256 digest of each message is remembered.
+    recognised like a redelivery. Only a SHA-256 digest of each message is remembered, filed under
+    the hour of its creation, so that a delivery reads only the hours it touches.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -145,10 +151,13 @@ class DeduplicatedCountsJob(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         identity = "to_json(struct(binary(topic), binary(msg_key), unix_micros(created_at), sha2(msg_value, 256)))"
-        return records.selectExpr("topic", "created_at", "msg_value", f"unhex(sha2({identity}, 256)) AS digest")
+        hour_ms = F.coalesce(interval_start_ms(F.col("created_at"), 60 * MINUTE_MS), F.lit(_NO_HOUR))
+        digest = F.expr(f"unhex(sha2({identity}, 256))")
+        return records.select("topic", "msg_value", hour_ms.alias("hour_ms"), digest.alias("digest"))
 
     def apply(self, delivery: DataFrame, token: str) -> None:
-        with cached(first_sightings(delivery, [self._seen], ["digest"], "created_at")) as fresh:
+        same_hours = partial(among_values_of, column="hour_ms")
+        with cached(first_sightings(delivery, [self._seen], ["digest"], same_hours)) as fresh:
             # Counts go first: once the digests are stored, a repeated delivery finds nothing fresh.
             self.counts.append(count_words_and_holders(fresh, "msg_value", "messages", ["topic"]), token)
             self._seen.append(fresh, token)

@@ -1,28 +1,39 @@
 """What all streaming jobs share: running a query, and recognising rows seen before."""
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallystream.filesystem import list_names
+from tallystream.filesystem import list_names, write_once
 from tallystream.sinks.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
+_REHEARSED_STOP = "Rehearsed stop before Spark's commit"
+_MAX_LISTED_VALUES = 1000
+
+
+class CatchUpCutShort(RuntimeError):
+    """A job that was to take all waiting records reached its run limit first."""
+
 
 @dataclass(frozen=True)
 class Schedule:
     """When a job takes deliveries and when it ends.
 
     Without `interval_s` it takes what is waiting and ends. With `run_limit_s` it ends after that
-    time at the latest; a delivery that is cut short is made again by the next run.
+    time at the latest; a delivery that is cut short is made again by the next run. A catch-up that
+    ends that way raises `CatchUpCutShort`.
     """
 
     interval_s: float | None = None
@@ -41,9 +52,18 @@ def run_query(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) ->
         writer = writer.trigger(processingTime=f"{round(schedule.interval_s * 1000)} milliseconds")
     query = writer.option("checkpointLocation", checkpoint).start()
     try:
-        query.awaitTermination(schedule.run_limit_s)
+        has_ended = query.awaitTermination(schedule.run_limit_s)
     finally:
         query.stop()
+    if schedule.interval_s is None and schedule.run_limit_s is not None and not has_ended:
+        raise CatchUpCutShort(f"Not caught up after {schedule.run_limit_s} s; run the job again to carry on.")
+
+
+def tie_to_options(spark: SparkSession, checkpoint: str, **options: str | int | bool | None) -> None:
+    """Note a job's options beside its checkpoint, and refuse other ones than its first run had."""
+    first = json.loads(write_once(spark, f"{checkpoint}_options.json", json.dumps(options)))
+    if first != options:
+        raise ValueError(f"{checkpoint} was begun with {first}, not {options}; use a new output folder.")
 
 
 class StreamJob(ABC):
@@ -61,12 +81,18 @@ class StreamJob(ABC):
         self.checkpoint = f"{output.rstrip('/')}/{name}_checkpoint"
         self._output = output
         self._tables: list[Table] = []
+        self._stops_early = False
 
     def keep(self, spec: TableSpec) -> Table:
         """Open a table in the output folder as one that this job writes."""
         self._tables.append(spec.at(self.spark, self._output))
         return self._tables[-1]
 
+    def tied_to(self, **options: str | int | bool | None) -> Self:
+        """Name what decides the job's results, such as its topic, so that no later run changes it."""
+        tie_to_options(self.spark, self.checkpoint, **options)
+        return self
+
     def prepare(self, records: DataFrame) -> DataFrame:
         """Transform the stream. Only filters and projections made here reach the source."""
         return records
@@ -75,35 +101,67 @@ class StreamJob(ABC):
     def apply(self, delivery: DataFrame, token: str) -> None:
         """Write one delivery's effect, passing `token` with every write that must not be repeated."""
 
+    def has_deliveries(self) -> bool:
+        """Tell whether the output folder holds anything that a delivery wrote."""
+        return any(table.exists() for table in self._tables)
+
     def run(self, records: DataFrame, schedule: Schedule = CATCH_UP) -> Self:
         """Consume a stream of `topic_records`, and return the job so that its tables can be read."""
-        if not list_names(self.spark, self.checkpoint) and any(table.exists() for table in self._tables):
+        if not list_names(self.spark, self.checkpoint) and self.has_deliveries():
             # Deliveries would be numbered from 0 again, and be taken for ones already written.
             raise RuntimeError(f"{self.checkpoint} is missing but the job's tables are not; use a new output folder.")
         writer = self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
-        run_query(writer, self.checkpoint, schedule)
+        with ExitStack() as tables:
+            for table in self._tables:
+                tables.enter_context(table.as_only_writer())
+            run_query(writer, self.checkpoint, schedule)
         return self
 
+    def rehearse_stop(self, records: DataFrame) -> None:
+        """Write one delivery and stop before Spark notes it, to prove that the next run doesn't count it twice."""
+        self._stops_early = True
+        try:
+            self.run(records)
+        except StreamingQueryException as error:
+            if _REHEARSED_STOP not in str(error):
+                raise
+        finally:
+            self._stops_early = False
+
     def _deliver(self, delivery: DataFrame, number: int) -> None:
         started = time.monotonic()
         self.apply(delivery, f"delivery-{number}")
+        if self._stops_early:
+            raise RuntimeError(_REHEARSED_STOP)
         logger.info("%s applied delivery %d in %.1f s.", type(self).__name__, number, time.monotonic() - started)
 
 
-def first_sightings(delivery: DataFrame, seen: Sequence[Table], keys: list[str], stamp: str) -> DataFrame:
+def first_sightings(
+    delivery: DataFrame, seen: Sequence[Table], keys: list[str], nearby: Callable[[DataFrame], Column]
+) -> DataFrame:
     """Keep one row for each value of `keys` that none of the `seen` tables has.
 
-    Copies must agree in the timestamp `stamp`. Only stored rows from the delivery's own span of time
-    can then match, and Parquet statistics skip the rest, so nothing ever has to be forgotten. Unlike
-    a streaming `dropDuplicates`, this also combines copies before the shuffle.
+    `nearby` gives a filter that every copy of a delivered row passes. The scan skips the other stored
+    rows, so nothing ever has to be forgotten. Unlike a streaming `dropDuplicates`, this also combines
+    copies before the shuffle.
     """
     fresh = delivery.dropDuplicates(keys)
     seen = [table for table in seen if table.exists()]
     if not seen:
         return fresh
-    span = delivery.agg(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
-    earliest, latest = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    may_match = nearby(delivery)
     for table in seen:
-        nearby = table.read(F.col(stamp).between(earliest, latest) | F.col(stamp).isNull())
-        fresh = fresh.join(nearby.select(*keys), keys, "anti")
+        fresh = fresh.join(table.read(may_match).select(*keys), keys, "anti")
     return fresh
+
+
+def in_span_of(rows: DataFrame, stamp: str) -> Column:
+    """A filter for the span of a timestamp column that is never null."""
+    span = rows.agg(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
+    return F.col(stamp).between(*(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span))
+
+
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values of a column that is never null. If they are too many to list, all pass."""
+    values = [value for (value,) in rows.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= _MAX_LISTED_VALUES else F.lit(True)

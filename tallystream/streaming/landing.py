@@ -1,17 +1,21 @@
 """Jobs that land records in tables: raw, from committed positions, parsed, or compacted by key."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.joins import Lookup
 from tallystream.operators.ledger import unread_records
 from tallystream.operators.messages import RECORD_KEY, parse_messages
+from tallystream.operators.seek import may_be_unread
 from tallystream.operators.topic_log import latest_per_key
 from tallystream.scratch import cached
 from tallystream.session import session_conf
 from tallystream.sinks.table import SKIPPABLE_TIMESTAMPS, TableSpec
+from tallystream.sources.records import subscribe
 from tallystream.sources.tables import SCHEMAS
-from tallystream.streaming.job import CATCH_UP, Schedule, StreamJob, first_sightings, run_query
+from tallystream.streaming.job import CATCH_UP, Schedule, StreamJob, first_sightings, in_span_of, run_query, tie_to_options
 
 UNREAD_RECORDS = TableSpec("unread_records", SCHEMAS["topic_records"])
 MESSAGES = TableSpec(
@@ -27,9 +31,12 @@ LATEST_VALUES = TableSpec(
 )
 
 
-def land_records(records: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> DataFrame:
-    """Append a stream's records unchanged to a Parquet table, exactly once, and return the table."""
+def land_records(records: DataFrame, output: str, schedule: Schedule = CATCH_UP, topic: str | None = None) -> DataFrame:
+    """Append a stream's records, or one `topic`'s, unchanged to a Parquet table, exactly once, and return it."""
     path = f"{output.rstrip('/')}/landed_records"
+    tie_to_options(records.sparkSession, f"{path}_checkpoint", topic=topic)
+    if topic is not None:
+        records = subscribe(records, topic)
     with session_conf(records.sparkSession, SKIPPABLE_TIMESTAMPS):
         run_query(records.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", schedule)
     return records.sparkSession.read.schema(records.schema).parquet(path)
@@ -44,6 +51,9 @@ class TakeOverJob(StreamJob):
         # Fixed before the stream starts, so that later commits don't move the line under it.
         self._start = Lookup.of(positions)
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return records.where(may_be_unread(self._start.rows))
+
     def apply(self, delivery: DataFrame, token: str) -> None:
         self.records.append(unread_records(delivery, self._start), token)
 
@@ -57,7 +67,8 @@ class JsonIngestJob(StreamJob):
         self.rejected = self.keep(REJECTED_MESSAGES)
 
     def apply(self, delivery: DataFrame, token: str) -> None:
-        fresh = first_sightings(delivery, [self.messages, self.rejected], RECORD_KEY, "arrived_at")
+        same_span = partial(in_span_of, stamp="arrived_at")
+        fresh = first_sightings(delivery, [self.messages, self.rejected], RECORD_KEY, same_span)
         rejected_bytes = F.when(F.col("status") != "ok", F.col("msg_value"))
         with cached(parse_messages(fresh).withColumn("msg_value", rejected_bytes)) as parsed:
             self.messages.append(parsed.where("status = 'ok'"), token)

@@ -1,33 +1,23 @@
-"""Keeping an offset folder for a running stream, and restarting a word count from one."""
-
-import logging
-import re
-from dataclasses import dataclass
+"""Keeping an offset folder for a running stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions.clock import BATCH_INTERVAL_MS
-from tallystream.operators import keyed_store, offset_folder
 from tallystream.operators import ledger as ledgers
+from tallystream.operators import offset_folder
 from tallystream.operators.batches import with_batch_time
-from tallystream.operators.counts import count_words
 from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import RECORD_KEY
-from tallystream.scratch import cached, output_folder, pin
-from tallystream.sinks.merges import newest_row
-from tallystream.sinks.table import Table, TableSpec
-from tallystream.sources.records import DEFAULT_TOPIC, subscribe
+from tallystream.scratch import pin
+from tallystream.sinks.merges import newest_group, newest_row
+from tallystream.sinks.table import TableSpec
 from tallystream.sources.tables import SCHEMAS
 from tallystream.streaming.job import StreamJob
 
-logger = logging.getLogger(__name__)
-
 OFFSET_FOLDER = TableSpec("offset_folder", "file_path STRING, file_text STRING", newest_row("file_path"))
-STORE_COPY = TableSpec(
-    "store_copy", "file_name STRING, file_bytes BINARY, batch_time_ms BIGINT", newest_row("file_name")
-)
-_SEEN_RANGES = TableSpec("seen_ranges", SCHEMAS["offset_ledger"], ledgers.widen_ranges)
+SEEN_RANGES = TableSpec("seen_ranges", SCHEMAS["offset_ledger"], ledgers.widen_ranges)
+# Each topic's last batch, and all earlier ones folded into one: all that a delivery in order needs.
+_STANDING_RANGES = TableSpec("standing_ranges", SCHEMAS["offset_ledger"], newest_group("topic"))
 
 _BEFORE_ALL_BATCHES = -(2**62)
 
@@ -35,10 +25,11 @@ _BEFORE_ALL_BATCHES = -(2**62)
 class OffsetFolderJob(StreamJob):
     """Keeps in `folder` a checkpoint for each topic and batch, and a marker for each topic."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "offset_folder")
+    def __init__(self, spark: SparkSession, output: str, name: str = "offset_folder"):
+        super().__init__(spark, output, name)
         self.folder = self.keep(OFFSET_FOLDER)
-        self._seen = self.keep(_SEEN_RANGES)
+        self._seen = self.keep(SEEN_RANGES)
+        self._standing = self.keep(_STANDING_RANGES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_batch_time(records).select(*RECORD_KEY, "batch_time_ms")
@@ -46,10 +37,20 @@ class OffsetFolderJob(StreamJob):
     def apply(self, delivery: DataFrame, token: str) -> None:
         delivered = pin(ledgers.offset_ranges(delivery))
         self._seen.append(delivered, token)
-        affected = self._affected_ranges(delivered)
-        chained = offset_folder.chain_ranges(affected).where(F.col("batch_time_ms") != _BEFORE_ALL_BATCHES)
-        self.folder.append(offset_folder.checkpoint_files(chained), f"{token}-checkpoints")
-        self.folder.append(offset_folder.marker_files(ledgers.last_batches(affected)), f"{token}-markers")
+        affected = pin(self._affected_ranges(delivered))
+        chained = offset_folder.chain_ranges(self.with_start(affected)).where(f"batch_time_ms <> {_BEFORE_ALL_BATCHES}")
+        markers = ledgers.last_batches(affected)
+        self.commit(delivery, offset_folder.checkpoint_files(chained), offset_folder.marker_files(markers), token)
+        self._standing.append(_folded(affected, Lookup.of(markers.toDF("topic", "since_ms"))), token)
+
+    def with_start(self, ranges: DataFrame) -> DataFrame:
+        """Add where the partitions stood before the job's first batch. This job starts from nothing."""
+        return ranges
+
+    def commit(self, delivery: DataFrame, checkpoints: DataFrame, markers: DataFrame, token: str) -> None:
+        """Write the files that a delivery changes, the markers last."""
+        self.folder.append(checkpoints, f"{token}-checkpoints")
+        self.folder.append(markers, f"{token}-markers")
 
     def positions(self) -> DataFrame:
         """Read the folder as a restart would: (topic, partition_id, next_offset)."""
@@ -58,94 +59,27 @@ class OffsetFolderJob(StreamJob):
     def _affected_ranges(self, delivered: DataFrame) -> DataFrame:
         """Return the ranges from each topic's oldest delivered batch on, whose checkpoints change.
 
-        All batches before that are folded into one, which tells where each partition stood.
+        All batches before that are folded into one, which tells where each partition stood. Only
+        records for a batch before their topic's last make it necessary to read the history.
         """
+        if not self._standing.exists():
+            return delivered
         since = Lookup.of(delivered.groupBy("topic").agg(F.min("batch_time_ms").alias("since_ms")))
-        folded_time = F.expr(f"if(batch_time_ms < since_ms, {_BEFORE_ALL_BATCHES}, batch_time_ms)")
-        seen = since.join(self._seen.read(), ["topic"]).withColumn("batch_time_ms", folded_time)
-        return ledgers.widen_ranges(seen)
-
-
-@dataclass(frozen=True)
-class Restart:
-    """What a restart found and did."""
-
-    status: str
-    """The state of the committed checkpoint: 'sound', 'no_marker', 'no_checkpoint' or 'corrupt'."""
-
-    batch_time_ms: int | None
-    """The batch that took the backlog; None if nothing was read."""
-
-    store: Table
-    """The store's files; `batch_time_ms` is null for those that no restart has written."""
-
-    folder: Table
-    """The checkpoints and markers that restarts have added."""
-
-
-def restart_word_count(
-    records: DataFrame,
-    offset_files: DataFrame,
-    store_files: DataFrame,
-    output: str,
-    topic: str = DEFAULT_TOPIC,
-    *,
-    old_json: bool = False,
-) -> Restart:
-    """Count a topic's backlog as one batch, and merge the counts into a copy of the store.
-
-    `records` is a stream that delivers all it has at once. The offset folder alone says where the
-    backlog starts: `offset_files`, overlaid with what earlier restarts wrote to `output`. If the
-    committed checkpoint is corrupt, that is reported and nothing is read.
-    """
-    spark = records.sparkSession
-    store, folder = STORE_COPY.at(spark, output), OFFSET_FOLDER.at(spark, output)
-    store.append(store_files.withColumn("batch_time_ms", F.lit(None)), token="copy")
-
-    files = offset_files.select("file_path", "file_text")
-    if folder.exists():
-        files = files.join(folder.read(), "file_path", "anti").unionByName(folder.read())
-    marked = offset_folder.marked_checkpoints(files.where(F.col("file_path").endswith(topic)))
-    marked = marked.where(F.col("topic") == topic)
-    status, marker, reason = marked.select("status", "marker", "reason").first() or ("no_marker", "", None)
-    if status == "corrupt":
-        logger.error("Topic %s is not restarted: its checkpoint %r is corrupt (%s).", topic, marker, reason)
-        return Restart(status, None, store, folder)
-
-    job = _BacklogJob(store, folder, Lookup.of(offset_folder.committed_positions(marked)), marker, old_json)
-    return Restart(status, job.run(subscribe(records, topic)).batch_time_ms, store, folder)
-
-
-class _BacklogJob(StreamJob):
-    def __init__(self, store: Table, folder: Table, start: Lookup, marker: str, old_json: bool):
-        spark = start.rows.sparkSession
-        # Spark's own checkpoint is thrown away, so that it can't disagree with the offset folder.
-        super().__init__(spark, output_folder(spark), "backlog")
-        self._store, self._folder, self._start, self._old_json = store, folder, start, old_json
-        self._marker_ms = int(marker) if re.fullmatch("[0-9]{1,18}", marker) else None
-        self.batch_time_ms: int | None = None
+        standing = self._standing.read()
+        is_in_order = since.join(standing, ["topic"]).where("since_ms < batch_time_ms").isEmpty()
+        return _folded(standing.unionByName(delivered) if is_in_order else self._seen.read(), since)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return with_batch_time(records).select(*RECORD_KEY, "batch_time_ms", "msg_value")
 
-    def apply(self, delivery: DataFrame, token: str) -> None:
-        if self.batch_time_ms is not None:
-            raise ValueError("The backlog must come in one delivery; stream it without a rate limit.")
-        with cached(ledgers.unread_records(delivery, self._start)) as backlog:
-            read = pin(ledgers.offset_ranges(backlog))
-            last_batch_ms = read.agg(F.max("batch_time_ms")).first()[0]
-            if last_batch_ms is None:
-                return
-            # Under the old marker's name, the new checkpoint would count as committed too early.
-            is_new = self._marker_ms is None or last_batch_ms > self._marker_ms
-            self.batch_time_ms = last_batch_ms if is_new else self._marker_ms + BATCH_INTERVAL_MS
-            batch = {"batch_time_ms": F.lit(self.batch_time_ms)}
-
-            standing = self._start.rows.selectExpr("*", "next_offset AS from_offset", "next_offset AS until_offset")
-            ranges = ledgers.widen_ranges(read.unionByName(standing, allowMissingColumns=True).withColumns(batch))
-            counts = keyed_store.with_row_key(count_words(backlog, "msg_value"), keyed_store.STREAM_PREFIX)
-            files = keyed_store.to_files(keyed_store.with_values(counts, old_json=self._old_json))
-
-            self._folder.append(offset_folder.checkpoint_files(ranges))
-            self._store.append(files.withColumns(batch))
-            self._folder.append(offset_folder.marker_files(ledgers.last_batches(ranges)))
+def as_idle_ranges(positions: DataFrame) -> DataFrame:
+    """Turn (topic, partition_id, next_offset) into empty ledger rows of a batch before all others."""
+    return positions.selectExpr(
+        f"{_BEFORE_ALL_BATCHES} AS batch_time_ms",
+        *ledgers.PARTITION_KEY,
+        "next_offset AS from_offset",
+        "next_offset AS until_offset",
+    )
+
+
+def _folded(ranges: DataFrame, since: Lookup) -> DataFrame:
+    folded_time = F.expr(f"if(batch_time_ms < since_ms, {_BEFORE_ALL_BATCHES}, batch_time_ms)")
+    return ledgers.widen_ranges(since.join(ranges, ["topic"]).withColumn("batch_time_ms", folded_time))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import ledger as ledgers
-from tallystream.operators.batches import BATCH_KEY, count_message_words, last_batch_counts, with_batch_time
+from tallystream.operators.batches import overwriting_counts, with_batch_time
 from tallystream.operators.joins import Lookup
 from tallystream.operators.keyed_store import STREAM_PREFIX, with_row_key, with_values
 from tallystream.operators.messages import RECORD_KEY
 from tallystream.scratch import cached
 from tallystream.sinks.merges import newest_row
 from tallystream.sinks.table import TableSpec
-from tallystream.sources.records import DEFAULT_TOPIC, stream_topic
+from tallystream.sources.records import DEFAULT_TOPIC, Subscription
 from tallystream.sources.tables import SCHEMAS
 from tallystream.streaming.job import LIVE, Schedule, StreamJob
 
@@ -66,20 +66,11 @@ class WordCountJob(StreamJob):
         return Lookup.of(self.markers.read()).join(counts, ["topic"], "left")
 
     def _changed_counts(self, delivery: DataFrame) -> DataFrame:
-        """A count replaces that of an older batch, adds to that of the same, and yields to a newer."""
-        counts = last_batch_counts(count_message_words(delivery, BATCH_KEY))
         if not self.store.exists():
-            return counts
+            return overwriting_counts(delivery, None)
         # When records come in order, this reads only the words of the last minute.
         oldest_batch_ms = delivery.agg(F.min("batch_time_ms")).first()[0]
-        stored = self.store.read(F.col("batch_time_ms") >= oldest_batch_ms).selectExpr(
-            "topic", "word", "count AS stored_count", "batch_time_ms AS stored_ms"
-        )
-        return (
-            counts.join(stored, ["topic", "word"], "left")
-            .where("stored_ms IS NULL OR stored_ms <= batch_time_ms")
-            .withColumn("count", F.expr("count + if(stored_ms = batch_time_ms, stored_count, 0)"))
-        )
+        return overwriting_counts(delivery, self.store.read(F.col("batch_time_ms") >= oldest_batch_ms))
 
 
 def run_stream_word_count(
@@ -98,8 +89,8 @@ def run_stream_word_count(
     By default the job takes a delivery every minute and ends after an hour. A write error or a
     count above 32 bits fails the delivery before it is committed.
     """
-    records = stream_topic(spark, topic, source=source, endpoint=endpoint, options=kafka_options)
-    return WordCountJob(spark, output, old_json=old_json).run(records, schedule)
+    records = Subscription(topic, source, endpoint, kafka_options or {}).stream(spark)
+    return WordCountJob(spark, output, old_json=old_json).tied_to(topic=topic, old_json=old_json).run(records, schedule)
 
 
 def rehearse_crash(records: DataFrame, output: str) -> bool:

@@ -1,11 +1,13 @@
+from unittest import mock
+
 import pytest
 
 from tallystream.cli import main
 from tallystream.jobs.file_word_count import WORD_STORE
 from tallystream.sources.tables import table_path
-from tallystream.streaming.offset_folder import STORE_COPY
+from tallystream.streaming.resume import STORE_COPY
 from tallystream.streaming.word_count import STREAM_STORE
-from tests.support import Record, assert_rows, files_of, write_tables
+from tests.support import MINUTE, Record, assert_rows, files_of, write_tables
 
 JSON_LAYOUTS = [([], "count"), (["--old-json"], "count_")]
 
@@ -52,6 +54,49 @@ def test_restart_from_folders_of_raw_files(spark, tmp_path, source, output, chec
     assert_rows(stored, [(name,) for name in ("word_a b", "c+ %", *added)])
 
 
+@pytest.mark.parametrize(("flags", "limit_s"), [([], 3600), (["--catch-up"], None)])
+def test_only_a_live_run_has_a_default_limit(spark, source, output, flags, limit_s):
+    with mock.patch("tallystream.cli.run_stream_word_count") as run:
+        main(["stream-word-count", "--source", source, "--output", output, *flags])
+    assert run.call_args.kwargs["schedule"].run_limit_s == limit_s
+
+
+def test_a_catch_up_that_is_cut_short_fails(spark, source, output):
+    assert main(["stream-word-count", "--source", source, "--output", output, "--catch-up", "--run-limit", "0.002"]) == 1
+
+
+def test_export_then_restart_then_resume_reads_no_record_twice(spark, tmp_path, output):
+    ranges = [(0, 1, 22), (1, 2, 30), (2, 0, 7)]
+
+    def land(word, beyond, minute):
+        records = [Record(None, word, "t", number, end + beyond, 0, minute * MINUTE) for number, _, end in ranges]
+        return table_path(write_tables(tmp_path, topic_records=records), "topic_records")
+
+    ledger = [(60_000, "t", *bounds) for bounds in ranges]
+    tables = write_tables(tmp_path, offset_ledger=ledger, batch_reports=[(60_000, "t", 0, 0, None)], text_files=files_of("x"))
+    earlier = str(tmp_path / "earlier")
+    main(["query", "export_offset_files", "--tables", tables, "--output", earlier])
+    main(["file-word-count", "--input", table_path(tables, "text_files"), "--output", earlier])
+    command = ["--source", land(b"read", -1, 0), "--topic", "t", "--offsets", earlier, "--store", earlier, "--output", output]
+    land(b"backlog", 0, 1)
+    assert main(["restart", *command]) == 0
+    land(b"live", 1, 2)
+    assert main(["resume", "--catch-up", *command]) == 0
+
+    values = STORE_COPY.at(spark, output).read().where("endswith(file_name, '.txt')")
+    assert_rows(
+        values.selectExpr("file_name", "get_json_object(string(file_bytes), '$.count')", "batch_time_ms"),
+        [("readme_x.txt", "1", None), ("word_backlog.txt", "3", 120_000), ("word_live.txt", "3", 180_000)],
+    )
+    with pytest.raises(ValueError, match="new output folder"):
+        main(["restart", *command])
+
+
+def test_a_folder_of_other_files_is_not_taken_for_offsets(spark, tmp_path, source, output):
+    with pytest.raises(ValueError, match="neither an offset folder"):
+        main(["restart", "--source", source, "--offsets", str(tmp_path), "--store", str(tmp_path), "--output", output])
+
+
 def test_a_query_takes_its_own_options(spark, tmp_path, output):
     tables = write_tables(tmp_path, text_files=files_of("an error\na Warning"))
     assert main(["query", "filter_contains", "--tables", tables, "--keyword", "WARN", "--save", output]) == 0

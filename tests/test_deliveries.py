@@ -13,7 +13,8 @@ QUERIES = named_queries("streams")
 WRITES = {
     "stream_word_count_job": 3,
     "stream_recovery_job": 2,
-    "stream_checkpoint_job": 3,
+    "stream_resume_job": 5,
+    "stream_checkpoint_job": 4,
     "topic_stream": 0,
     "topic_stream_from": 1,
     "json_topic_ingest_job": 2,

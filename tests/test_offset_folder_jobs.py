@@ -1,14 +1,21 @@
 import json
+from unittest import mock
 
 import pytest
 
+from tallystream.functions import count_records
+from tallystream.jobs import offset_upkeep
+from tallystream.jobs.handover import open_offsets
+from tallystream.operators.offset_folder import committed_positions, marked_checkpoints
 from tallystream.plans import sql_of
-from tallystream.plans.streams.queries import stream_checkpoint_job, stream_restart_job
-from tallystream.sources.records import DEFAULT_TOPIC, stream_table
-from tallystream.sources.tables import read_table
-from tallystream.streaming.offset_folder import OffsetFolderJob, restart_word_count
+from tallystream.plans.offsets.queries import repair_offset_folder
+from tallystream.plans.streams.queries import stream_checkpoint_job, stream_restart_job, stream_resume_job
+from tallystream.sources.records import DEFAULT_TOPIC, Subscription, stream_table
+from tallystream.sources.tables import read_table, table_path
+from tallystream.streaming.offset_folder import OffsetFolderJob
+from tallystream.streaming.resume import restart_word_count
 from tests.awkward import awkward_rows, protobuf
-from tests.support import Record, assert_matches_sql, assert_rows, crash_after_write, fetch, records_of, write_tables
+from tests.support import MINUTE, Record, assert_matches_sql, assert_rows, crash_after_write, fetch, records_of, write_tables
 
 
 def checkpoint(*ranges):
@@ -31,7 +38,11 @@ def stopped_consumer(folder, checkpoint_text):
 
 def restart(spark, tables, output):
     files = (read_table(spark, tables, name) for name in ("offset_files", "store_files"))
-    return restart_word_count(stream_table(spark, tables, in_steps=False), *files, output)
+    return restart_word_count(Subscription(source=table_path(tables, "topic_records")), *files, output)
+
+
+def positions_in(spark, output):
+    return committed_positions(marked_checkpoints(open_offsets(spark, output))).drop("topic")
 
 
 @pytest.mark.parametrize("crash_after", [None, 2, 3])
@@ -85,7 +96,68 @@ def test_a_folder_kept_in_step_with_time_resumes_every_partition_at_its_end(spar
     job = OffsetFolderJob(spark, output)
     for delivery in (records[:150], records[150:-20], records[-20:]):
         tables = write_tables(tmp_path, topic_records=delivery)
-        job.run(stream_table(spark, tables))
+        with mock.patch.object(job._seen, "read", side_effect=AssertionError("the history was read")):
+            job.run(stream_table(spark, tables))
     assert_matches_sql(job.folder.read(), tables, sql_of(stream_checkpoint_job))
     ends = fetch(tables, "SELECT topic, partition_id, max(msg_offset) + 1 FROM topic_records GROUP BY ALL")
     assert_rows(job.positions(), ends)
+
+
+def test_a_backlog_in_three_deliveries_is_one_batch(spark, tmp_path, output):
+    tables = stopped_consumer(tmp_path, checkpoint((0, 0, 1)))
+    for offset in (3, 4):
+        write_tables(tmp_path, topic_records=[Record(msg_value=b"new", msg_offset=offset)])
+    with mock.patch("tallystream.sources.records._DELIVERY_BYTES_PER_CORE", 1):
+        done = restart(spark, tables, output)
+    assert_rows(done.store.read().where("file_name = 'word_new'"), [("word_new", protobuf("new", 5), 120_000)])
+    assert_rows(positions_in(spark, output), [(0, 5), (2, 5)])
+
+
+def test_a_resumed_stream_commits_only_what_it_has_stored(spark, tmp_path, output):
+    tables = stopped_consumer(tmp_path, checkpoint((0, 0, 1), (1, 7, 8)))
+    stream_resume_job(spark, tables, output)
+    late = Record(msg_value=b"new", partition_id=2, msg_offset=1)
+    write_tables(tmp_path, topic_records=[Record(msg_value=b"new", msg_offset=3), late])
+    with crash_after_write(3):
+        stream_resume_job(spark, tables, output)
+    assert_rows(positions_in(spark, output), [(0, 3), (1, 8), (2, 5)])
+
+    expected = [("word_old", None, protobuf("old", 9)), ("word_new", 60_000, protobuf("new", 5))]
+    assert_rows(stream_resume_job(spark, tables, output).selectExpr("row_key", "batch_time_ms", "unhex(proto_hex)"), expected)
+    assert_rows(positions_in(spark, output), [(0, 4), (1, 8), (2, 5)])
+
+
+def test_a_resumed_batch_with_too_large_a_count_is_not_committed(spark, tmp_path, output):
+    tables = stopped_consumer(tmp_path, checkpoint((0, 0, 1)))
+    write_tables(tmp_path, topic_records=[Record(msg_value=b"new", msg_offset=3, arrived_at=MINUTE)])
+    with mock.patch.object(count_records, "MAX_COUNT", 2), pytest.raises(Exception, match="does not fit"):
+        stream_resume_job(spark, tables, output)
+    assert_rows(open_offsets(spark, output).select("file_path"), [(f"checkpoints/120000_{DEFAULT_TOPIC}",)])
+
+
+def test_a_topic_may_start_with_an_underscore(spark, tmp_path):
+    text = checkpoint((0, 0, 5)).replace(DEFAULT_TOPIC, "_audit")
+    for name, content in {"markers/_audit": "7", "checkpoints/7__audit": text}.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    assert_rows(positions_in(spark, str(tmp_path)), [(0, 5)])
+
+
+def test_a_repaired_folder_resumes_at_the_last_sound_checkpoint_and_needs_no_more_repair(spark, tmp_path, output):
+    # The checkpoint at 3 is cut on purpose.
+    texts = {1: checkpoint((0, 0, 5)), 2: "[]", 3: "[{", 4: checkpoint((0, 5, 9))}
+    files = {f"checkpoints/{time}_{DEFAULT_TOPIC}": text for time, text in texts.items()}
+    files |= {f"markers/{DEFAULT_TOPIC}": "3\n", "markers/lost": "01", "notes": "x"}
+    tables = write_tables(tmp_path, offset_files=[(*file, 0) for file in files.items()])
+
+    assert_rows(repair_offset_folder(spark, tables, output), [(DEFAULT_TOPIC, 3, 1, "rewound"), ("lost", None, None, "reset")])
+    assert_rows(positions_in(spark, output), [(0, 5)])
+    again = offset_upkeep.repair_offset_folder(open_offsets(spark, output), output)
+    assert_rows(again, [(DEFAULT_TOPIC, 1, 1, "kept")])
+    assert dict(offset_upkeep.REJECTED_OFFSET_FILES.at(spark, output).read().drop("file_path").collect()) == {
+        "[]": "no_partition",
+        "[{": "not_an_array_of_objects",
+        "3\n": "marker_rewound",
+        "01": "marker_reset",
+        "x": "stray_file",
+    }

@@ -1,12 +1,14 @@
+import json
 from datetime import UTC, datetime
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from tallystream.operators.lines import numbered_lines
 from tallystream.scratch import output_folder, shared_folder
 from tallystream.sources.folders import read_text_folder, read_text_lines
-from tallystream.sources.records import from_kafka, kafka_options
+from tallystream.sources.records import Subscription, from_kafka, kafka_options
 from tallystream.sources.tables import read_table
 from tests.support import assert_rows, files_of, plan_of, write_tables
 
@@ -22,6 +24,24 @@ def test_a_folder_gives_the_same_lines_read_whole_or_by_line(spark, tmp_path):
     assert_rows(numbered_lines(read_text_folder(spark, str(tmp_path))).select("line_no", "line"), enumerate(lines, 1))
 
 
+def test_only_what_writers_leave_behind_is_skipped(spark, tmp_path):
+    data = ["a.txt", "_index.md", ".notes", "_posts/x.txt", "_k=v", "_metadata/y", "deep/_metadata"]
+    for name in (*data, "_SUCCESS", "_temporary/0/part", ".gone.crc"):
+        (tmp_path / "_site" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "_site" / name).write_bytes(b"\xef\xbb\xbf" + name.encode() + b"\r\n")
+    folder = str(tmp_path / "_site")
+    assert_rows(read_text_lines(spark, folder), zip(data))
+    assert_rows(numbered_lines(read_text_folder(spark, folder)).select("line"), zip(data))
+    assert_rows(read_text_lines(spark, f"{folder}/_index.md"), [("_index.md",)])
+
+
+def test_kafka_is_subscribed_at_the_stored_positions(spark):
+    positions = spark.sql("VALUES ('t', 0, 22), ('t', 2, 7), ('u', 1, 9) AS rows(topic, partition_id, next_offset)")
+    with mock.patch("tallystream.sources.records.stream_kafka") as stream_kafka:
+        Subscription("t", endpoint="broker:9092", partitions=4).stream(spark, positions)
+    assert json.loads(stream_kafka.call_args.args[3]["startingOffsets"]) == {"t": {"0": 22, "1": -2, "2": 7, "3": -2}}
+
+
 def test_only_a_table_too_small_to_occupy_the_cores_is_spread(spark, tmp_path, capsys):
     cores = spark.sparkContext.defaultParallelism
     tables = write_tables(tmp_path, text_files=files_of("a"))

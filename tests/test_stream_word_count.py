@@ -85,3 +85,17 @@ def test_exactly_one_origin_is_needed(spark, output):
     for origin in ({}, {"source": "records", "endpoint": "broker:9092"}):
         with pytest.raises(ValueError, match="either"):
             run_stream_word_count(spark, output, **origin)
+
+
+def test_too_large_a_count_fails_even_if_a_later_batch_of_the_delivery_overwrites_it(spark, land, output):
+    land(b"a a a", 0, 0)
+    with mock.patch.object(count_records, "MAX_COUNT", 2), pytest.raises(Exception, match="does not fit"):
+        run_stream_word_count(spark, output, source=land(b"a", 1, 1), schedule=CATCH_UP)
+
+
+def test_an_output_folder_is_tied_to_its_topic_and_layout(spark, land, output):
+    source = land(b"a", 0, 0)
+    run_stream_word_count(spark, output, source=source, schedule=CATCH_UP)
+    for other in ({"topic": "other"}, {"old_json": True}):
+        with pytest.raises(ValueError, match="was begun with"):
+            run_stream_word_count(spark, output, source=source, schedule=CATCH_UP, **other)
