@@ -137,10 +137,11 @@ def test_an_exported_offset_folder_resumes_where_the_ledger_does(spark, awkward_
     assert_rows(offset_folder.committed_positions(marked), positions.collect())
 
 
-def test_the_store_as_of_a_batch_is_what_the_history_has_for_it(spark, awkward_tables):
+def test_the_store_as_of_a_batch_is_the_last_storable_version_in_its_history(spark, awkward_tables):
     history = store.store_history(spark, awkward_tables)
-    current = history.where("valid_from_ms <= 0 AND (valid_until_ms > 0 OR valid_until_ms IS NULL)")
-    expected = current.select("out_name", "word", "count", "valid_from_ms").collect()
+    storable = history.where("valid_from_ms <= 0 AND count BETWEEN 0 AND 2147483647").orderBy("version_no")
+    versions = storable.select("out_name", "word", "count", "valid_from_ms").collect()
+    expected = {version[:2]: version for version in versions}.values()
     assert_rows(store.store_as_of(spark, awkward_tables, batch_time_ms=0), expected)
 
 
