@@ -32,5 +32,8 @@ def named_queries(*subjects: str) -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """Return the SQL that states a query's result, if there is any."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
