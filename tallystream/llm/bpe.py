@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.expressions import quoted, whole_text
-from tallystream.llm.tasks import PerWorker, flat_bytes, slices
+from tallystream.llm.tasks import PerWorker, flat_bytes, frugal, slices
 from tallystream.llm.transducers import MergeTransducer, Utf8Stream
 from tallystream.llm.word_cache import ID_TYPE, WordCache
 
@@ -23,6 +23,8 @@ from tallystream.llm.word_cache import ID_TYPE, WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _IDS_PER_FEED = 4096
+# A word that misses the cache goes through the transducer byte by byte, so a large cache pays.
+_CACHE_BYTES = 64 * 1024 * 1024
 
 
 def read_ranks(path: Path | str) -> dict[bytes, int]:
@@ -64,7 +66,7 @@ class BytePairCodec:
         coder = self._coder
 
         def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for values in batches:
+            for values in frugal(batches):
                 for part in slices(values):
                     yield method(coder.get(), values[part])
 
@@ -80,7 +82,7 @@ class _Coder:
                 [id_ for piece in pattern.findall(word) for id_ in transducer.encode(piece.encode())] for word in words
             ]
 
-        self._words = WordCache(encode_each)
+        self._words = WordCache(encode_each, _CACHE_BYTES)
         tokens = {rank: token for token, rank in ranks.items()}
         self._unknown_id = max(tokens) + 1
         self._tokens = pa.array(

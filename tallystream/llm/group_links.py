@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.tasks import batches_of, rows_of
+from tallystream.llm.tasks import batches_of, frugal, rows_of
 from tallystream.operators.joins import Lookup
 from tallystream.scratch import pin
 
@@ -86,7 +86,7 @@ def _search_tiles(members: DataFrame, payloads: DataFrame, comparison: Compariso
 
 
 def _links_in(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator[tuple[int, int, int]]:
-    for (group, _), tile in groupby(rows_of(batches), itemgetter(0, 1)):
+    for (group, _), tile in groupby(rows_of(frugal(batches)), itemgetter(0, 1)):
         _, _, ids, payloads = zip(*tile)
         for member, first in _spanning_links(len(ids), comparison(payloads)):
             yield group, ids[member], ids[first]

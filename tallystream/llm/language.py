@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.expressions import quoted, unused_name, whole_text
-from tallystream.llm.tasks import slices
+from tallystream.llm.tasks import frugal, slices
 
 UNDETERMINED = "und"
 
@@ -144,7 +144,7 @@ def _bind(letter_bits: np.ndarray, trigrams: np.ndarray) -> np.ndarray:
 
 def _sum_by_label(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(int)
-    for batch in batches:
+    for batch in frugal(batches):
         for some in slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
             labels = batch["label"][some].dictionary_encode()
             vectors = bundle(batch["text"][some].to_pylist(), labels.indices.to_numpy(), dimensions)
@@ -160,7 +160,7 @@ def _prediction(profiles: LanguageProfiles, text: str) -> Column:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def nearest_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in frugal(batches):
             for some in slices(texts, _SLICE_BYTES, _SLICE_ROWS):
                 yield profiles.predict(texts[some].to_pylist())
 

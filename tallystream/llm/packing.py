@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallystream.llm.expressions import quoted, whole_text
-from tallystream.llm.tasks import PerWorker, offsets_of, slices
+from tallystream.llm.tasks import PerWorker, frugal, offsets_of, slices
 from tallystream.llm.word_cache import ID_TYPE, WordCache, encode_whole
 from tallystream.operators.joins import Lookup
 from tallystream.scratch import stored
@@ -102,8 +102,8 @@ def _cut(documents: DataFrame, length: int) -> DataFrame:
 
 def _tokenize(encoder: PerWorker, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, total = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for some in slices(batch["text"], max_bytes=4 * 1024 * 1024):
+    for batch in frugal(batches):
+        for some in slices(batch["text"]):
             docs = batch[some]
             ids = pc.binary_join_element_wise(encoder.get()(docs["text"]).cast(pa.binary()), _packed(end_id), b"")
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // _ID_BYTES

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tallystream.llm.group_links import IsLinked
-from tallystream.llm.tasks import batch_of, offsets_of, slices
+from tallystream.llm.tasks import batch_of, frugal, offsets_of, slices
 
 SKETCH_COLUMNS = "id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY, buckets ARRAY<BIGINT>"
 
@@ -72,7 +72,7 @@ class Likeness:
             buckets = (minima * band_factors)[:banded].reshape(-1, band_rows).sum(axis=1).view(np.int64)
             return len(shingles), xxhash.xxh3_128_digest(shingles), minima.astype(np.uint8).tobytes(), buckets
 
-        for batch in batches:
+        for batch in frugal(batches):
             for some in slices(batch["text"]):
                 ids, texts = batch[some].columns
                 docs = zip(ids.to_pylist(), shingle_sets(texts, self.shingle_words))

@@ -1,5 +1,6 @@
 """What the operators' Python tasks share: state per worker, and Arrow texts in slices of bounded size."""
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -36,6 +37,23 @@ class PerWorker:
         return slot["built"]
 
 
+def frugal(batches: Iterable) -> Iterator:
+    """Pass on a task's batches, and hand freed memory back to the system before and after each.
+
+    Python workers outlive their tasks. Left alone, each would hold the peak of Arrow's allocator
+    plus that of the C library's, on top of the executor's heap, even through stages without Python.
+    """
+    earlier = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        for batch in batches:
+            _release_memory(earlier)
+            yield batch
+    finally:
+        pa.set_memory_pool(earlier)
+        _release_memory(earlier)
+
+
 def slices(values: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS) -> Iterator[slice]:
     """Cut strings or binaries into runs within both limits. A larger value is a run of its own."""
     offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
@@ -82,3 +100,10 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     """Turn a stream of small tuples into Arrow batches."""
     while some := list(islice(rows, _SLICE_ROWS)):
         yield batch_of(some, schema)
+
+
+def _release_memory(pool: pa.MemoryPool) -> None:
+    pool.release_unused()
+    # Only the GNU C library has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

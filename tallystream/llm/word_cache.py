@@ -14,7 +14,7 @@ ID_TYPE = np.dtype("<u4")
 
 EncodeEach = Callable[[list[str]], list[list[int]]]
 
-_CACHE_BYTES = 64 * 1024 * 1024
+_CACHE_BYTES = 16 * 1024 * 1024
 
 _OTHER, _SPACE, _UNSURE, _LETTER, _STOP = range(5)
 _BYTE_CLASSES = np.full(256, _OTHER, np.uint8)
@@ -39,13 +39,14 @@ class WordCache:
     """Gives the result of `encode_whole`, for a tokenizer whose tokens never span two words.
 
     A word begins at the last character of a run of white space, and at a stop after an ASCII letter.
-    The cache starts afresh when it is full, which costs time and changes no result.
+    A full cache drops the words that it was asked for least often, which changes no result.
     """
 
     def __init__(self, encode_each: EncodeEach, max_bytes: int = _CACHE_BYTES):
         self._encode_each = encode_each
         self._max_bytes = max_bytes
-        self._forget()
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the packed ids of each text; none may be null."""
@@ -56,8 +57,8 @@ class WordCache:
         return cut_bytes(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget_rarer_half()
         # Hashing the few words and scanning the cache is quicker than hashing the cache.
         matches = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
@@ -67,10 +68,15 @@ class WordCache:
         places[is_new] = len(self._words) + np.arange(len(new_words))
         self._ids = pa.concat_arrays([self._ids, encode_whole(self._encode_each, new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += 1
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.large_binary())
+    def _forget_rarer_half(self) -> None:
+        kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        # Halving lets words that were frequent long ago give way.
+        self._uses = (self._uses[kept] + 1) // 2
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
