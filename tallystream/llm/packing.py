@@ -23,7 +23,7 @@ SEQUENCE_LENGTH = 2048
 
 _ID_BYTES = ID_TYPE.itemsize
 # Has each kind of place at which `WordCache` cuts, to tell whether a tokenizer minds.
-_PROBE = "One of the  words, e.g. it's 42;\n\n\tand\r\nso on: x.y élan ü!? \n end. "
+_PROBE = "One of the  words, e.g. it's 42;\n\n\tand\r\nso on: x.y (R&D) C# élan ü!? \n end. "
 
 
 def pack_documents(
@@ -114,7 +114,7 @@ def _tokenize(encoder: PerWorker, end_id: int, batches: Iterator[pa.RecordBatch]
 
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """Return a function from texts to packed ids, which goes word by word if the tokenizer allows it."""
+    """Return a function from texts to packed ids, by the quickest way that agrees with the tokenizer."""
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -124,9 +124,23 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     def encode_each(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    by_words, whole = WordCache(encode_each).encode, partial(encode_whole, encode_each)
-    probe = pa.array([_PROBE])
-    return by_words if tokenizer.pre_tokenizer is not None and by_words(probe) == whole(probe) else whole
+    tokenize = tokenizer.model.tokenize
+
+    def encode_plainly(words: list[str]) -> list[list[int]]:
+        """Words of ASCII letters go straight to the model; normalizing and splitting them costs more than merging."""
+        plain = [word.isascii() and word.lstrip(" \n").isalpha() for word in words]
+        others = iter(encode_each([word for word, is_plain in zip(words, plain) if not is_plain]))
+        return [
+            [token.id for token in tokenize(word.lstrip().lower())] if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+
+    whole, probe = partial(encode_whole, encode_each), pa.array([_PROBE])
+    if tokenizer.pre_tokenizer is None:
+        return whole
+    adds_words = any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    shortcuts = [WordCache(way).encode for way in ([encode_each] if adds_words else [encode_plainly, encode_each])]
+    return next((shortcut for shortcut in shortcuts if shortcut(probe) == whole(probe)), whole)
 
 
 def _packed(token_id: int) -> bytes:

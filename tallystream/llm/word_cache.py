@@ -22,7 +22,7 @@ _BYTE_CLASSES[list(string.whitespace.encode())] = _SPACE
 # The bytes with which white space beyond ASCII can begin in UTF-8, and those with which special tokens do.
 _BYTE_CLASSES[[0xC2, 0xE1, 0xE2, 0xE3, *b"<["]] = _UNSURE
 _BYTE_CLASSES[list(string.ascii_letters.encode())] = _LETTER
-_BYTE_CLASSES[list(b".,;:!?")] = _STOP
+_BYTE_CLASSES[list(b'.,;:!?")#$%&*')] = _STOP
 
 
 def encode_whole(encode_each: EncodeEach, texts: pa.Array) -> pa.Array:
@@ -38,7 +38,7 @@ def encode_whole(encode_each: EncodeEach, texts: pa.Array) -> pa.Array:
 class WordCache:
     """Gives the result of `encode_whole`, for a tokenizer whose tokens never span two words.
 
-    A word begins at the last character of a run of white space, and at a stop after an ASCII letter.
+    A word begins at the last character of a run of white space, and at a stop or symbol after an ASCII letter.
     A full cache drops the words that it was asked for least often, which changes no result.
     """
 
