@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 _SLICE_BYTES = 512 * 1024
 _SLICE_ROWS = 256
 _TRIGRAMS_PER_BLOCK = 4096
+_AXES_PER_PRODUCT = 512
 # The cosine of unrelated vectors is noise; this many of its standard deviations count as a likeness.
 _NOISE_DEVIATIONS = 3
 
@@ -125,7 +126,9 @@ def bundle(texts: list[str], owners: np.ndarray, dimensions: int) -> np.ndarray:
         block = distinct[start : start + _TRIGRAMS_PER_BLOCK]
         cells = (rows * len(block) + (numbers - start))[(numbers >= start) & (numbers < start + len(block))]
         counts = np.bincount(cells, minlength=len(vectors) * len(block)).reshape(len(vectors), -1)
-        minus_ones = counts.astype(np.float32) @ _bind(letter_bits, block).astype(np.float32)
+        weights = counts.astype(np.float32)
+        strips = np.hsplit(_bind(letter_bits, block), range(_AXES_PER_PRODUCT, dimensions, _AXES_PER_PRODUCT))
+        minus_ones = np.hstack([weights @ strip.astype(np.float32) for strip in strips])
         vectors += counts.sum(axis=1, keepdims=True) - 2 * minus_ones
     return vectors
 
