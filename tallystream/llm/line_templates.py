@@ -3,7 +3,8 @@
 As in Drain (He and others, 2017), tokens that hold a digit or `@` are masked, a line descends by its
 token count and its leading tokens to a leaf, and the places in which a leaf's similar lines differ
 become `<*>`. Drain does the last step one line after another. Here it is done by counting each
-leaf's tokens by place, so that no leaf is gathered and the order of the lines doesn't matter.
+leaf's tokens by place and then matching the lines to the templates found, so that no leaf is gathered
+and the order of the lines doesn't matter.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,7 @@ class LineCleaning:
     """Every input row with its text cleaned and, if asked for, its count of dropped lines."""
 
     templates: DataFrame
-    """(template, n_documents, n_lines) for each recurring template."""
+    """(template, n_documents, n_lines) for each recurring template; a line counts for one only."""
 
 
 def drop_recurring_lines(
@@ -66,6 +67,9 @@ def drop_recurring_lines(
 ) -> LineCleaning:
     """Remove from all texts the lines whose template is in `min_documents` documents or more.
 
+    A line fits a template of its leaf if `min_percent` of their tokens are equal, place by place,
+    and it goes if it fits any that recurs.
+
     With `keep_first`, a template's document with the least id keeps its lines, so that a much
     copied text isn't lost altogether. Without `keep_emptied`, a row that loses all its words goes.
 
@@ -78,9 +82,9 @@ def drop_recurring_lines(
     texts = docs.selectExpr(*identity, whole_text_sql(text)).toDF(*_DOCUMENT, "text")
 
     candidates = _lines_with_company(texts, tree)
-    templates = Lookup.of(_templates(_tokens_of_shapes(candidates, texts, tree), tree))
+    templates = Lookup.of(_recurring_templates(_tokens_of_shapes(candidates, texts, tree), candidates, tree))
     occurrences = templates.select("shape", "template_id").join(candidates, ["shape"])
-    recurring = Lookup.of(_recurring(occurrences, tree.min_documents))
+    recurring = Lookup.of(_counted(occurrences))
 
     dropped = recurring.join(occurrences, ["template_id"])
     if keep_first:
@@ -106,33 +110,45 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         r"if(masked RLIKE r'\p{L}', masked, line)", masked=f"regexp_replace(line, r'{_MASKED_TOKEN}', '{WILDCARD}')"
     )
     tokens = rf"regexp_extract_all(if(line RLIKE '[0-9@]', {masked}, line), r'\S+', 0)"
+    has_word = r"exists(tokens, token -> token RLIKE r'\p{L}' AND NOT token RLIKE '[0-9@]')"
     lines = texts.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
     return with_column_once(lines, "tokens", F.expr(tokens)).where("size(tokens) > 0").selectExpr(
         *_DOCUMENT,
         "line_no",
         "tokens",
         "xxhash64(tokens) AS shape",
-        f"xxhash64(size(tokens), slice(tokens, 1, {tree.depth})) AS leaf",
+        f"xxhash64(size(tokens), if({has_word}, slice(tokens, 1, {tree.depth}), tokens)) AS leaf",
     )
 
 
-def _lines_with_company(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return (doc, digest, line_no, shape) for the lines that can belong to a recurring template.
+def _stretches(tree: TemplateTree) -> str:
+    """SQL that cuts the `tokens` after the leading ones into one more stretch than may differ, and hashes each.
 
-    Cut what follows the leading tokens into one more stretch than there may be fields. Some stretch
-    then has no field, and all of the template's lines share it. Nearly all prose fails this test,
-    at the cost of a few hashes per line instead of a row per token.
+    A line therefore shares a whole stretch with every template that it fits.
     """
     tail = f"greatest(size(tokens) - {tree.depth}, 0)"
     count = f"({_fields_allowed('size(tokens)', tree)} + 1)"
     start, stop = (f"int(({no}) * {tail} DIV {count})" for no in ("no", "no + 1"))
     stretch = f"xxhash64(leaf, no, slice(tokens, {tree.depth + 1} + {start}, {stop} - {start}))"
-    stretches = f"transform(sequence(0L, {count} - 1), no -> {stretch}) AS stretches"
-    lines = stored(_parsed_lines(texts, tree).selectExpr(*_DOCUMENT, "line_no", "shape", stretches))
+    return f"transform(sequence(0L, {count} - 1), no -> {stretch})"
 
-    exploded = lines.withColumn("stretch", F.explode("stretches")).drop("stretches")
-    frequent = exploded.groupBy("stretch").count().where(F.col("count") >= tree.min_documents)
-    return pin(Lookup.of(frequent.select("stretch")).join(exploded, ["stretch"], "semi").drop("stretch").distinct())
+
+def _lines_with_company(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (doc, digest, line_no, shape) for the lines that can belong to a recurring template.
+
+    Such a line's leaf has `min_documents` lines, and another of them shares a stretch with it. Nearly
+    all prose fails this test, at the cost of a hash per stretch instead of a row per token.
+    """
+    hashes = ["shape", "leaf", f"{_stretches(tree)} AS stretches"]
+    lines = stored(_parsed_lines(texts, tree).selectExpr(*_DOCUMENT, "line_no", *hashes))
+
+    def among_at_least(count: int, rows: DataFrame, key: str) -> DataFrame:
+        frequent = rows.groupBy(key).count().where(F.col("count") >= count)
+        return Lookup.of(frequent.select(key)).join(rows, [key], "semi").drop(key)
+
+    crowded = among_at_least(tree.min_documents, lines, "leaf")
+    exploded = crowded.withColumn("stretch", F.explode("stretches")).drop("stretches")
+    return pin(among_at_least(2, exploded, "stretch").distinct())
 
 
 def _tokens_of_shapes(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -143,15 +159,60 @@ def _tokens_of_shapes(lines: DataFrame, texts: DataFrame, tree: TemplateTree) ->
     return pin(_parsed_lines(excerpts, tree).select("shape", "leaf", "tokens").distinct())
 
 
-def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return (shape, template_id, template).
+def _recurring_templates(shapes: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, template_id, template) for each shape that fits a recurring template.
+
+    Lines edited in different places have different drafts. To merge them without pairing them all, a
+    shape first takes the best of its own draft and the most used draft of each of its stretches. A
+    draft recurs if it has enough documents before or after that. The shapes that are left over then
+    meet every recurring draft with which they share a stretch.
+    """
+    drafted = pin(_drafts(shapes, tree))
+    own = drafted.select("shape", "template_id")
+
+    def documents(assigned: Lookup) -> DataFrame:
+        return _counted(assigned.join(lines, ["shape"])).select("template_id", "n_documents")
+
+    def by_stretch(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.selectExpr(*columns, f"explode({_stretches(tree)}) AS stretch")
+
+    distinct = drafted.drop("shape").distinct()
+    drafts = Lookup.of(distinct.join(documents(Lookup.of(own)), "template_id"))
+    index = by_stretch(drafts.rows.withColumn("tokens", F.split("template", " ")), "template_id", "n_documents")
+    leaders = Lookup.of(_most_used(index, "stretch"))
+    offers = leaders.join(by_stretch(shapes, "shape"), ["stretch"]).drop("stretch").unionByName(own)
+    merged = Lookup.of(_best_fits(offers, shapes, drafts, tree))
+
+    counts = documents(merged).union(drafts.rows.select("template_id", "n_documents"))
+    recurring = Lookup.of(counts.where(F.col("n_documents") >= tree.min_documents).select("template_id").distinct())
+    settled = recurring.join(merged.rows, ["template_id"], "semi")
+    left_over = by_stretch(shapes.join(settled, "shape", "anti"), "shape")
+    offers = Lookup.of(recurring.join(index, ["template_id"], "semi")).join(left_over, ["stretch"])
+    assigned = pin(settled.unionByName(_best_fits(offers, shapes, drafts, tree)))
+    return drafts.select("template_id", "template").join(assigned, ["template_id"])
+
+
+def _best_fits(offers: DataFrame, shapes: DataFrame, drafts: Lookup, tree: TemplateTree) -> DataFrame:
+    """Of the (shape, template_id) `offers`, keep for each shape the most used draft that it fits."""
+    pairs = offers.select("shape", "template_id").distinct()
+    compared = drafts.join(pairs.join(shapes.drop("leaf"), "shape"), ["template_id"], same_keys=pairs)
+    differing = "size(filter(split(template, ' '), (token, place) -> token <> get(tokens, place)))"
+    return _most_used(compared.where(f"{differing} <= {_fields_allowed('size(tokens)', tree)}"), "shape")
+
+
+def _most_used(drafts: DataFrame, key: str) -> DataFrame:
+    return drafts.groupBy(key).agg(F.expr("max(struct(n_documents, template_id)).template_id AS template_id"))
+
+
+def _drafts(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, leaf, template, template_id), each shape with its own rare tokens as fields.
 
     A token's support is the number of the leaf's shapes that have it in that place. Setting aside as
     many of a line's rarest tokens as may be fields, the rarest that remains tells how many shapes
     are like this one. A token that no more than half as many have is a field.
     """
     places = shapes.selectExpr("shape", "leaf", "posexplode(tokens) AS (place, token)").selectExpr(
-        "shape", "place", "token", "xxhash64(leaf, place, token) AS slot"
+        "shape", "leaf", "place", "token", "xxhash64(leaf, place, token) AS slot"
     )
     supports = Lookup.of(places.groupBy("slot").agg(F.count("*").alias("support")).where("support > 1"))
     in_order = "sort_array(collect_list(struct(place, token, coalesce(support, 1) AS support))) AS tokens"
@@ -159,11 +220,12 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         f"array_join(transform(tokens, t -> if(2 * t.support > alike, t.token, '{WILDCARD}')), ' ')",
         alike=f"sort_array(tokens.support)[{_fields_allowed('size(tokens)', tree)}]",
     )
-    lines = supports.join(places, ["slot"], "left").groupBy("shape").agg(F.expr(in_order))
-    return lines.selectExpr("shape", f"{template} AS template").withColumn("template_id", F.xxhash64("template"))
+    lines = supports.join(places, ["slot"], "left").groupBy("shape", "leaf").agg(F.expr(in_order))
+    drafts = lines.selectExpr("shape", "leaf", f"{template} AS template")
+    return drafts.withColumn("template_id", F.xxhash64("leaf", "template"))
 
 
-def _recurring(occurrences: DataFrame, min_documents: int) -> DataFrame:
+def _counted(occurrences: DataFrame) -> DataFrame:
     return (
         occurrences.groupBy("template_id", *_DOCUMENT)
         .count()
@@ -173,7 +235,6 @@ def _recurring(occurrences: DataFrame, min_documents: int) -> DataFrame:
             F.sum("count").alias("n_lines"),
             F.min(F.struct(*_DOCUMENT)).alias("first"),
         )
-        .where(F.col("n_documents") >= min_documents)
         .selectExpr("template_id", "n_documents", "n_lines", "first.doc AS first_doc", "first.digest AS first_digest")
     )
 

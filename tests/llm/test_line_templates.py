@@ -31,6 +31,28 @@ def test_planted_templates_go_and_all_else_stays(spark):
     assert_rows(cleaning.templates, [(template, 40, 40) for template in templates])
 
 
+def edited(line: str, places, word: str) -> str:
+    return " ".join(word if place in places else token for place, token in enumerate(line.split()))
+
+
+def test_a_variant_goes_if_it_shares_enough_with_a_recurring_line(spark):
+    line = prose(random.Random(0), 10)
+    going = [line] * 10 + [edited(line, [5], "one"), edited(line, [2, 6, 9], "three")] + ["1 2 3 4"] * 10
+    staying = [edited(line, [3, 4, 7, 8], "four"), "1 2 3 5"]
+    cleaned = drop_recurring_lines(numbered(spark, going + staying)).docs
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([""] * len(going) + staying))
+
+
+def test_variants_count_together_though_none_recurs_alone(spark):
+    rng = random.Random(0)
+    in_ten, in_nine = prose(rng, 12), prose(rng, 12)
+    going = [edited(in_ten, [place], "other") for place in range(2, 12)]
+    staying = [edited(in_nine, [place], "other") for place in range(2, 11)]
+    cleaning = drop_recurring_lines(numbered(spark, going + staying))
+    assert_rows(cleaning.docs.select("doc_id", "text"), enumerate([""] * 10 + staying))
+    assert_rows(cleaning.templates.drop("template"), [(10, 10)])
+
+
 def test_the_first_document_can_keep_its_lines_and_repeated_rows_count_once(spark, as_if_large):
     rows = [(None, "menu\nx"), (7, "menu\ny"), (8, "menu\n \nmenu"), *[(9, "menu\nmy own")] * 30]
     docs = with_clashing_columns(frame(spark, rows))

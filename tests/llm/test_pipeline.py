@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, deduplicate_documents, deduplicate_lines, run
 from tallystream.llm.tables import SCHEMAS
 from tallystream.scratch import stored
 from tests.llm.corpus import frame, prose, with_clashing_columns
@@ -24,6 +24,18 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert {piece.doc_id for piece in STAGES[-1][1](spark, docs, "").collect()} == set(expected)
 
 
+def test_many_near_copies_edited_in_different_places_leave_one_document(spark):
+    rng = random.Random(0)
+    original = [prose(rng, 60) for _ in range(4)]
+    texts = []
+    for doc in range(40):
+        lines = [line.split() for line in original]
+        lines[doc % 4][2 + doc] = "edited"
+        texts.append("\n".join(map(" ".join, lines)))
+    docs = stored(deduplicate_lines(spark, frame(spark, list(enumerate(texts))), ""))
+    assert deduplicate_documents(spark, docs, "").select("doc_id", "text").collect() == [(0, texts[0])]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
