@@ -34,13 +34,10 @@ class TemplateTree:
     min_percent: int = 70
     """The least share of a line's tokens that stay as they are, masked ones included."""
 
-    max_fields: int = 3
-    """The most variable fields in a template besides the masked ones."""
-
     min_documents: int = 10
 
     def __post_init__(self):
-        if self.min_documents < 2 or min(self.depth, self.max_fields) < 0 or not 0 < self.min_percent <= 100:
+        if self.min_documents < 2 or self.depth < 0 or not 0 < self.min_percent <= 100:
             raise ValueError(f"A template recurs in two documents at least, and keeps some of its tokens: {self}")
 
 
@@ -240,7 +237,7 @@ def _counted(occurrences: DataFrame) -> DataFrame:
 
 
 def _fields_allowed(size: str, tree: TemplateTree) -> str:
-    return f"int(least({tree.max_fields}, {size} * {100 - tree.min_percent}L DIV 100))"
+    return f"int({size} * {100 - tree.min_percent}L DIV 100)"
 
 
 def _without_lines(text: str, line_nos: str) -> str:

@@ -53,6 +53,15 @@ def test_variants_count_together_though_none_recurs_alone(spark):
     assert_rows(cleaning.templates.drop("template"), [(10, 10)])
 
 
+def test_the_share_of_fixed_tokens_alone_limits_the_fields(spark):
+    rng = random.Random(0)
+    forms = {fields: edited(prose(rng, 25), range(2, 2 + 3 * fields, 3), "<*>") for fields in range(4, 9)}
+    own = [[" ".join(prose(rng, 1) if token == "<*>" else token for token in form.split()) for form in forms.values()] for _ in range(20)]
+    cleaning = drop_recurring_lines(numbered(spark, ["\n".join(lines) for lines in own]))
+    assert_rows(cleaning.docs, [(doc, lines[-1], 4) for doc, lines in enumerate(own)])
+    assert_rows(cleaning.templates, [(forms[fields], 20, 20) for fields in range(4, 8)])
+
+
 def test_the_first_document_can_keep_its_lines_and_repeated_rows_count_once(spark, as_if_large):
     rows = [(None, "menu\nx"), (7, "menu\ny"), (8, "menu\n \nmenu"), *[(9, "menu\nmy own")] * 30]
     docs = with_clashing_columns(frame(spark, rows))
