@@ -7,6 +7,8 @@ from tallystream.llm.expressions import let, running
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
 _CONTEXT_CHARS = 32
+_SEPARATORS = r"[\s,;/|&*\x22\x27-]*+"
+_BETWEEN_ITEMS = rf"(?i)\A{_SEPARATORS}(?:and|or|und|oder|et|ou|y|o)?{_SEPARATORS}\z"
 
 
 class Generator(NamedTuple):
@@ -84,8 +86,8 @@ HARMLESS_CUES = (
 )
 
 
-def _follows(cues: tuple[str, ...]) -> str:
-    return rf"found.before RLIKE r'(?iu)(?<!\p{{L}})({'|'.join(cues)})(?!\p{{L}})'"
+def _follows(cues: tuple[str, ...], context: str = "found.lead") -> str:
+    return rf"{context} RLIKE r'(?iu)(?<!\p{{L}})({'|'.join(cues)})(?!\p{{L}})'"
 
 
 # What the trees know about a candidate `found`.
@@ -110,27 +112,54 @@ FEATURES = {
     "has_key_prefix": "found.value RLIKE '^([a-z]{2,4}[_-][A-Za-z0-9_]{16}|AKIA)'",
     "follows_cue": "CASE found.kind " + " ".join(f"WHEN '{kind}' THEN {_follows(CUES[kind])}" for kind in KINDS) + " END",
     "follows_harmless_cue": _follows(HARMLESS_CUES),
-    "continues_number": r"found.before RLIKE r'\d[ .,:-]?\z' OR found.after RLIKE r'^[ .,:-]?\d'",
+    "continues_number": (
+        r"(found.is_first AND found.before RLIKE r'\d[ .,:-]?\z') OR (found.is_last AND found.after RLIKE r'^[ .,:-]?\d')"
+    ),
 }
 FEATURE_VECTOR = f"array({', '.join(f'int({feature})' for feature in FEATURES.values())})"
 
 
 def candidates(text: str) -> str:
-    """SQL for all proposals in a text: [(kind, start, end, value, before, after, is_certain)]."""
+    """SQL for all proposals in a text: [(kind, start, end, value, before, after, lead, is_first, is_last, is_certain)].
+
+    A generator's matches with only separators between them are a list, which has a first and a last
+    item. All share the `lead`, the context in which the first one's cue is sought.
+    """
     return let(f"concat({', '.join(map(_proposals, GENERATORS))})", body=text, has_digit="body RLIKE '[0-9]'")
 
 
 def _proposals(generator: Generator) -> str:
-    """Places and contexts come from the gaps between the matches, so the text is never searched for them."""
+    """Places come from the gaps between the matches, and contexts from UTF-32, so the text is never searched for them."""
+
+    def context(start: str, end: str) -> str:
+        # The decoder drops a leading byte order mark, so it is given one that isn't the text's.
+        return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
+
+    def before(no: str) -> str:
+        start = f"(ends[{no} + 1] - length(matches[{no}]))"
+        return context(f"greatest({start} - {_CONTEXT_CHARS}, 0)", start)
+
+    # A cue since the previous match overrules the one that announced that match.
+    lead = let(
+        f"if({_follows(CUES[generator.kind] + HARMLESS_CUES, 'gap')}, gap, {before('head')})",
+        head="heads[no + 1]",
+        gap="gap_tails[head]",
+    )
     described = f"""transform(matches, (value, no) -> named_struct(
         'kind', '{generator.kind}', 'start', ends[no + 1] - length(value), 'end', ends[no + 1], 'value', value,
-        'before', right(gaps[no], {_CONTEXT_CHARS}), 'after', left(gaps[no + 1], {_CONTEXT_CHARS}),
+        'before', {before('no')}, 'after', {context('ends[no + 1]', f'ends[no + 1] + {_CONTEXT_CHARS}')},
+        'lead', {lead}, 'is_first', heads[no + 1] = no, 'is_last', NOT get(heads, no + 2) <=> heads[no + 1],
         'is_certain', {generator.certain_if is not None}
     ))"""
     placed = let(
         f"filter({described}, found -> {generator.certain_if or 'true'})",
         gaps=f"split(body, r'{generator.pattern}')",
         ends=running("transform(matches, (value, no) -> length(gaps[no]) + length(value))", "so_far + number"),
+        heads=running(
+            f"transform(matches, (value, no) -> if(gaps[no] RLIKE r'{_BETWEEN_ITEMS}', 0, no))", "greatest(so_far, number)"
+        ),
+        gap_tails=f"transform(gaps, gap -> right(gap, {_CONTEXT_CHARS}))",
+        wide="encode(body, 'UTF-32')",
     )
     matches = f"if({generator.needs}, regexp_extract_all(body, r'{generator.pattern}', 0), array())"
     return let(f"if(size(matches) = 0, array(), {placed})", matches=matches)

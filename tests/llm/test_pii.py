@@ -94,6 +94,22 @@ def test_redaction_weighs_format_and_context(spark, detector):
     assert [(row.text, row.spans) for row in redacted.collect()] == [(expected[text], "mine") for text in texts]
 
 
+def test_a_cue_holds_for_a_whole_list_and_until_the_next_cue(spark, detector):
+    # The numbers and tokens are made up for the test.
+    numbers = [f"555014298{digit}" for digit in range(6)]
+    tokens = [hashlib.sha1(number.encode()).hexdigest() for number in numbers]
+    expected = {
+        "😀 phone: " + ", ".join(numbers): "😀 phone: " + ", ".join(["<PHONE>"] * 6),
+        "phone: " + ",".join(numbers): "phone: " + ",".join(["<PHONE>"] * 6),
+        "token: " + "; ".join(tokens): "token: " + "; ".join(["<SECRET>"] * 6),
+        "ssn 078051120, 078051121 and 078051122": "ssn <NATIONAL_ID>, <NATIONAL_ID> and <NATIONAL_ID>",
+        "call 5550142981, at home 5550142982": "call <PHONE>, at home <PHONE>",
+        "order 5550142981, phone 5550142982": "order 5550142981, phone <PHONE>",
+        "phone 5550142981, order 5550142982, 5550142983": "phone <PHONE>, order 5550142982, 5550142983",
+    }
+    assert [row.text for row in detector.redact(numbered(spark, [*expected])).collect()] == [*expected.values()]
+
+
 def test_an_empty_table_stays_empty_and_no_task_runs_python_or_shuffles(spark, detector, capsys):
     assert detector.redact(frame(spark, [])).collect() == []
     plan = plan_of(detector.redact(spark.range(3).selectExpr("string(id) AS text")), capsys)
