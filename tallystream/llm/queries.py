@@ -18,7 +18,7 @@ from tallystream.llm.pii.detector import Detector
 from tallystream.llm.pii.examples import made_up_examples
 from tallystream.llm.shingles import Likeness
 from tallystream.llm.tables import read_corpus_table, tokenizer_file
-from tallystream.llm.url_filter import Rule, judge_urls, label_by_content
+from tallystream.llm.url_filter import Caution, Rule, judge_urls, label_by_content
 from tallystream.llm.warc.reader import read_warc
 from tallystream.llm.warc.writer import PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD, write_warc
 from tallystream.scratch import output_folder
@@ -34,6 +34,7 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+URL_CAUTION = Caution(max_odds_ratio=2)
 
 
 def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,7 +108,7 @@ def byte_pair_round_trip(spark: SparkSession, tables: str, tokenizers: str | Non
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block each page's URL, by the rules or else by how much of its host's content is junk."""
     pages = read_corpus_table(spark, tables, "pages")
-    judged = judge_urls(pages.select("page_id", "url"), label_by_content(pages), URL_RULES)
+    judged = judge_urls(pages.select("page_id", "url"), label_by_content(pages), URL_RULES, URL_CAUTION)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 

@@ -46,6 +46,9 @@ class Caution:
     confidence: float = 0.95
     two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 
+    max_odds_ratio: float | None = None
+    """For labels that mark few pages: a rate is also too high above this many times the overall odds."""
+
 
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), caution: Caution = Caution(), *, url: str = "url"
@@ -53,7 +56,7 @@ def judge_urls(
     """Add host, path, rule, verdict, bad_rate and bad_rate_bound, learning from (url, is_bad) `outcomes`.
 
     The longest rule that fits decides; of equally long ones that with the longer host, then one that
-    blocks. Without one, the verdict is 'block' if the bound exceeds `max_bad_rate`, else 'allow'.
+    blocks. Without one, the verdict is 'block' if the bound exceeds what `caution` permits, else 'allow'.
 
     A URL that is null or has no `://` has an empty host and path, and the empty host has a reputation
     like any other. Null outcomes teach nothing, repeated ones count each time, and without any all
@@ -64,10 +67,11 @@ def judge_urls(
     located = pages.withColumns({"host": host, "path": path}).drop("bad_rate", "bad_rate_bound")
     labelled = outcomes.select(host_of("url").alias("host"), F.col("is_bad").cast("boolean"))
     reputations = host_reputations(labelled.unionByName(located.select("host"), allowMissingColumns=True), caution)
-    rated = Lookup.of(reputations.select("host", "bad_rate", "bad_rate_bound")).join(located, ["host"], "left")
+    hosts = Lookup.of(reputations.drop("domain", "suffix"))
+    rated = hosts.select("host", "bad_rate", "bad_rate_bound").join(located, ["host"], "left")
 
     rule = _deciding_rule(rules)
-    by_reputation = F.when(F.col("bad_rate_bound") > caution.max_bad_rate, "block").otherwise("allow")
+    by_reputation = F.when(F.col("bad_rate_bound") > _permitted_rate(hosts.rows, caution), "block").otherwise("allow")
     judged = rated.select(*map(quoted, located.columns), "bad_rate", "bad_rate_bound")
     return judged.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)})
 
@@ -119,6 +123,14 @@ def path_of(url: str) -> Column:
     return F.regexp_extract(whole_text(url), "://[^/?#]*([^?#]*)", 1)
 
 
+def _permitted_rate(reputations: DataFrame, caution: Caution) -> float:
+    if caution.max_odds_ratio is None:
+        return caution.max_bad_rate
+    overall_odds = reputations.selectExpr("coalesce((sum(n_bad) + 1) / (sum(n_labelled - n_bad) + 1), 1D)").first()[0]
+    odds = caution.max_odds_ratio * overall_odds
+    return min(caution.max_bad_rate, odds / (1 + odds))
+
+
 def _shrink(members: DataFrame, parent: str) -> DataFrame:
     """Add the posterior `mean` and `variance` to counts that have their parent's as a prior."""
     strength = _prior_strength(members, parent)

@@ -59,6 +59,16 @@ def test_pages_are_labelled_by_what_they_show(spark):
     assert [row.is_bad for row in labels.collect()] == [None, True, True, True, False]
 
 
+def test_the_query_blocks_a_host_far_worse_than_the_rest_though_most_of_its_pages_are_good(spark, tmp_path):
+    bad_pages = {f"site{no}.org": 8 + no % 5 for no in range(20)} | {"junk.org": 40}
+    # The hosts and their pages are made up for the test.
+    pages = [(f"http://{host}/", "$$$" if no < bad else "prose") for host, bad in bad_pages.items() for no in range(100)]
+    rows = frame(spark, [(no, *page) for no, page in enumerate(pages)], "page_id BIGINT, url STRING, html STRING")
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert_rows(blocked.select("host"), [("junk.org",)] * 100)
+
+
 def test_the_query_judges_every_page_without_python(spark, sample_tables, capsys):
     judged, plans = all_plans_of(lambda: queries.url_verdicts(spark, sample_tables), capsys)
     assert_rows(judged.select("page_id", "host"), fetch(sample_tables, "SELECT page_id, lower(split_part(url, '/', 3)) FROM pages"))
