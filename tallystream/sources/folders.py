@@ -6,6 +6,7 @@ means starting over. So tasks list and open the files themselves. Only what Hado
 behind is skipped: `_SUCCESS`, `_temporary` and `.<name>.crc`.
 """
 
+import codecs
 import io
 import math
 import re
@@ -27,6 +28,8 @@ from tallystream.scratch import pin
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEFT_BY_WRITERS = re.compile(r"_SUCCESS|_temporary|\..*\.crc", re.DOTALL)
+# The endings by which Arrow decompresses a file as it reads.
+_COMPRESSED = r"\.(bz2|gz|lz4|zst)\z"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_BATCH = 4 * 1024 * 1024
 # Opening a file takes about as long as reading this much.
@@ -48,9 +51,10 @@ _ENTRY = pa.schema(
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or folder as one `line` per row.
 
-    Large files are split among tasks, except those that Spark hides, which one task each streams.
+    Large files are split among tasks, those that Spark hides too, unless they are compressed.
     """
-    hidden = _dealt_out(_list_files(spark, path).where("is_hidden")).mapInArrow(_lines_of, "line STRING")
+    ranges = _byte_ranges(_list_files(spark, path).where("is_hidden"))
+    hidden = _dealt_out(ranges, "path", "start", "size").mapInArrow(_lines_of, "line STRING")
     return hidden.union(spark.read.text(path, recursiveFileLookup=True))
 
 
@@ -99,14 +103,22 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where("NOT is_folder")
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
+def _byte_ranges(files: DataFrame) -> DataFrame:
+    """Cut files into (path, start, size). A compressed one can only be read whole, and has no start."""
+    starts = f"if(path RLIKE r'{_COMPRESSED}', NULL, sequence(0L, greatest(size - 1, 0), {_BYTES_PER_TASK}L))"
+    ranges = files.selectExpr("path", "size", f"explode_outer({starts}) AS start")
+    return ranges.withColumn("size", F.expr(f"if(start IS NULL, size, least(size - start, {_BYTES_PER_TASK}))"))
+
+
+def _dealt_out(files: DataFrame, *columns: str) -> DataFrame:
     count, work = files.selectExpr("count(*)", f"coalesce(sum(size + {_OPENING_BYTES}), 0)").first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.select("path", "modified_at").repartition(max(1, min(count, cores), math.ceil(work / _BYTES_PER_TASK)))
+    return files.select(*columns).repartition(max(1, min(count, cores), math.ceil(work / _BYTES_PER_TASK)))
 
 
 def _read_files(files: DataFrame) -> DataFrame:
-    return _dealt_out(files).mapInArrow(_contents_of, "path STRING, modified_at TIMESTAMP, content BINARY")
+    dealt = _dealt_out(files, "path", "modified_at")
+    return dealt.mapInArrow(_contents_of, "path STRING, modified_at TIMESTAMP, content BINARY")
 
 
 def _entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +162,38 @@ def _contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, place = locate(path)
-        with io.TextIOWrapper(system.open_input_stream(place), "utf-8-sig", "replace") as file:
-            while lines := file.readlines(_BYTES_PER_BATCH):
-                yield pa.record_batch({"line": [line.removesuffix("\n") for line in lines]})
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        for lines in _streamed_lines(piece["path"]) if piece["start"] is None else _lines_in_range(**piece):
+            yield pa.record_batch({"line": pa.array(lines, pa.string())})
+
+
+def _streamed_lines(path: str) -> Iterator[list[str]]:
+    system, place = locate(path)
+    with io.TextIOWrapper(system.open_input_stream(place), "utf-8-sig", "replace") as file:
+        while lines := file.readlines(_BYTES_PER_BATCH):
+            yield [line.removesuffix("\n") for line in lines]
+
+
+def _lines_in_range(path: str, start: int, size: int) -> Iterator[list[str]]:
+    """Both ends of a range move on to the next line, so that each line is in exactly one range."""
+    system, place = locate(path)
+    with system.open_input_file(place) as file:
+        position, stop = _next_line(file, start) if start else 0, _next_line(file, start + size)
+        while position < stop:
+            end = _next_line(file, position + _BYTES_PER_BATCH) if position + _BYTES_PER_BATCH < stop else stop
+            block = file.read_at(end - position, position).removeprefix(b"" if position else codecs.BOM_UTF8)
+            yield [line.decode("utf-8", "replace") for line in block.splitlines()]
+            position = end
+
+
+def _next_line(file: pa.NativeFile, position: int) -> int:
+    """Return the offset after the first line end at or after `position`, or else the file's size."""
+    for offset in range(position, file.size(), _OPENING_BYTES):
+        # One more byte shows whether a final CR is half of a CRLF.
+        found = re.search(rb"\r\n?|\n", file.read_at(_OPENING_BYTES + 1, offset))
+        if found and found.start() < _OPENING_BYTES:
+            return offset + found.end()
+    return file.size()
 
 
 def _path_tail(path: Column, names: int) -> Column:

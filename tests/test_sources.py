@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import UTC, datetime
 from types import SimpleNamespace
@@ -35,6 +36,18 @@ def test_only_what_writers_leave_behind_is_skipped(spark, tmp_path):
     assert_rows(read_text_lines(spark, f"{folder}/_index.md"), [("_index.md",)])
 
 
+@pytest.mark.parametrize("task_bytes", [1, 7])
+def test_a_large_hidden_file_is_split_among_tasks_and_a_compressed_one_read_whole(spark, tmp_path, task_bytes):
+    # The invalid byte is made up for the test.
+    (tmp_path / "_plain").write_bytes("\ufeffa\r\né😀\rc\n\n\ufeffd\r\n".encode() + b"\xffe")
+    (tmp_path / "_packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
+    assert_rows(read_text_lines(spark, str(tmp_path / "_packed.gz")), zip("xy"))
+    with mock.patch.multiple("tallystream.sources.folders", _BYTES_PER_TASK=task_bytes, _BYTES_PER_BATCH=2, _OPENING_BYTES=1):
+        rows = read_text_lines(spark, str(tmp_path / "_plain")).selectExpr("line", "spark_partition_id() AS task").collect()
+    assert sorted(row.line for row in rows) == sorted(["a", "é😀", "c", "", "\ufeffd", "\ufffde"])
+    assert len({row.task for row in rows}) > 1
+
+
 def test_kafka_is_subscribed_at_the_stored_positions(spark):
     positions = spark.sql("VALUES ('t', 0, 22), ('t', 2, 7), ('u', 1, 9) AS rows(topic, partition_id, next_offset)")
     with mock.patch("tallystream.sources.records.stream_kafka") as stream_kafka:
