@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.language import keep_known_languages, learn_profiles
+from tallystream.llm.language import calibrate, keep_known_languages, learn_profiles
 from tallystream.llm.line_templates import drop_recurring_lines
 from tallystream.llm.near_copies import drop_near_copies
 from tallystream.llm.packing import pack_documents
@@ -26,7 +26,7 @@ from tallystream.session import get_spark
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or resemble none of the languages that `lang` teaches."""
-    return keep_known_languages(docs, learn_profiles(docs))
+    return keep_known_languages(docs, calibrate(docs, learn_profiles(docs)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ by multiplying them. A text bundles its trigrams by adding them, and a language
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallystream.llm.expressions import quoted, unused_name, whole_text
 from tallystream.llm.tasks import frugal, slices
+from tallystream.scratch import pin
 
 UNDETERMINED = "und"
 
@@ -26,6 +27,8 @@ _TRIGRAMS_PER_BLOCK = 4096
 _AXES_PER_PRODUCT = 512
 # The cosine of unrelated vectors is noise; this many of its standard deviations count as a likeness.
 _NOISE_DEVIATIONS = 3
+# The quartiles of fewer scores say too little, so such a class of lengths takes the threshold of shorter texts.
+_TEXTS_FOR_QUARTILES = 10
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,12 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
+    thresholds: tuple[tuple[int, float], ...] = ()
+    """Once calibrated, a class of lengths and the score that texts of it and all longer ones must exceed."""
+
+    alphabet: frozenset[str] = frozenset()
+    """Once calibrated, the letters of the labelled texts that resemble a language."""
+
     @property
     def noise_level(self) -> float:
         """The score that a text seldom reaches if it shares no trigram with any language."""
@@ -48,6 +57,19 @@ class LanguageProfiles:
         columns = [pa.array(names.tolist(), pa.string()), pa.array(cosines.max(axis=1).clip(0, 1))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
+    def assess(self, texts: list[str]) -> pa.Array:
+        """Return each text's score, its distinct letters, the bit length of its count of letters, and its threshold."""
+        rows = []
+        for text, score in zip(texts, self.predict(texts).field("score").to_pylist()):
+            points, counts = np.unique(np.frombuffer(text.lower().encode("utf-32-le"), "<u4"), return_counts=True)
+            letters = {sign: count for sign, count in zip(map(chr, points.tolist()), counts.tolist()) if sign.isalpha()}
+            length_class = sum(letters.values()).bit_length()
+            threshold = max((least for start, least in self.thresholds if start <= length_class), default=self.noise_level)
+            if self.alphabet.isdisjoint(letters):
+                threshold = max(threshold, self.noise_level)
+            rows.append({"score": score, "letters": "".join(letters), "length_class": length_class, "threshold": threshold})
+        return pa.RecordBatch.from_pylist(rows).to_struct_array()
+
 
 def learn_profiles(
     docs: DataFrame, *, text: str = "text", label: str = "lang", dimensions: int = 2048, max_languages: int = 1000
@@ -76,6 +98,27 @@ def learn_profiles(
     return LanguageProfiles(tuple(row.label for row in learned), _unit_length(vectors))
 
 
+def calibrate(docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", label: str = "lang") -> LanguageProfiles:
+    """Learn from all labelled texts, for each doubling of the count of letters, which scores are too low.
+
+    A score is too low if it is both under half the median and an outlier by Tukey's rule. The scores
+    of very short texts scatter so widely that none may be; only an unknown script then tells against one.
+    """
+    if not profiles.languages:
+        return profiles
+    labelled = docs.where(F.col(quoted(label)).isNotNull())
+    scores = pin(labelled.select(_assessment(profiles, text).alias("found")).select("found.*")).where("length_class > 0")
+    classes = (
+        scores.groupBy("length_class")
+        .agg(F.count("*").alias("n"), F.expr("percentile(round(score, 3), array(0.25, 0.5, 0.75)) AS q"))
+        .where(F.col("n") >= _TEXTS_FOR_QUARTILES)
+        .selectExpr("length_class", "greatest(0D, least(q[1] / 2, q[0] - 1.5 * (q[2] - q[0])))")
+    )
+    letters = scores.where(F.col("score") > profiles.noise_level).selectExpr("explode(split(letters, ''))").distinct()
+    thresholds = tuple(sorted(map(tuple, classes.collect())))
+    return replace(profiles, thresholds=thresholds, alphabet=frozenset(row[0] for row in letters.collect()))
+
+
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text") -> DataFrame:
     """Add `lang_pred` and its `score`, the cosine cut off at 0, from each whole text alone.
 
@@ -90,15 +133,17 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *, text: str
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", min_score: float | None = None
 ) -> DataFrame:
-    """Keep, unchanged, the rows that score above `min_score`, by default the profiles' noise level.
+    """Keep, unchanged, the rows that score above `min_score`, by default the threshold for their length.
 
+    That threshold comes from `calibrate`; without it, it is the noise level, which only tells scripts apart.
     Texts without a letter always go. If no language was learned, no other text can be judged or goes.
     """
     if not profiles.languages:
         return docs.where(whole_text(text).rlike(r"\p{L}"))
-    score = unused_name(docs, "score")
-    scored = docs.withColumn(score, _prediction(profiles, text)["score"])
-    return scored.where(F.col(score) > (profiles.noise_level if min_score is None else min_score)).drop(score)
+    name = unused_name(docs, "found")
+    found = F.col(name)
+    assessed = docs.withColumn(name, _assessment(profiles, text))
+    return assessed.where(found["score"] > (found["threshold"] if min_score is None else min_score)).drop(name)
 
 
 def bundle(texts: list[str], owners: np.ndarray, dimensions: int) -> np.ndarray:
@@ -161,13 +206,20 @@ def _sum_by_label(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _prediction(profiles: LanguageProfiles, text: str) -> Column:
     if not profiles.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return _in_slices(profiles.predict, "lang_pred STRING, score DOUBLE", text)
+
+
+def _assessment(profiles: LanguageProfiles, text: str) -> Column:
+    return _in_slices(profiles.assess, "score DOUBLE, letters STRING, length_class BIGINT, threshold DOUBLE", text)
+
 
+def _in_slices(describe: Callable[[list[str]], pa.Array], fields: str, text: str) -> Column:
     def nearest_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in frugal(batches):
             for some in slices(texts, _SLICE_BYTES, _SLICE_ROWS):
-                yield profiles.predict(texts[some].to_pylist())
+                yield describe(texts[some].to_pylist())
 
-    return F.arrow_udf(nearest_language, "lang_pred STRING, score DOUBLE")(whole_text(text))
+    return F.arrow_udf(nearest_language, fields)(whole_text(text))
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:

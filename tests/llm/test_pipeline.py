@@ -1,9 +1,11 @@
 import random
+import string
 
-from corpus_pipeline import STAGES, deduplicate_documents, deduplicate_lines, run
+from corpus_pipeline import STAGES, deduplicate_documents, deduplicate_lines, filter_languages, run
 from tallystream.llm.tables import SCHEMAS
 from tallystream.scratch import stored
 from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.support import fetch
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
@@ -36,6 +38,21 @@ def test_many_near_copies_edited_in_different_places_leave_one_document(spark):
     assert deduplicate_documents(spark, docs, "").select("doc_id", "text").collect() == [(0, texts[0])]
 
 
+def test_gibberish_and_an_unlearned_language_go_and_short_clean_texts_stay(spark, larger_tables):
+    rng = random.Random(0)
+    given = fetch(larger_tables, "SELECT text, lang FROM documents ORDER BY doc_id")
+    varied = [(text, lang) for text, lang in given if len(set(text.split())) > 100 and text.count(". ") > 10]
+    known = [(text, lang) for text, lang in varied if lang != "fr"]
+    short = [(" ".join(text.split()[:3]), lang) for text, lang in known]
+    unlearned = [(text, None) for text, lang in varied if lang == "fr"]
+    # The gibberish is made up for the test.
+    gibberish = [(prose(rng, words, string.ascii_lowercase), "en") for words in (200, 2000, 20_000)] + [("щщщ жжж", "en")]
+    kept = set(filter_languages(spark, frame(spark, known + short + unlearned + gibberish, "text STRING, lang STRING"), "").collect())
+    assert unlearned and kept.isdisjoint(unlearned + gibberish)
+    assert sum(row in kept for row in known) >= 0.99 * len(known)
+    assert sum(row in kept for row in short) >= 0.99 * len(short)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
