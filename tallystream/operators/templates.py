@@ -4,6 +4,9 @@ Numbers and identifiers are masked by pattern. Other variable parts are learned
 in the log clustering of Vaarandi (2003) and of Nagappan and Vouk (2010): among messages with equally
 many tokens, a form's fixed words each stand at their position about equally often, while the values
 that fill a slot each do so much more rarely. No two messages are ever compared.
+
+Only whole messages and counts are shuffled. A task counts the tokens of its portion of the messages,
+and is sent back the overall counts of just those tokens.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import decode_utf8
 from tallystream.operators.batches import with_batch_time
+from tallystream.operators.columns import with_column_once
 from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import parse_messages
+from tallystream.operators.portions import PORTION, Portions, text_bytes
 from tallystream.scratch import pin
 
 SLOT = "<*>"
@@ -51,12 +56,22 @@ def count_templates(records: DataFrame, min_messages: int = 5) -> DataFrame:
         .withColumn("bucket", F.when(F.col("text").isNull(), unusable))
         .groupBy("batch_time_ms", "bucket", F.when(F.col("bucket").isNull(), shape).otherwise("").alias("shape"))
         .agg(F.count("*").alias("messages"))
-        .withColumn("shape_id", F.unhex(F.md5("shape")))
+        .withColumn("length", F.size(F.split("shape", " ")))
+    )
+    portions, sightings = _apportion(sightings)
+    shape_id = F.unhex(F.md5("shape"))
+    shapes = (
+        portions.deal(sightings.where("shape <> ''"))
+        .groupBy(PORTION, "length", "shape")
+        .agg(F.sum("messages").alias("messages"))
+    )
+    forms = _forms(with_column_once(shapes, "shape_id", shape_id), portions, min_messages)
+    bucket = F.coalesce("bucket", F.when(F.col("shape") == "", BLANK).otherwise(FREE_TEXT)).alias("bucket")
+    named = (
+        portions.deal(sightings.select(PORTION, shape_id.alias("shape_id"), bucket, "batch_time_ms", "messages"))
+        .join(forms.hint("shuffle_hash"), [PORTION, "shape_id"], "left")
+        .withColumn("template", F.coalesce("template", "bucket"))
     )
-    shapes = sightings.where("shape <> ''").groupBy("shape_id", "shape").agg(F.sum("messages").alias("messages"))
-    forms = Lookup.of(_forms(pin(shapes), min_messages))
-    template = F.coalesce("template", "bucket", F.when(F.col("shape") == "", BLANK).otherwise(FREE_TEXT))
-    named = forms.join(sightings, ["shape_id"], "left").withColumn("template", template)
     # Each window below has one row per minute.
     total = F.sum("messages").over(Window.partitionBy("template"))
     recurring = F.when(total >= min_messages, F.col("template")).otherwise(FREE_TEXT)
@@ -69,41 +84,51 @@ def mask_variables(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, _VARIABLE, SLOT), r"\s+", " "))
 
 
-def _forms(shapes: DataFrame, min_messages: int) -> DataFrame:
-    """Return (shape_id, template) for the shapes whose steady tokens are several, and most of the unmasked ones."""
-    tokens = (
-        shapes.withColumn("tokens", F.split("shape", " "))
-        .selectExpr("shape_id", "messages", "size(tokens) AS length", "tokens")
-        .selectExpr("* EXCEPT (tokens)", "posexplode(tokens) AS (position, token)")
-    )
+def _apportion(sightings: DataFrame) -> tuple[Portions, DataFrame]:
+    """Give each shape a `PORTION`. Shapes of one length share their counts, so they fill adjoining portions."""
+    # The window has one row per length.
+    before = F.sum("bytes").over(Window.orderBy("length")) - F.col("bytes")
+    sizes = Lookup.of(sightings.groupBy("length").agg(text_bytes("shape").alias("bytes")).withColumn("before", before))
+    total = sizes.rows.agg(F.sum("bytes")).first()[0] or 1
+    portions = Portions.for_bytes(sightings.sparkSession, total)
+    portion = (F.col("before") + F.pmod(F.xxhash64("shape"), "bytes")) / total * portions.count
+    return portions, sizes.join(sightings, ["length"]).select(*sightings.columns, portion.cast("int").alias(PORTION))
+
+
+def _forms(shapes: DataFrame, portions: Portions, min_messages: int) -> DataFrame:
+    """Return the `template` of each dealt shape whose steady tokens are several, and most of the unmasked ones."""
+    tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     place = ["length", "position", "token"]
-    supports = Lookup.of(
+    # However common a token is, its window has at most one row per portion.
+    supports = (
         tokens.where(F.col("token") != SLOT)
-        .groupBy(*place)
-        .agg(F.sum("messages").alias("support"))
+        .groupBy(PORTION, *place)
+        .agg(F.sum("messages").alias("messages"))
+        .repartition(portions.count, *place)
+        .select(PORTION, *place, F.sum("messages").over(Window.partitionBy(*place)).alias("support"))
         .where(F.col("support") >= min_messages)
     )
     # Each list holds the tokens of one message.
     by_shape = (
-        supports.join(tokens, place, "left")
+        portions.join(tokens, supports, place, "left")
         .withColumn("is_word", F.col("token") != SLOT)
         .withColumn("token", F.when(F.col("support").isNotNull(), F.col("token")))
-        .groupBy("shape_id")
+        .groupBy(PORTION, "shape_id")
         .agg(
             F.count_if("is_word").alias("words"),
             F.sort_array(F.collect_list("support")).alias("supports"),
             F.collect_list(F.struct("position", "token", "support")).alias("tokens"),
         )
     )
-    median = F.expr("get(supports, int((size(supports) - 1) / 2))")
+    by_shape = with_column_once(by_shape, "median", F.expr("get(supports, int((size(supports) - 1) / 2))"))
 
     def is_steady(support: Column) -> Column:
-        return support * _SLOT_RARITY > median
+        return support * _SLOT_RARITY > F.col("median")
 
     spelled = F.transform(F.sort_array("tokens"), lambda t: F.when(is_steady(t["support"]), t["token"]).otherwise(SLOT))
     steady = F.size(F.filter("supports", is_steady))
     has_form = (2 * steady > F.col("words")) & (steady >= _MIN_FIXED_TOKENS)
-    return by_shape.where(has_form).select("shape_id", F.array_join(spelled, " ").alias("template"))
+    return by_shape.where(has_form).select(PORTION, "shape_id", F.array_join(spelled, " ").alias("template"))
 
 
 def _per_batch(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallystream.broadcastBytes"
 ROWS_PER_KEY = "spark.tallystream.rowsPerKey"
+PORTION_BYTES = "spark.tallystream.portionBytes"
 
-_LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_KEY: 500_000}
+_LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_KEY: 500_000, PORTION_BYTES: 16 * 1024 * 1024}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,7 +27,7 @@ def get_spark(app_name: str = "tallystream", conf: Mapping[str, str] | None = No
 
 
 def limit(spark: SparkSession, name: str) -> int:
-    """Return the session's value for `BROADCAST_BYTES` or `ROWS_PER_KEY`."""
+    """Return the session's value for `BROADCAST_BYTES`, `ROWS_PER_KEY` or `PORTION_BYTES`."""
     return int(spark.conf.get(name, str(_LIMITS[name])))
 
 
