@@ -13,6 +13,7 @@ from tallystream.functions.clock import MINUTE_MS
 from tallystream.functions.text import ANY_WORD, words
 from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import RECORD_KEY, parse_messages
+from tallystream.operators.portions import PORTION, Portions, text_bytes
 from tallystream.scratch import pin
 
 # Logarithms are kept as whole billionths. Their sums then don't depend on the order of addition,
@@ -71,19 +72,34 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def classify(model: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the `keys` of each `text` and the `predicted` label, null if the model is empty."""
+    """Return the `keys` of each `text` and the `predicted` label, null if the model is empty.
+
+    A text is scored within one task. If the model is too large to broadcast, each task is sent the
+    rows for the words in its portion of the texts.
+    """
     weights = Lookup.of(model)
     if weights.is_empty:
         return texts.select(*keys, F.lit(None).cast("string").alias("predicted"))
 
-    known_words = F.sum("known").over(Window.partitionBy(*keys))
+    texts = pin(texts)
+    portions = Portions.for_bytes(texts.sparkSession, texts.agg(text_bytes("text")).first()[0] or 0)
+    dealt = portions.deal(texts.withColumn(PORTION, F.pmod(F.hash(*keys), F.lit(portions.count))))
+    occurrences = dealt.select(PORTION, *keys, _each_word())
+    if weights.can_broadcast:
+        weighed = weights.join(occurrences, ["word"])
+    else:
+        # No word is hot here, as it has at most one row per portion.
+        needed = occurrences.select(PORTION, "word").distinct()
+        weighed = portions.join(occurrences, needed.join(weights.rows, "word"), ["word"])
+
+    known_words = F.sum("known").over(Window.partitionBy(PORTION, *keys))
     return (
-        weights.join(texts.select(*keys, _each_word()), ["word"])
-        .groupBy(*keys, "candidate")
+        weighed.groupBy(PORTION, *keys, "candidate")
         .agg(*(F.sum(name).alias(name) for name in ("gain", "cost", "known")))
         .withColumn("loss", F.col("cost") * known_words - F.col("gain"))
-        .groupBy(*keys)
+        .groupBy(PORTION, *keys)
         .agg(F.min(F.struct("loss", "candidate"))["candidate"].alias("predicted"))
+        .drop(PORTION)
     )
 
 

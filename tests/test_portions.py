@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallystream.plans.topics.queries import message_templates
+from tallystream.plans.topics.queries import level_classifier, message_templates
 from tallystream.session import BROADCAST_BYTES, PORTION_BYTES, session_conf
 from tests.support import MINUTE, Record, all_plans_of, assert_rows, records_of, write_tables
 
@@ -59,3 +59,12 @@ def test_a_long_recurring_message_is_not_sorted_again_for_each_token(spark, tmp_
 
 def test_no_messages_have_no_templates(spark, tmp_path):
     assert message_templates(spark, write_tables(tmp_path, topic_records=[])).isEmpty()
+
+
+def test_a_message_is_scored_within_one_task_by_a_model_too_large_to_broadcast(spark, tables, capsys):
+    expected = level_classifier(spark, tables).collect()
+    assert len(expected) == 80
+    with session_conf(spark, MANY_PORTIONS):
+        result, plans = all_plans_of(lambda: level_classifier(spark, tables), capsys)
+        assert_rows(result, expected)
+    assert not any("msg_offset" in columns and columns & {"word", "candidate"} for columns in shuffled_columns(plans))
