@@ -46,3 +46,15 @@ class Portions:
     def join(self, dealt: DataFrame, shares: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `dealt` rows, without moving them, to the rows of `shares` that have their `PORTION`."""
         return dealt.join(self.deal(shares).hint("shuffle_hash"), [PORTION, *keys], how)
+
+
+def in_portions(rows: DataFrame, column: str) -> DataFrame:
+    """Measure the text in `column`, which takes a pass over `rows`, and deal them out unless it is one portion."""
+    spark = rows.sparkSession
+    total = rows.agg(text_bytes(column)).first()[0]
+    if total is None or total <= limit(spark, PORTION_BYTES):
+        return rows
+    count = Portions.for_bytes(spark, total).count
+    # With the task number in it, identical rows are split too.
+    salt = F.xxhash64(F.spark_partition_id(), column)
+    return rows.repartition(count, salt)

@@ -10,6 +10,7 @@ from tallystream.operators.counts import count_words
 from tallystream.operators.joins import Lookup
 from tallystream.operators.messages import RECORD_KEY
 from tallystream.operators.ordered import merge_spans
+from tallystream.operators.portions import in_portions
 from tallystream.operators.sketches import HeavyWords
 from tallystream.sinks.merges import summed
 from tallystream.sinks.table import TableSpec
@@ -80,7 +81,8 @@ class NewWordsJob(StreamJob):
         return records.select(*RECORD_KEY, "arrived_at", "msg_value")
 
     def apply(self, delivery: DataFrame, token: str) -> None:
-        sightings = delivery.withColumn("word", F.explode(words(F.col("msg_value"))))
+        # A task sorts all its sightings to find the first ones.
+        sightings = in_portions(delivery, "msg_value").withColumn("word", F.explode(words(F.col("msg_value"))))
         # Most occurrences are of known words. Drop them first if that takes no shuffle.
         if self._known.can_broadcast:
             unknown = _first_records(self._known.join(sightings, ["word"], "anti"))

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from tallystream.plans import sql_of
+from tallystream.plans.streams.queries import stream_new_words
 from tallystream.plans.topics.queries import level_classifier, message_templates
 from tallystream.session import BROADCAST_BYTES, PORTION_BYTES, session_conf
-from tests.support import MINUTE, Record, all_plans_of, assert_rows, records_of, write_tables
+from tests.support import MINUTE, Record, all_plans_of, assert_matches_sql, assert_rows, records_of, write_tables
 
 MANY_PORTIONS = {PORTION_BYTES: "4000", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -37,6 +39,12 @@ def shuffled_columns(plans):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def tasks_given_messages(plans):
+    """Return among how many tasks the values of the messages are dealt out."""
+    [tasks] = re.findall(r"Exchange\nInput .*msg_value.*\nArguments: .*, (\d+)\), REPARTITION_BY_NUM", plans)
+    return int(tasks)
+
+
 def test_templates_are_learned_without_shuffling_each_token_of_each_message(spark, tables, capsys):
     expected = message_templates(spark, tables).collect()
     assert {(row.template, row.total_messages) for row in expected} == {
@@ -68,3 +76,13 @@ def test_a_message_is_scored_within_one_task_by_a_model_too_large_to_broadcast(s
         result, plans = all_plans_of(lambda: level_classifier(spark, tables), capsys)
         assert_rows(result, expected)
     assert not any("msg_offset" in columns and columns & {"word", "candidate"} for columns in shuffled_columns(plans))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_new_words_are_sought_in_as_many_tasks_as_the_text_needs(spark, tmp_path, capsys, broadcast_bytes):
+    records = made_up_records(400)
+    tables = write_tables(tmp_path, topic_records=records, store_files=[("word_user", b"", 0)])
+    with session_conf(spark, {**MANY_PORTIONS, BROADCAST_BYTES: broadcast_bytes}):
+        result, plans = all_plans_of(lambda: stream_new_words(spark, tables), capsys)
+    assert_matches_sql(result, tables, sql_of(stream_new_words))
+    assert sum(len(record.msg_value) for record in records) <= 4000 * tasks_given_messages(plans)
