@@ -13,6 +13,7 @@ from tallystream.functions.clock import BATCH_INTERVAL_MS, batch_time_ms
 from tallystream.functions.count_records import checked_count
 from tallystream.functions.text import words
 from tallystream.operators.ordered import top_per_group, up_to_here
+from tallystream.operators.portions import in_portions
 
 BATCH_KEY = ["topic", "batch_time_ms"]
 
@@ -23,8 +24,11 @@ def with_batch_time(records: DataFrame) -> DataFrame:
 
 
 def count_message_words(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return (`keys`, word, count) over the unparsed `msg_value`."""
-    occurrences = records.select(*keys, F.explode(words(F.col("msg_value"))).alias("word"))
+    """Return (`keys`, word, count) over the unparsed `msg_value`.
+
+    The messages are dealt out by `keys` first, so that a task holds the counts of one portion of them.
+    """
+    occurrences = _dealt_messages(records, keys).select(*keys, F.explode(words(F.col("msg_value"))).alias("word"))
     return occurrences.groupBy(*keys, "word").count()
 
 
@@ -84,7 +88,7 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
     """Return per topic and batch its words, distinct words, new words and the vocabulary so far."""
     # A record without words leaves a null word, which keeps its batch in the result.
     word = F.explode_outer(words(F.col("msg_value"))).alias("word")
-    counts = with_batch_time(records).select(*BATCH_KEY, word).groupBy(*BATCH_KEY, "word")
+    counts = _dealt_messages(with_batch_time(records), BATCH_KEY).select(*BATCH_KEY, word).groupBy(*BATCH_KEY, "word")
     # One pass sums up each batch and files each word under the first batch that has it.
     summaries = (
         counts.agg(F.count("word").alias("count"))
@@ -106,3 +110,7 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
         )
         .withColumn("vocabulary", F.sum("new_words").over(so_far))
     )
+
+
+def _dealt_messages(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return in_portions(records.select(*keys, "msg_value"), "msg_value", keys)

@@ -16,6 +16,7 @@ from tallystream.session import PORTION_BYTES, limit
 # The column with the number of a row's portion, from 0.
 PORTION = "_tallystream_portion"
 
+_BYTES = "_tallystream_bytes"
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -48,13 +49,24 @@ class Portions:
         return dealt.join(self.deal(shares).hint("shuffle_hash"), [PORTION, *keys], how)
 
 
-def in_portions(rows: DataFrame, column: str) -> DataFrame:
-    """Measure the text in `column`, which takes a pass over `rows`, and deal them out unless it is one portion."""
+def in_portions(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Measure the text in `column`, which takes a pass over `rows`, and deal them out unless it is one portion.
+
+    Rows that are equal in `keys` stay together if every such group fits a task, so that grouping them
+    needs no further shuffle. A stream can't be measured and is left as it is; its deliveries can.
+    """
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
-    total = rows.agg(text_bytes(column)).first()[0]
+    groups = rows.groupBy(*keys).agg(text_bytes(column).alias(_BYTES))
+    total, largest = groups.agg(F.sum(_BYTES), F.max(_BYTES)).first()
     if total is None or total <= limit(spark, PORTION_BYTES):
         return rows
     count = Portions.for_bytes(spark, total).count
     # With the task number in it, identical rows are split too.
     salt = F.xxhash64(F.spark_partition_id(), column)
-    return rows.repartition(count, salt)
+    if not keys:
+        return rows.repartition(count, salt)
+    if largest * count <= total:
+        return rows.repartition(count, *keys)
+    return rows.repartitionByRange(count, *keys, salt)

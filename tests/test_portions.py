@@ -5,10 +5,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallystream.operators.portions import in_portions
 from tallystream.plans import sql_of
-from tallystream.plans.streams.queries import stream_new_words
-from tallystream.plans.topics.queries import level_classifier, message_templates
+from tallystream.plans.streams.queries import batch_word_count, stream_new_words
+from tallystream.plans.topics.queries import level_classifier, message_templates, vocabulary_growth
 from tallystream.session import BROADCAST_BYTES, PORTION_BYTES, session_conf
 from tests.support import MINUTE, Record, all_plans_of, assert_matches_sql, assert_rows, records_of, write_tables
 
@@ -86,3 +88,22 @@ def test_new_words_are_sought_in_as_many_tasks_as_the_text_needs(spark, tmp_path
         result, plans = all_plans_of(lambda: stream_new_words(spark, tables), capsys)
     assert_matches_sql(result, tables, sql_of(stream_new_words))
     assert sum(len(record.msg_value) for record in records) <= 4000 * tasks_given_messages(plans)
+
+
+@pytest.mark.parametrize(("query", "minutes"), [(batch_word_count, 99), (batch_word_count, 2), (vocabulary_growth, 99)])
+def test_batches_are_counted_in_as_many_tasks_as_the_text_needs(spark, tmp_path, capsys, query, minutes):
+    records = [*made_up_records(400, minutes), Record(msg_offset=-1, arrived_at=500 * MINUTE)]
+    tables = write_tables(tmp_path, topic_records=records)
+    with session_conf(spark, MANY_PORTIONS):
+        result, plans = all_plans_of(lambda: query(spark, tables), capsys)
+    assert_matches_sql(result, tables, sql_of(query))
+    assert sum(len(record.msg_value or b"") for record in records) <= 4000 * tasks_given_messages(plans)
+
+
+@pytest.mark.parametrize("keys", [[], ["batch"]])
+def test_copies_of_one_message_are_split_among_tasks(spark, keys):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("string(NULL) AS batch", "'the same' AS text")
+    with session_conf(spark, MANY_PORTIONS):
+        sizes = dict(in_portions(rows, "text", keys).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 800
+    assert max(sizes) <= 300
