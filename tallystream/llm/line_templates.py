@@ -86,7 +86,7 @@ def drop_recurring_lines(
     dropped = recurring.join(occurrences, ["template_id"])
     if keep_first:
         dropped = dropped.where("doc <> first_doc OR digest <> first_digest")
-    by_document = Lookup.of(dropped.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
+    by_document = Lookup.of(dropped.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")), ["line_nos"])
 
     *keys, line_nos = names = [unused_name(docs, name) for name in by_document.rows.columns]
     renamed = by_document.select(*(F.col(old).alias(new) for old, new in zip(by_document.rows.columns, names)))
@@ -152,7 +152,7 @@ def _tokens_of_shapes(lines: DataFrame, texts: DataFrame, tree: TemplateTree) ->
     """Parse one line of each shape again, and return (shape, leaf, tokens)."""
     examples = lines.dropDuplicates(["shape"]).groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("line_nos"))
     chosen = let(r"array_join(transform(line_nos, no -> lines[no]), '\n')", lines=r"split(text, '\n')")
-    excerpts = Lookup.of(examples).join(texts, _DOCUMENT).withColumn("text", F.expr(chosen))
+    excerpts = Lookup.of(examples, ["line_nos"]).join(texts, _DOCUMENT).withColumn("text", F.expr(chosen))
     return pin(_parsed_lines(excerpts, tree).select("shape", "leaf", "tokens").distinct())
 
 

@@ -32,9 +32,12 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
-        """Compute `table` into the shared folder and measure it there."""
-        row_bytes = _row_bytes(table)
+    def of(cls, table: DataFrame, arrays: Sequence[str] = ()) -> "Lookup":
+        """Compute `table` into the shared folder and measure it there.
+
+        Nested columns are refused, except the arrays of numbers that are named in `arrays`.
+        """
+        row_bytes = _row_bytes(table, arrays)
         rows = pin(table)
         size = rows.selectExpr(f"sum({row_bytes})").first()[0]
         return cls(rows, size is None, size or 0)
@@ -114,14 +117,15 @@ class Salting:
         return joined.fillna({_PIECES: 1}).drop(_KEY_HASH)
 
 
-def _row_bytes(table: DataFrame) -> str:
+def _row_bytes(table: DataFrame, arrays: Sequence[str]) -> str:
     """Return an SQL expression for the memory that a row takes in a broadcast table."""
     terms = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.schema)}L"]
     for field in table.schema:
+        holds_numbers = isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType)
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        elif holds_numbers and field.name in arrays:
             terms.append(f"{_FIELD_BYTES}L * coalesce(array_size(`{field.name}`) + 2, 0)")
         elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"A lookup table has only flat columns and arrays of numbers, unlike {field.name}.")
+            raise TypeError(f"A lookup table has only flat columns and named arrays of numbers, unlike {field.name}.")
     return " + ".join(terms)
