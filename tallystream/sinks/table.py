Commit from the ledger on restart in stream_recovery_job

Symptom: After a crash between the store write and the commit, the restarted word count read and cached the whole delivery again, only to write one marker per topic.
Evidence: On 1,009,000 records, stream_recovery_job read 4,193,943 rows in 22 stages. The source was scanned twice, and five stages prepared a store write that was then skipped.
Fix: If the store already has the delivery, its markers come from the ledger rows that it wrote. Deliveries are read on demand, because an adaptive stream plan scans and shuffles even one that is not used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 759 s, shuffle 2.50 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 4.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4588 -> 4432 s, shuffle 28.76 -> 28.68 GB, spill 0.00 -> 0.00 GB, read 62.34 -> 39.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 784 -> 735 s, shuffle 2.50 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 4.84 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -100,10 +100,14 @@ class Table:
         """
         return self._merged(list(self._live_parts()), where)
 
+    def rows_of(self, token: str) -> DataFrame:
+        """Return the rows of the write with `token` alone. Ask before the next write, which may compact them."""
+        return self._merged([part for part in self._live_parts() if part.token == token])
+
     def append(self, rows: DataFrame, token: str = "") -> None:
         """Add a write. With a `token`, a write that has succeeded before is not made again."""
         with self.as_only_writer():
-            if self._was_written(token):
+            if self.was_written(token):
                 return
             self._compact()
             number = self._next_number()
@@ -111,7 +115,7 @@ class Table:
 
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Make `rows`, which may come from the table itself, all of it. `token` is as in `append`."""
-        if not self._was_written(token):
+        if not self.was_written(token):
             self._write(rows, 0, self._next_number(), token)
 
     def superseded_paths(self) -> list[str]:
@@ -120,7 +124,8 @@ class Table:
         newest = max((part.last for part in live), default=-1)
         return [part.path for part in self._listed_parts() if part not in live and part.last < newest]
 
-    def _was_written(self, token: str) -> bool:
+    def was_written(self, token: str) -> bool:
+        """Tell whether a write with `token` has succeeded."""
         if not re.fullmatch(_TOKEN, token):
             raise ValueError(f"A token holds only letters, digits and hyphens: {token!r}")
         return bool(token) and any(part.token == token and self._is_complete(part) for part in self._parts())

@@ -1,6 +1,7 @@
 """The streaming word count: every batch is counted alone and overwrites its words in the store."""
 
 from collections.abc import Mapping
+from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from tallystream.operators.joins import Lookup
 from tallystream.operators.keyed_store import STREAM_PREFIX, with_row_key, with_values
 from tallystream.operators.messages import RECORD_KEY
 from tallystream.scratch import cached
+from tallystream.session import session_conf
 from tallystream.sinks.merges import newest_row
 from tallystream.sinks.table import TableSpec
 from tallystream.sources.records import DEFAULT_TOPIC, Subscription
 from tallystream.sources.tables import SCHEMAS
-from tallystream.streaming.job import LIVE, Schedule, StreamJob
+from tallystream.streaming.job import CATCH_UP, LIVE, Schedule, StreamJob
 
 
 def _greatest_markers(markers: DataFrame) -> DataFrame:
@@ -31,6 +33,9 @@ STREAM_STORE = TableSpec(
 )
 STREAM_MARKERS = TableSpec("stream_markers", "topic STRING, marker_ms BIGINT", _greatest_markers)
 
+# An adaptive stream plan runs its scans and shuffles before it hands a delivery over, even one that isn't needed.
+_READ_ON_DEMAND = {"spark.sql.adaptive.streaming.stateless.enabled": "false"}
+
 
 class WordCountJob(StreamJob):
     """Keeps, per topic, each word's count in the last batch that had the word.
@@ -50,14 +55,22 @@ class WordCountJob(StreamJob):
         return with_batch_time(records).select(*RECORD_KEY, "batch_time_ms", "msg_value")
 
     def apply(self, delivery: DataFrame, token: str) -> None:
+        if self.store.was_written(token):
+            # Only the commit can be missing. The ledger names the batches, so the records aren't read again.
+            self.commit(self.ledger.rows_of(token), token)
+            return
         with cached(delivery):
             self.ledger.append(ledgers.offset_ranges(delivery), token)
             counts = with_row_key(self._changed_counts(delivery), STREAM_PREFIX)
             self.store.append(with_values(counts, old_json=self._old_json), token)
             self.commit(delivery, token)
 
+    def run(self, records: DataFrame, schedule: Schedule = CATCH_UP) -> Self:
+        with session_conf(self.spark, _READ_ON_DEMAND):
+            return super().run(records, schedule)
+
     def commit(self, delivery: DataFrame, token: str) -> None:
-        """Move each topic's marker up to its last batch in the delivery."""
+        """Move each topic's marker up to its last batch in the delivery, given as its records or its ledger rows."""
         self.markers.append(ledgers.last_batches(delivery), token)
 
     def counts_with_markers(self) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from tallystream.functions import count_records
-from tallystream.sources.records import DEFAULT_TOPIC, stream_files
+from tallystream.sources.records import DEFAULT_TOPIC, stream_files, stream_table
 from tallystream.sources.tables import table_path
 from tallystream.streaming.job import CATCH_UP, Schedule
 from tallystream.streaming.word_count import WordCountJob, rehearse_crash, run_stream_word_count
@@ -47,6 +47,38 @@ def test_a_crash_before_the_commit_leaves_ledger_and_store_ahead_of_the_marker(s
     assert not rehearse_crash(stream_files(spark, source), output)
 
 
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_delivery_that_lacks_only_its_commit_is_not_read_again(spark, tmp_path, land, output, spread):
+    (file,) = Path(land(b"a a", 0, 0)).iterdir()
+    assert rehearse_crash(stream_table(spark, str(tmp_path), spread=spread), output)
+    # Damage made up for the test, so that any scan of the records fails.
+    file.write_bytes(bytes(file.stat().st_size))
+    recovered = WordCountJob(spark, output).run(stream_table(spark, str(tmp_path), spread=spread))
+    assert_rows(recovered.counts_with_markers(), [(DEFAULT_TOPIC, "a", 2, 60_000, 60_000)])
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_odd_records_move_the_markers_alike_with_and_without_a_crash(spark, tmp_path, output, crashes):
+    # Records made up for the test: copies, nulls and empty values, then no rows, then an older batch.
+    odd = [
+        *[Record(msg_value=b"a", topic="copies", arrived_at=MINUTE)] * 2,
+        Record(msg_value=None, topic="copies", partition_id=None, msg_offset=None, arrived_at=3 * MINUTE),
+        Record(msg_value=b"", topic="wordless"),
+        Record(msg_value=b"b", topic=None),
+        Record(topic="timeless", arrived_at=None),
+    ]
+    for records in (odd, [], [Record(msg_value=b"a d", topic="copies", msg_offset=-1)]):
+        source = table_path(write_tables(tmp_path, topic_records=records), "topic_records")
+        if crashes:
+            assert rehearse_crash(stream_files(spark, source), output)
+        job = WordCountJob(spark, output).run(stream_files(spark, source))
+    assert_rows(job.markers.read(), [("copies", 240_000), ("wordless", 60_000), (None, 60_000), ("timeless", None)])
+    assert_rows(
+        job.counts_with_markers(),
+        [("copies", "a", 2, 120_000, 240_000), ("copies", "d", 1, 60_000, 240_000), (None, "b", 1, 60_000, None)],
+    )
+
+
 def test_a_count_that_outgrows_its_field_fails_the_delivery_uncommitted(spark, land, output):
     job = run_stream_word_count(spark, output, source=land(b"a a", 0, 0), schedule=CATCH_UP)
     with mock.patch.object(count_records, "MAX_COUNT", 2), pytest.raises(Exception, match="does not fit"):
