@@ -1,9 +1,10 @@
 """Other ways to count a stream's words: per batch, cumulatively, by producer time, or once each."""
 
+from dataclasses import replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MINUTE_MS, interval_start_ms
@@ -114,6 +115,8 @@ class EventTimeCountsJob(StreamJob):
         super().__init__(spark, output, "event_time_counts")
         self.untimely = self.keep(UNTIMELY_RECORDS)
         self._panes = self.keep(PANE_COUNTS)
+        # Windows add up the counts of all writes anyway, so merging them first would only cost a shuffle.
+        self._unmerged_panes = replace(PANE_COUNTS, merge=None).at(spark, output)
         self._slide_ms, self._panes_per_window, self._max_delay_ms = slide_ms, panes_per_window, max_delay_ms
         self.tied_to(slide_ms=slide_ms, max_delay_ms=max_delay_ms)
 
@@ -130,10 +133,33 @@ class EventTimeCountsJob(StreamJob):
             self._panes.append(count_message_words(timely, ["pane_start_ms"]), token)
 
     def window_counts(self) -> DataFrame:
-        """Return (window_start_ms, word, count), windows that are still open included."""
-        starts = [F.col("pane_start_ms") - back * self._slide_ms for back in range(self._panes_per_window)]
-        in_windows = self._panes.read().withColumn("window_start_ms", F.explode(F.array(*starts)))
-        return in_windows.groupBy("window_start_ms", "word").agg(F.sum("count").alias("count"))
+        """Return (window_start_ms, word, count), windows that are still open included.
+
+        A window's count is what the word's running total gains in it, so a pane is shuffled once however
+        many windows hold it. The panes of one word grow with the clock and not with the traffic.
+        """
+        by_time = Window.partitionBy("word").orderBy("pane_start_ms")
+        length_ms = self._panes_per_window * self._slide_ms
+        # How long after a pane's start each of its windows ends.
+        ends_ms = range(self._slide_ms, length_ms + 1, self._slide_ms)
+
+        def total_before(ahead_ms: int) -> Column:
+            return F.sum("count").over(by_time.rangeBetween(Window.unboundedPreceding, ahead_ms - 1))
+
+        totals = self._unmerged_panes.read().select(
+            "word",
+            "pane_start_ms",
+            F.lag("pane_start_ms").over(by_time).alias("previous_ms"),
+            F.coalesce(total_before(0), F.lit(0)).alias("earlier_total"),
+            *(total_before(end_ms).alias(f"total_{end_ms}") for end_ms in ends_ms),
+        )
+        windows = [f"pane_start_ms - {length_ms - end_ms}, total_{end_ms} - earlier_total" for end_ms in ends_ms]
+        # Only a word's first row in a window has the whole gain ahead of it.
+        return (
+            totals.selectExpr("*", f"stack({len(windows)}, {', '.join(windows)}) AS (window_start_ms, count)")
+            .where("previous_ms IS NULL OR previous_ms < window_start_ms")
+            .select("window_start_ms", "word", "count")
+        )
 
 
 class DeduplicatedCountsJob(StreamJob):
